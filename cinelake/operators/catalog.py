@@ -230,3 +230,47 @@ def top_movies(movies: DataFrame, episodes: DataFrame, k: int = 5) -> DataFrame:
 
     w = Window.orderBy(F.col("total_views").desc(), F.col("name").asc())
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "name", "total_views")
+
+
+# Movie fields a catalog row must carry, in the order they are reported missing.
+REQUIRED_MOVIE_FIELDS = ("name", "description", "publisher", "publish_year", "categories", "type", "is_premium")
+
+
+def check_movies(movies: DataFrame) -> DataFrame:
+    """Validate required movie fields and recompute title keys.
+
+    Adds ``missing`` (required fields that are null or '', categories also when
+    it has no element), ``valid``, ``key`` (title key of the name),
+    ``key_matches`` (key equals the stored movie_id) and ``collisions`` (movies
+    rows sharing the stored movie_id). The stored movie_id is never rewritten.
+    """
+    from cinelake.functions.text import blank, title_key
+
+    def gone(f: str) -> F.Column:
+        if f == "categories":
+            return F.col(f).isNull() | (F.size(F.col(f)) == 0)
+        if f == "is_premium":
+            return F.col(f).isNull()
+        return blank(F.col(f))
+
+    missing = F.array_compact(F.array(*[F.when(gone(f), F.lit(f)) for f in REQUIRED_MOVIE_FIELDS]))
+    shared = movies.groupBy("movie_id").agg(F.count(F.lit(1)).alias("collisions"))
+    key = title_key(F.col("name"))
+    return (
+        movies.join(shared, movies["movie_id"].eqNullSafe(shared["movie_id"]), "left")
+        .select(movies["*"], shared["collisions"])
+        .withColumn("missing", missing)
+        .withColumn("valid", F.size("missing") == 0)
+        .withColumn("key", key)
+        .withColumn("key_matches", F.coalesce(F.col("key") == F.col("movie_id"), F.lit(False)))
+        .withColumn("collisions", F.col("collisions").cast("long"))
+    )
+
+
+def orphan_episodes(episodes: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split episodes into (kept, orphans): orphans match no movies.movie_id exactly."""
+    ids = movies.select("movie_id").distinct()
+    return (
+        episodes.join(ids, "movie_id", "left_semi"),
+        episodes.join(ids, "movie_id", "left_anti"),
+    )

@@ -58,3 +58,23 @@ def orphaned_catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def movie_engagement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return reports.movie_engagement_summary(t.movies, t.episodes, t.watch_events, t.favourites, t.comments)
+
+
+def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = Tables(spark, base_dir)
+    return catalog.check_movies(t.movies).select(
+        "id", "movie_id", "missing", "valid", "key", "key_matches", "collisions"
+    )
+
+
+def run_ingest_catalog(spark: SparkSession, base_dir: str, out_dir: str) -> None:
+    """Write typed valid movies, quarantined movies with missing fields, episodes and orphan episodes."""
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, base_dir)
+    checked = catalog.check_movies(t.movies)
+    write_table(checked.where("valid").select(*t.movies.columns), f"{out_dir}/movies")
+    write_table(checked.where(~F.col("valid")).select(*t.movies.columns, "missing"), f"{out_dir}/movies_quarantine")
+    kept, orphans = catalog.orphan_episodes(t.episodes, t.movies)
+    write_table(kept, f"{out_dir}/episodes")
+    write_table(orphans, f"{out_dir}/episodes_quarantine")
