@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.ordering import pages, positions
@@ -132,10 +132,11 @@ def quote_amount(target_price, current_price, using_end, as_of) -> tuple:
     Otherwise whole days left (truncated) are prorated over 30 days of the
     current price, rounded half away from zero, and the upgrade fee is added.
     """
-    t = as_of if isinstance(as_of, F.Column) else F.lit(as_of).cast("timestamp_ntz")
+    t = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
     expired = using_end.isNull() | (using_end < t)
     days = F.when(~expired, F.timestamp_diff("DAY", t, using_end))
-    credit = F.round(days.cast("double") / F.lit(float(PRORATE_DAYS)) * current_price.cast("double"))
+    # exact decimal arithmetic: days x price / 30, then half away from zero
+    credit = F.round(days.cast("decimal(20,0)") * current_price.cast("decimal(20,0)") / F.lit(PRORATE_DAYS), 0)
     amount = F.when(expired, target_price).otherwise(
         (target_price - credit + F.lit(UPGRADE_FEE)).cast("long")
     )

@@ -15,3 +15,9 @@ SEARCH_NAME = "tình"
 SEARCH_YEAR = None
 SEARCH_TAGS = ("Drama",)
 SEARCH_PREMIUM = None
+
+# Gateway merchant settings of the sandbox account the payment tables were signed with.
+GATEWAY_KEY = "Q3VJ8ZK2M7XW5RT9LB4NC6PD1HF0GYSA"
+GATEWAY_TMN_CODE = "DEMOTMN1"
+GATEWAY_PAY_URL = "https://sandbox.pay.example/paymentv2/vpcpay.html"
+GATEWAY_RETURN_URL = "https://watch.example.com/invoice/vnpay"
