@@ -23,7 +23,13 @@ USD_RATE = 25_000
 _SUB_COLS = ("user_id", "plan_id", "is_active", "using_start", "using_end")
 
 
-def settle_callbacks(callbacks: DataFrame, orders: DataFrame, vnpay_payments: DataFrame, plans: DataFrame) -> DataFrame:
+def settle_callbacks(
+    callbacks: DataFrame,
+    orders: DataFrame,
+    vnpay_payments: DataFrame,
+    plans: DataFrame,
+    order: tuple[str, ...] = ("ts", "event_id"),
+) -> DataFrame:
     """Reconcile valid callbacks against orders and payment rows.
 
     Code, first that applies: '97' bad signature, '01' no payment row (or no
@@ -32,6 +38,7 @@ def settle_callbacks(callbacks: DataFrame, orders: DataFrame, vnpay_payments: Da
     gateway declined, '02' unknown plan, else '00' settled. Only the first
     settling callback of a payment settles; it is found with one min per
     payment (map-side combined), so replays and retries need no loop.
+    ``order`` names the columns that decide which callback came first.
     """
     order_rows = orders.groupBy("payment_id").agg(
         F.bool_or(F.col("status") == "PAID").alias("_paid"), F.lit(True).alias("_has_order")
@@ -47,8 +54,8 @@ def settle_callbacks(callbacks: DataFrame, orders: DataFrame, vnpay_payments: Da
     gate = bad_sig | no_pay | F.coalesce(bad_amount, F.lit(True))
     would_settle = ~gate & ~F.col("_paid") & ~declined & ~unknown_plan
     c = c.withColumn("_cand", F.coalesce(would_settle, F.lit(False)))
-    me = F.struct("ts", "event_id")
-    first = c.where("_cand").groupBy("payment_id").agg(F.min(F.struct("ts", "event_id")).alias("_first"))
+    me = F.struct(*order)
+    first = c.where("_cand").groupBy("payment_id").agg(F.min(F.struct(*order)).alias("_first"))
     c = c.join(first, "payment_id", "left")
     paid_before = F.col("_paid") | F.coalesce(F.col("_first") < me, F.lit(False))
     code = (
@@ -153,7 +160,12 @@ def _sub_stream(subscriptions: DataFrame, purchases: DataFrame) -> DataFrame:
     return seeds.unionByName(evs)
 
 
-def apply_purchases(subscriptions: DataFrame, purchases: DataFrame, period: dt.timedelta = PERIOD) -> DataFrame:
+def apply_purchases(
+    subscriptions: DataFrame,
+    purchases: DataFrame,
+    period: dt.timedelta = PERIOD,
+    order: tuple[str, ...] = ("ts", "event_id"),
+) -> DataFrame:
     """The subscription snapshot after purchases (user_id, plan_id, ts, event_id) in order.
 
     A purchase sets the plan and activates it; a missing or ended period
@@ -168,7 +180,7 @@ def apply_purchases(subscriptions: DataFrame, purchases: DataFrame, period: dt.t
     folded = ordered_fold(
         _sub_stream(touched, purchases.join(touched.select("user_id"), "user_id", "left_semi")),
         ["user_id"],
-        [F.col("_seed").desc(), "ts", "event_id"],
+        [F.col("_seed").desc(), *order],
         _purchase_machine(period),
         "user_id long, plan_id string, is_active boolean, using_start timestamp_ntz, using_end timestamp_ntz",
     )

@@ -37,3 +37,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def ship_package_code() -> None:
+    """Pickle this package's functions by value into Python tasks.
+
+    Executors then run folds and stateful stream functions even where the
+    package is not installed next to PySpark (an installed copy works too).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
