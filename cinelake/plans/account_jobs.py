@@ -30,3 +30,34 @@ def run_refresh_premium_flags(spark: SparkSession, base_dir: str, users_out: str
 
 def user_directory(spark: SparkSession, base_dir: str) -> DataFrame:
     return accounts.user_directory(Tables(spark, base_dir).users)
+
+
+# Reference SQL (DuckDB) for the default runs, over the tables as views under their names.
+
+SUBSCRIBER_PROFILES_SQL = """
+SELECT u.user_id, u.username, u.display_name, u.email, u.role, u.is_premium, u.is_verified,
+       s.plan_id, s.using_start, s.using_end, p.name AS plan_name, p.priority
+FROM users u
+JOIN subscriptions s ON s.user_id = u.user_id
+LEFT JOIN plans p ON p.plan_id = s.plan_id
+"""
+
+REFRESH_PREMIUM_FLAGS_SQL = """
+SELECT u.user_id,
+       COALESCE(s.is_active AND s.using_end > TIMESTAMP '2024-07-01 00:00:00', false) AS is_premium,
+       CASE WHEN NOT COALESCE(s.is_active AND s.using_end > TIMESTAMP '2024-07-01 00:00:00', false)
+                 AND s.using_end IS NOT NULL THEN 'FREE'
+            ELSE s.plan_id END AS plan_id,
+       COALESCE(s.is_active AND s.using_end > TIMESTAMP '2024-07-01 00:00:00', false) <> u.is_premium AS changed
+FROM users u
+LEFT JOIN subscriptions s ON s.user_id = u.user_id
+"""
+
+USER_DIRECTORY_SQL = """
+SELECT user_id, username, display_name, email, phone, is_premium, role, created_at, is_verified, is_active,
+       row_number() OVER (ORDER BY user_id) AS position,
+       CAST(ceil(row_number() OVER (ORDER BY user_id) / 15.0) AS BIGINT) AS page,
+       CAST(ceil(COUNT(*) OVER () / 15.0) AS BIGINT) AS pages
+FROM users
+WHERE role IS NOT NULL AND role <> 'admin'
+"""

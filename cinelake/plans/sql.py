@@ -1,7 +1,45 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Reference SQL (DuckDB dialect) by query name.
 
-Each constant reads the tables as views under their own names. Tests run it
-with DuckDB over the same Parquet files and compare with the Spark job.
+Each statement reads the tables as views under their own names and states
+what the job's default run returns. The statements live beside their jobs;
+this module only indexes them.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from cinelake.plans import account_jobs, catalog_jobs, engagement_jobs, request_jobs, revenue_jobs, view_jobs
+
+ORACLE_SQL: dict[str, str] = {
+    "daily_revenue": revenue_jobs.DAILY_REVENUE_SQL,
+    "revenue_dashboard": revenue_jobs.REVENUE_DASHBOARD_SQL,
+    "plan_subscriber_counts": revenue_jobs.PLAN_SUBSCRIBER_COUNTS_SQL,
+    "user_orders": revenue_jobs.USER_ORDERS_SQL,
+    "paginate_orders": revenue_jobs.PAGINATE_ORDERS_SQL,
+    "payment_details": revenue_jobs.PAYMENT_DETAILS_SQL,
+    "order_payment_consistency": revenue_jobs.ORDER_PAYMENT_CONSISTENCY_SQL,
+    "upgrade_quotes": revenue_jobs.UPGRADE_QUOTES_SQL,
+    "localize_categories": catalog_jobs.LOCALIZE_CATEGORIES_SQL,
+    "publish_movie_catalog": catalog_jobs.PUBLISH_MOVIE_CATALOG_SQL,
+    "movie_detail": catalog_jobs.MOVIE_DETAIL_SQL,
+    "search_movies": catalog_jobs.SEARCH_MOVIES_SQL,
+    "most_seen_movies": catalog_jobs.MOST_SEEN_MOVIES_SQL,
+    "top_movies": catalog_jobs.TOP_MOVIES_SQL,
+    "orphaned_catalog_rows": catalog_jobs.ORPHANED_CATALOG_ROWS_SQL,
+    "movie_engagement_summary": catalog_jobs.MOVIE_ENGAGEMENT_SUMMARY_SQL,
+    "ingest_catalog": catalog_jobs.INGEST_CATALOG_SQL,
+    "subscriber_profiles": account_jobs.SUBSCRIBER_PROFILES_SQL,
+    "refresh_premium_flags": account_jobs.REFRESH_PREMIUM_FLAGS_SQL,
+    "user_directory": account_jobs.USER_DIRECTORY_SQL,
+    "comment_feed": engagement_jobs.COMMENT_FEED_SQL,
+    "favourite_exists": engagement_jobs.FAVOURITE_EXISTS_SQL,
+    "favourite_list": engagement_jobs.FAVOURITE_LIST_SQL,
+    "episodes_with_favourite": engagement_jobs.EPISODES_WITH_FAVOURITE_SQL,
+    "playback_entitlement": engagement_jobs.PLAYBACK_ENTITLEMENT_SQL,
+    "stream_playback_entitlement": engagement_jobs.PLAYBACK_ENTITLEMENT_SQL,
+    "ingest_watch_events": view_jobs.INGEST_WATCH_EVENTS_SQL,
+    "count_episode_views": view_jobs.COUNT_EPISODE_VIEWS_SQL,
+    "validate_requests": request_jobs.VALIDATE_REQUESTS_SQL,
+    "stream_request_validation": request_jobs.VALIDATE_REQUESTS_SQL,
+    "register_accounts": request_jobs.REGISTER_ACCOUNTS_SQL,
+    "admit_comments": request_jobs.ADMIT_COMMENTS_SQL,
+    "soft_delete_comments": request_jobs.SOFT_DELETE_COMMENTS_SQL,
+    "apply_profile_edits": request_jobs.APPLY_PROFILE_EDITS_SQL,
+}

@@ -63,3 +63,42 @@ def approx_distinct_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
     return views.approx_top_movies(Tables(spark, base_dir).watch_events)
+
+
+# Reference SQL (DuckDB) for the default runs, over the tables as views under their names.
+
+INGEST_WATCH_EVENTS_SQL = """
+WITH ev AS (SELECT DISTINCT event_id, ts, user_id, movie_id, episode_number, ip FROM watch_events)
+SELECT event_id, ts, CAST(ts AS DATE) AS view_date, user_id, movie_id, episode_number, ip,
+       CASE WHEN user_id IS NULL OR movie_id IS NULL OR episode_number IS NULL THEN 'null_field'
+            WHEN NOT EXISTS (SELECT 1 FROM users u WHERE u.user_id = ev.user_id) THEN 'unknown_user'
+            WHEN NOT EXISTS (SELECT 1 FROM movies m WHERE m.movie_id = ev.movie_id) THEN 'unknown_movie'
+            WHEN NOT EXISTS (SELECT 1 FROM episodes e
+                             WHERE e.movie_id = ev.movie_id AND e.episode_number = ev.episode_number)
+              THEN 'unknown_episode'
+            ELSE 'ok' END AS status
+FROM ev
+"""
+
+COUNT_EPISODE_VIEWS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_id, ts, user_id, movie_id, episode_number, ip FROM watch_events
+  WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND episode_number IS NOT NULL
+), single AS (
+  SELECT movie_id, episode_number, MIN(episode_id) AS episode_id
+  FROM episodes GROUP BY movie_id, episode_number HAVING COUNT(*) = 1
+), resolved AS (
+  SELECT ev.*, s.episode_id FROM ev JOIN single s USING (movie_id, episode_number)
+), firsts AS (
+  SELECT * FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY user_id, movie_id, episode_id ORDER BY ts, event_id) AS rn
+    FROM resolved r
+  ) WHERE rn = 1
+), gains AS (
+  SELECT movie_id, episode_number, COUNT(*) AS new_views, MAX(ts) AS last_ts
+  FROM firsts GROUP BY movie_id, episode_number
+)
+SELECT e.movie_id, e.episode_number, e.episode_id, g.new_views, e.views + g.new_views AS views,
+       g.last_ts AS modified_at
+FROM episodes e JOIN gains g USING (movie_id, episode_number)
+"""
