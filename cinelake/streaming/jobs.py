@@ -4,7 +4,8 @@ Every ``start_*`` function takes the log location, an output folder and a
 checkpoint folder, starts the stream and returns the ``StreamingQuery``;
 ``trigger`` is passed to ``writeStream.trigger`` (``{"availableNow": True}``
 drains what is there and stops; ``{"processingTime": "1 minute"}`` keeps
-running). ``*_result`` functions read what a stream wrote.
+running) and ``max_files`` caps the files per micro-batch. ``*_result``
+functions read what a stream wrote.
 """
 
 from __future__ import annotations
@@ -28,13 +29,13 @@ from cinelake.streaming.common import read_batches, write_batch
 VALIDATION_OUT = "event_id long, kind string, missing array<string>, valid boolean"
 
 
-def start_request_validation(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str, trigger: dict):
+def start_request_validation(spark: SparkSession, log_path: str, out_dir: str, checkpoint: str, trigger: dict, max_files: int | None = None):
     """Validate requests as they arrive; route valid ones by kind, quarantine the rest.
 
     Copies of a request are dropped with a stateful ``dropDuplicates`` on
     event_id, so a redelivery, however late, adds no row.
     """
-    stream = read_stream(spark, log_path, "request_log").dropDuplicates(["event_id"])
+    stream = read_stream(spark, log_path, "request_log", max_files).dropDuplicates(["event_id"])
     checked = stream.withColumn("missing", req.missing_fields()).withColumn("valid", F.size("missing") == 0)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -67,14 +68,14 @@ PLAYBACK_OUT = "event_id long, user_id long, movie_id string, episode_number int
 
 def start_playback_entitlement(
     spark: SparkSession, log_path: str, movies: DataFrame, subscriptions: DataFrame, episodes: DataFrame,
-    out_dir: str, checkpoint: str, trigger: dict,
+    out_dir: str, checkpoint: str, trigger: dict, max_files: int | None = None,
 ):
     """Decide playback rights per view request against the static catalog and subscriptions.
 
     Stream-static joins against per-key reductions of the catalog; the file
     sink commits each batch exactly once with the checkpoint.
     """
-    stream = read_stream(spark, log_path, "watch_events").dropDuplicates(["event_id"])
+    stream = read_stream(spark, log_path, "watch_events", max_files).dropDuplicates(["event_id"])
     decided = engagement.playback_entitlement(stream, movies, subscriptions, episodes)
     return (
         decided.writeStream.format("parquet")
@@ -99,7 +100,7 @@ HISTORY = "user_id long, movie_id string, episode_id string, episode_number int,
 
 
 def start_episode_views(
-    spark: SparkSession, log_path: str, episodes: DataFrame, out_dir: str, checkpoint: str, trigger: dict
+    spark: SparkSession, log_path: str, episodes: DataFrame, out_dir: str, checkpoint: str, trigger: dict, max_files: int | None = None
 ):
     """Count each user's first view of an episode once, in arrival (event_id) order.
 
@@ -108,7 +109,7 @@ def start_episode_views(
     of earlier batches, then write the new history rows and per-episode
     counter increments under the batch id.
     """
-    stream = read_stream(spark, log_path, "watch_events")
+    stream = read_stream(spark, log_path, "watch_events", max_files)
     resolvable = views.resolvable_episodes(episodes)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -197,7 +198,7 @@ def _slot_update(key, pdfs, state):
 
 def start_device_slots(
     spark: SparkSession, log_path: str, users: DataFrame, subscriptions: DataFrame, plans: DataFrame,
-    out_dir: str, checkpoint: str, trigger: dict,
+    out_dir: str, checkpoint: str, trigger: dict, max_files: int | None = None,
 ):
     """Track device addresses and session tokens per user as logins and logouts arrive.
 
@@ -207,11 +208,13 @@ def start_device_slots(
     last one applied for that user.
     """
     ship_package_code()
-    stream = read_stream(spark, log_path, "request_log").where(F.col("kind").isin("login", "logout"))
+    stream = read_stream(spark, log_path, "request_log", max_files).where(F.col("kind").isin("login", "logout"))
     resolved = sessions.resolve_logins(stream, users, subscriptions, plans)
     updated = resolved.groupBy("user_id").applyInPandasWithState(
         _slot_update, SLOT_EVENT_OUT, SLOT_STATE, "append", GroupStateTimeout.NoTimeout
     )
+    # requests of unknown users carry no address list
+    updated = updated.withColumn("ips", F.when(F.col("user_id").isNotNull(), F.col("ips")))
     return (
         updated.writeStream.format("parquet")
         .option("path", f"{out_dir}/events")
@@ -253,7 +256,7 @@ REVENUE_DELTA = "report_date string, revenue long"
 
 def start_vnpay_settlements(
     spark: SparkSession, log_path: str, orders: DataFrame, vnpay_payments: DataFrame, plans: DataFrame,
-    subscriptions: DataFrame, key: str, out_dir: str, checkpoint: str, trigger: dict,
+    subscriptions: DataFrame, key: str, out_dir: str, checkpoint: str, trigger: dict, max_files: int | None = None,
 ):
     """Settle gateway callbacks per micro-batch, idempotently per payment.
 
@@ -262,7 +265,7 @@ def start_vnpay_settlements(
     earlier purchases. The batch writes its verdicts, changed orders, changed
     payment rows, changed subscriptions and revenue increments under its id.
     """
-    stream = read_stream(spark, log_path, "request_log").where(F.col("kind") == "vnpay_ipn")
+    stream = read_stream(spark, log_path, "request_log", max_files).where(F.col("kind") == "vnpay_ipn")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         done = read_batches(spark, f"{out_dir}/verdicts", VERDICT, before=batch_id)
