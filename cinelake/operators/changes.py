@@ -210,3 +210,39 @@ def register_accounts(signups: DataFrame, users: DataFrame):
         "user_id", F.lit("FREE").alias("plan_id"), F.lit(True).alias("is_active"), no_ts.alias("using_start"), no_ts.alias("using_end")
     )
     return report.select("event_id", "username", "email", "status"), new_users, sessions, tokens, subs
+
+
+def update_plans(edits: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Apply plan edits unless the new priority is held by another plan.
+
+    An edit (event_id, ts, plan_id, and the new name, price, base_price,
+    duration_days, priority, quality, max_connections, has_ads) is
+    'unknown_plan' when no plan has its id, 'refused' when a different plan
+    holds its priority in the snapshot or an earlier edit of a different plan
+    claimed it first, else 'accepted'. The last accepted edit of a plan wins.
+    Returns (report, new plans).
+    """
+    fields = ["name", "price", "base_price", "duration_days", "priority", "quality", "max_connections", "has_ads"]
+    e = edits.select("event_id", "ts", "plan_id", *fields)
+    known = plans.select("plan_id").distinct().withColumn("_known", F.lit(True))
+    holders = plans.select(F.col("priority").alias("_p"), F.col("plan_id").alias("_holder"))
+    j = e.join(known, "plan_id", "left").join(holders, e["priority"] == holders["_p"], "left")
+    held_by_other = F.coalesce(F.col("_holder") != F.col("plan_id"), F.lit(False))
+    j = j.withColumn("_eligible", F.col("_known").isNotNull() & ~held_by_other)
+    first_claim = j.where("_eligible").groupBy("priority").agg(F.min_by("plan_id", _order_struct()).alias("_claimer"))
+    j = j.join(first_claim, "priority", "left")
+    status = (
+        F.when(F.col("_known").isNull(), "unknown_plan")
+        .when(~F.col("_eligible") | F.coalesce(F.col("_claimer") != F.col("plan_id"), F.lit(False)), "refused")
+        .otherwise("accepted")
+    )
+    report = j.select("event_id", "ts", "plan_id", *fields, status.alias("status"))
+    last = report.where(F.col("status") == "accepted").groupBy("plan_id").agg(
+        F.max_by(F.struct(*fields), _order_struct()).alias("_e")
+    )
+    nj = plans.join(last, "plan_id", "left")
+    hit = F.col("_e").isNotNull()
+    new_plans = nj.select(
+        *[F.when(hit, F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in plans.columns]
+    )
+    return report.select("event_id", "plan_id", "priority", "status"), new_plans

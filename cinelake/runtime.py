@@ -50,3 +50,16 @@ def ship_package_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+
+
+# Session settings the jobs rely on. With adaptive execution, Spark 4 may let a
+# union report its inputs' hash partitioning while coalescing those inputs
+# differently, so a later join or aggregation on the key could skip a needed
+# shuffle. Turning that report off keeps every key in one partition.
+REQUIRED_CONF = {"spark.sql.unionOutputPartitioning": "false"}
+
+
+def apply_required_conf(spark: SparkSession) -> None:
+    """Set the session options the jobs need for correct partitioning."""
+    for k, v in REQUIRED_CONF.items():
+        spark.conf.set(k, v)

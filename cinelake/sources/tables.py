@@ -56,9 +56,14 @@ class Tables:
 
     ``Tables(spark, base_dir).movies`` reads ``movies`` with its schema; each
     attribute read builds a fresh scan, so Catalyst prunes it per query.
+    Opening the tables also applies the session options the jobs rely on
+    (``cinelake.runtime.REQUIRED_CONF``).
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
+        from cinelake.runtime import apply_required_conf
+
+        apply_required_conf(spark)
         self.spark = spark
         self.base_dir = base_dir
 
