@@ -246,3 +246,60 @@ def update_plans(edits: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFra
         *[F.when(hit, F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in plans.columns]
     )
     return report.select("event_id", "plan_id", "priority", "status"), new_plans
+
+
+# ---- generic snapshot changes ---------------------------------------------------
+
+
+def append_rows(table: DataFrame, rows: DataFrame, defaults: dict | None = None) -> DataFrame:
+    """The snapshot with ``rows`` appended; columns the rows lack take ``defaults`` or null."""
+    defaults = defaults or {}
+    fill = rows
+    for f in table.schema.fields:
+        if f.name not in rows.columns:
+            fill = fill.withColumn(f.name, F.lit(defaults.get(f.name)).cast(f.dataType))
+    return table.unionByName(fill.select(*[F.col(f.name).cast(f.dataType) for f in table.schema.fields]))
+
+
+def apply_updates(
+    table: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    order: list[str] | None = None,
+    keep_if_null: tuple[str, ...] = (),
+) -> DataFrame:
+    """Overwrite the columns ``changes`` carries on rows with matching keys.
+
+    Several changes of one key resolve to the last by ``order`` (a max, so
+    map-side combined). Unknown keys change nothing. Columns listed in
+    ``keep_if_null`` keep the old value when the change brings a null.
+    """
+    cols = [c for c in changes.columns if c not in keys and c not in (order or [])]
+    if order:
+        last = changes.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_c"))
+    else:
+        last = changes.select(*keys, F.struct(*cols).alias("_c")).dropDuplicates(keys)
+    j = table.join(last, keys, "left")
+    hit = F.col("_c").isNotNull()
+
+    def value(c: str) -> F.Column:
+        new = F.col(f"_c.{c}")
+        if c in keep_if_null:
+            new = F.coalesce(new, F.col(c))
+        return F.when(hit, new).otherwise(F.col(c)).alias(c)
+
+    return j.select(*[value(c) if c in cols else F.col(c) for c in table.columns])
+
+
+def delete_rows(table: DataFrame, deletions: DataFrame, keys: list[str]) -> DataFrame:
+    """Hard-delete rows whose keys appear in ``deletions``; nothing cascades."""
+    return table.join(deletions.select(*keys).distinct(), keys, "left_anti")
+
+
+def filter_rows(table: DataFrame, **equals) -> DataFrame:
+    """Rows equal to every supplied value; a ``None`` value switches its filter off."""
+    cond = F.lit(True)
+    for c, v in equals.items():
+        if v is not None:
+            cond = cond & (F.col(c) == F.lit(v))
+    return table.where(cond)

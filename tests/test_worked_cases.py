@@ -357,3 +357,23 @@ def test_signup_conflicts_chain(spark):
     assert {r.event_id: r.status for r in report.collect()} == {
         1: "accepted", 2: "username_taken", 3: "email_taken", 4: "username_taken", 5: "missing", 6: "email_taken"}
     assert new_users.count() == 1 and sess.count() == 1 and toks.count() == 2 and subs.count() == 1
+
+
+def test_generic_snapshot_changes(spark):
+    eps = frame(spark, "episodes", [
+        {"movie_id": "m", "episode_number": 1, "name": "one", "path": "p1", "views": 3},
+        {"movie_id": "m", "episode_number": 2, "name": "two", "path": "p2", "views": 4},
+    ])
+    added = changes.append_rows(eps, spark.createDataFrame([("m", 3, "three")], "movie_id string, episode_number int, name string"),
+                                {"views": 0, "path": "none"})
+    assert {(r.episode_number, r.views, r.path) for r in added.collect()} == {(1, 3, "p1"), (2, 4, "p2"), (3, 0, "none")}
+    edits = spark.createDataFrame(
+        [("m", 1, "uno", None, 2), ("m", 1, "first", "q1", 1), ("x", 9, "ghost", None, 1)],
+        "movie_id string, episode_number int, name string, path string, seq int",
+    )
+    upd = changes.apply_updates(eps, edits, ["movie_id", "episode_number"], order=["seq"], keep_if_null=("path",))
+    assert {(r.episode_number, r.name, r.path) for r in upd.collect()} == {(1, "uno", "p1"), (2, "two", "p2")}
+    gone = changes.delete_rows(eps, spark.createDataFrame([("m", 2)], "movie_id string, episode_number int"), ["movie_id", "episode_number"])
+    assert [r.episode_number for r in gone.collect()] == [1]
+    assert changes.filter_rows(eps, movie_id="m", episode_number=None).count() == 2
+    assert changes.filter_rows(eps, movie_id="m", episode_number=2).count() == 1
