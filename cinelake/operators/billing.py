@@ -244,7 +244,7 @@ def book_paypal_captures(captures: DataFrame, subscriptions: DataFrame, plans: D
     is 'paid': the amount is the upgrade quote at the capture time against the
     subscription as left by earlier captures (null without a quote), and the
     capture is a purchase. Returns (report, new PAID orders, payment rows,
-    new subscriptions). The plan price list (a small dimension) rides on each
+    new subscriptions, purchases). The plan price list (a small dimension) rides on each
     capture as a map from a one-row aggregate, so the fold needs no driver
     round trip.
     """
@@ -274,7 +274,8 @@ def book_paypal_captures(captures: DataFrame, subscriptions: DataFrame, plans: D
     )
     purchases = report.where(F.col("status") == "paid").select("user_id", "plan_id", "ts", "event_id")
     subs = apply_purchases(subscriptions, purchases, period)
-    return report.select("event_id", "user_id", "plan_id", "status", "amount", "amount_usd"), orders, payments, subs
+    out = report.select("event_id", "user_id", "plan_id", "status", "amount", "amount_usd")
+    return out, orders, payments, subs, purchases
 
 
 class Merchant:

@@ -48,11 +48,11 @@ def missing_fields(kind_col: str = "kind") -> F.Column:
 def validate_requests(log: DataFrame) -> DataFrame:
     """One row per distinct request (event_id) with its kind, missing fields and validity.
 
-    Copies of a request share its event_id and are identical, so they are
-    dropped with a map-side-combined distinct on event_id.
+    Copies of a request share its event_id and are identical rows, so they
+    are dropped with a map-side-combined ``distinct``.
     """
     return (
-        log.dropDuplicates(["event_id"])
+        log.distinct()
         .select("event_id", "kind", missing_fields().alias("missing"), "*")
         .select("event_id", "kind", "missing", (F.size("missing") == 0).alias("valid"))
     )
@@ -61,7 +61,7 @@ def validate_requests(log: DataFrame) -> DataFrame:
 def checked_requests(log: DataFrame) -> DataFrame:
     """The distinct requests with all their fields plus ``missing`` and ``valid``."""
     return (
-        log.dropDuplicates(["event_id"])
+        log.distinct()
         .withColumn("missing", missing_fields())
         .withColumn("valid", F.size("missing") == 0)
     )
@@ -76,4 +76,4 @@ def requests_of_kind(checked: DataFrame, kind: str) -> DataFrame:
 def requests(log: DataFrame, kinds) -> DataFrame:
     """Distinct requests (one per event_id) of the given kinds."""
     kinds = [kinds] if isinstance(kinds, str) else list(kinds)
-    return log.where(F.col("kind").isin(*kinds)).dropDuplicates(["event_id"])
+    return log.where(F.col("kind").isin(*kinds)).distinct()
