@@ -20,11 +20,16 @@ def run_validate_requests(spark: SparkSession, base_dir: str, out_dir: str) -> N
     Output: ``<out_dir>/<kind>/`` per kind and ``<out_dir>/quarantine/`` with
     the missing fields of each rejected request.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     checked = req.checked_requests(Tables(spark, base_dir).request_log).persist()
     try:
-        for kind in req.REQUIRED_FIELDS:
-            write_table(req.requests_of_kind(checked, kind), f"{out_dir}/{kind}")
-        write_table(checked.where(~F.col("valid")), f"{out_dir}/quarantine")
+        outputs = [(req.requests_of_kind(checked, k), f"{out_dir}/{k}") for k in req.REQUIRED_FIELDS]
+        outputs.append((checked.where(~F.col("valid")), f"{out_dir}/quarantine"))
+        # independent writes over one persisted frame: run them as concurrent jobs
+        with ThreadPoolExecutor(max_workers=8) as pool:
+            for f in [pool.submit(write_table, df, path) for df, path in outputs]:
+                f.result()
     finally:
         checked.unpersist()
 

@@ -46,3 +46,18 @@ def source_glob(base_dir: str, name: str) -> str:
     without widening what it matches.
     """
     return f"{base_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
+def write_batches(outputs: list[tuple[DataFrame, str]], batch_id: int, parallelism: int = 8) -> None:
+    """Write several tables of one micro-batch as concurrent Spark jobs.
+
+    The writes are independent small jobs over an already persisted batch, so
+    submitting them from a thread pool overlaps their scheduling and commit
+    latency instead of paying it once per table.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(outputs)))) as pool:
+        futures = [pool.submit(write_batch, df, path, batch_id) for df, path in outputs]
+        for f in futures:
+            f.result()

@@ -22,7 +22,7 @@ from cinelake.operators import requests as req
 from cinelake.operators.reports import daily_revenue
 from cinelake.runtime import ship_package_code
 from cinelake.sources import read_stream
-from cinelake.streaming.common import read_batches, write_batch
+from cinelake.streaming.common import read_batches, write_batch, write_batches
 
 # ---- request validation ------------------------------------------------------
 
@@ -41,10 +41,10 @@ def start_request_validation(spark: SparkSession, log_path: str, out_dir: str, c
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
         try:
-            write_batch(df.select("event_id", "kind", "missing", "valid"), f"{out_dir}/result", batch_id)
-            for kind in req.REQUIRED_FIELDS:
-                write_batch(req.requests_of_kind(df, kind), f"{out_dir}/kinds/{kind}", batch_id)
-            write_batch(df.where(~F.col("valid")), f"{out_dir}/quarantine", batch_id)
+            outputs = [(df.select("event_id", "kind", "missing", "valid"), f"{out_dir}/result")]
+            outputs += [(req.requests_of_kind(df, k), f"{out_dir}/kinds/{k}") for k in req.REQUIRED_FIELDS]
+            outputs.append((df.where(~F.col("valid")), f"{out_dir}/quarantine"))
+            write_batches(outputs, batch_id)
         finally:
             df.unpersist()
 
@@ -271,33 +271,35 @@ def start_vnpay_settlements(
         done = read_batches(spark, f"{out_dir}/verdicts", VERDICT, before=batch_id)
         cb = df.dropDuplicates(["event_id"]).join(done.select("event_id"), "event_id", "left_anti")
         parsed = gateway.extract_callbacks(cb.select("event_id", "ts", "query"), key).persist()
+        verdicts = None
         try:
-            write_batch(parsed.where(~F.col("valid")).select("event_id", "ts", "query"), f"{out_dir}/quarantine", batch_id)
             current_orders = billing.settled_orders(done, orders)
             verdicts = billing.settle_callbacks(
                 parsed.where("valid"), current_orders, vnpay_payments, plans, order=("event_id",)
             ).persist()
             write_batch(verdicts, f"{out_dir}/verdicts", batch_id)
-            write_batch(
-                billing.settled_orders(verdicts, orders.join(verdicts.where("settled").select("payment_id"), "payment_id", "left_semi")),
-                f"{out_dir}/orders", batch_id,
-            )
-            write_batch(
-                billing.settled_payments(verdicts, vnpay_payments.join(verdicts.where("settled").select("payment_id"), "payment_id", "left_semi")),
-                f"{out_dir}/payments", batch_id,
-            )
+            settled = verdicts.where("settled")
             subs_now = current_subscriptions(spark, out_dir, subscriptions, before=batch_id)
-            buys = verdicts.where("settled").select("user_id", "plan_id", "ts", "event_id")
+            buys = settled.select("user_id", "plan_id", "ts", "event_id")
             touched = subs_now.join(buys.select("user_id").distinct(), "user_id", "left_semi")
-            write_batch(billing.apply_purchases(touched, buys, order=("event_id",)), f"{out_dir}/subscriptions", batch_id)
             delta = (
-                verdicts.where("settled")
-                .groupBy(F.date_format(F.to_date("paid_at"), "yyyy-MM-dd").alias("report_date"))
+                settled.groupBy(F.date_format(F.to_date("paid_at"), "yyyy-MM-dd").alias("report_date"))
                 .agg(F.sum(F.col("amount").cast("long")).alias("revenue"))
             )
-            write_batch(delta, f"{out_dir}/revenue", batch_id)
-            verdicts.unpersist()
+            paid_ids = settled.select("payment_id")
+            write_batches(
+                [
+                    (parsed.where(~F.col("valid")).select("event_id", "ts", "query"), f"{out_dir}/quarantine"),
+                    (billing.settled_orders(verdicts, orders.join(paid_ids, "payment_id", "left_semi")), f"{out_dir}/orders"),
+                    (billing.settled_payments(verdicts, vnpay_payments.join(paid_ids, "payment_id", "left_semi")), f"{out_dir}/payments"),
+                    (billing.apply_purchases(touched, buys, order=("event_id",)), f"{out_dir}/subscriptions"),
+                    (delta, f"{out_dir}/revenue"),
+                ],
+                batch_id,
+            )
         finally:
+            if verdicts is not None:
+                verdicts.unpersist()
             parsed.unpersist()
 
     return (
