@@ -107,7 +107,8 @@ def start_episode_views(
     Per micro-batch: resolve views to episodes, keep the first arrival per
     (user, movie, episode) within the batch, drop keys already in the history
     of earlier batches, then write the new history rows and per-episode
-    counter increments under the batch id.
+    counter increments under the batch id. The counters are the sum of all
+    batches' increments.
     """
     stream = read_stream(spark, log_path, "watch_events", max_files)
     resolvable = views.resolvable_episodes(episodes)
@@ -122,7 +123,14 @@ def start_episode_views(
         ).select("user_id", "movie_id", "episode_id", "_f.episode_number", "_f.ip", "_f.ts", "_f.event_id")
         seen = read_batches(spark, f"{out_dir}/history", HISTORY, before=batch_id)
         fresh = first.join(seen.select("user_id", "movie_id", "episode_id"), ["user_id", "movie_id", "episode_id"], "left_anti")
-        write_batch(fresh, f"{out_dir}/history", batch_id)
+        fresh = fresh.persist()
+        try:
+            increments = fresh.groupBy("movie_id", "episode_number").agg(
+                F.count(F.lit(1)).alias("new_views"), F.max("ts").alias("last_view")
+            )
+            write_batches([(fresh, f"{out_dir}/history"), (increments, f"{out_dir}/counters")], batch_id)
+        finally:
+            fresh.unpersist()
 
     return (
         stream.writeStream.foreachBatch(batch)
@@ -133,11 +141,20 @@ def start_episode_views(
     )
 
 
+COUNTER = "movie_id string, episode_number int, new_views long, last_view timestamp_ntz"
+
+
 def episode_views_result(spark: SparkSession, out_dir: str, episodes: DataFrame) -> DataFrame:
-    """Counter updates of every episode that gained views, from the written history."""
-    history = read_batches(spark, f"{out_dir}/history", HISTORY)
-    report, _ = views.count_views(history, episodes)
-    return report
+    """Counter updates of every episode that gained views: the sum of all batches' increments."""
+    inc = read_batches(spark, f"{out_dir}/counters", COUNTER).groupBy("movie_id", "episode_number").agg(
+        F.sum("new_views").alias("new_views"), F.max("last_view").alias("_last")
+    )
+    return episodes.join(inc, ["movie_id", "episode_number"], "inner").select(
+        "movie_id", "episode_number", "episode_id",
+        F.col("new_views").cast("long").alias("new_views"),
+        (F.col("views") + F.col("new_views")).cast("long").alias("views"),
+        F.col("_last").alias("modified_at"),
+    )
 
 
 # ---- device slots ----------------------------------------------------------------
@@ -145,7 +162,14 @@ def episode_views_result(spark: SparkSession, out_dir: str, episodes: DataFrame)
 SLOT_STATE = (
     "ips array<string>, token string, issued long, expires long, login_at long, logout_at long, seen boolean, last_event long"
 )
-SLOT_EVENT_OUT = "event_id long, kind string, user_id long, outcome string, ips array<string>, token string, session_at long"
+SLOT_EVENT_OUT = (
+    "event_id long, kind string, user_id long, outcome string, ips array<string>, token string, "
+    "login_at long, logout_at long, expires_at long"
+)
+SESSION_ROW = (
+    "user_id long, ips array<string>, token string, login_at timestamp_ntz, logout_at timestamp_ntz, "
+    "expires_at timestamp_ntz, batch long"
+)
 
 
 def _micros(t):
@@ -185,10 +209,10 @@ def _slot_update(key, pdfs, state):
             ev["limit"] = int(ev["limit"])
         if user_id is None:
             rows.append({"event_id": ev["event_id"], "kind": ev["kind"], "user_id": None,
-                         "outcome": ev["outcome"], "ips": None, "token": None, "session_at": None})
+                         "outcome": ev["outcome"], "ips": None, "token": None})
             continue
         out = sessions.slot_step(st, ev)
-        out["session_at"] = _micros(ev["ts"])
+        out.update(login_at=_micros(st["login_at"]), logout_at=_micros(st["logout_at"]), expires_at=_micros(st["expires"]))
         rows.append(out)
     state.update((st["ips"], st["token"], _micros(st["issued"]), _micros(st["expires"]),
                   _micros(st["login_at"]), _micros(st["logout_at"]), st["seen"], last))
@@ -215,9 +239,29 @@ def start_device_slots(
     )
     # requests of unknown users carry no address list
     updated = updated.withColumn("ips", F.when(F.col("user_id").isNotNull(), F.col("ips")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df = df.persist()
+        try:
+            def at(c: str) -> F.Column:
+                return F.timestamp_micros(F.col(f"_s.{c}")).cast("timestamp_ntz").alias(c)
+
+            latest = (
+                df.where(F.col("user_id").isNotNull())
+                .groupBy("user_id")
+                .agg(F.max_by(F.struct("ips", "token", "login_at", "logout_at", "expires_at"), "event_id").alias("_s"))
+                .select("user_id", "_s.ips", "_s.token", at("login_at"), at("logout_at"), at("expires_at"))
+            )
+            write_batches(
+                [(df.select("event_id", "kind", "user_id", "outcome", "ips", "token"), f"{out_dir}/events"),
+                 (latest, f"{out_dir}/sessions")],
+                batch_id,
+            )
+        finally:
+            df.unpersist()
+
     return (
-        updated.writeStream.format("parquet")
-        .option("path", f"{out_dir}/events")
+        updated.writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
@@ -227,21 +271,19 @@ def start_device_slots(
 
 
 def device_slots_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    from pyspark.sql.types import StructType
-
-    return (
-        spark.read.schema(StructType.fromDDL(SLOT_EVENT_OUT)).parquet(f"{out_dir}/events")
-        .select("event_id", "kind", "user_id", "outcome", "ips", "token")
+    return read_batches(
+        spark, f"{out_dir}/events",
+        "event_id long, kind string, user_id long, outcome string, ips array<string>, token string",
     )
 
 
 def device_session_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The session table: each user's addresses and token after their latest request."""
-    from pyspark.sql.types import StructType
-
-    ev = spark.read.schema(StructType.fromDDL(SLOT_EVENT_OUT)).parquet(f"{out_dir}/events").where(F.col("user_id").isNotNull())
-    last = ev.groupBy("user_id").agg(F.max_by(F.struct("ips", "token"), "event_id").alias("_s"))
-    return last.select("user_id", "_s.ips", "_s.token")
+    """The session table: each user's addresses, token and times after their latest request."""
+    rows = read_batches(spark, f"{out_dir}/sessions", SESSION_ROW)
+    latest = rows.groupBy("user_id").agg(
+        F.max_by(F.struct("ips", "token", "login_at", "logout_at", "expires_at"), "batch").alias("_s")
+    )
+    return latest.select("user_id", "_s.*")
 
 
 # ---- gateway settlements ----------------------------------------------------------

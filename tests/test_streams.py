@@ -150,3 +150,21 @@ def test_settlement_stream_and_revenue(spark, tmp_path):
         for r in jobs.current_subscriptions(spark, out, t.subscriptions).collect()
     }
     assert got_subs == {u: (s["plan_id"], s["is_active"], s["using_start"], s["using_end"]) for u, s in subs.items()}
+
+
+def test_device_session_table_follows_last_request(spark, tmp_path):
+    t = Tables(spark, BASE)
+    out = _run_twice(
+        "request_log",
+        lambda s, o, c: jobs.start_device_slots(spark, s, t.users, t.subscriptions, t.plans, o, c, DRAIN, max_files=1),
+        tmp_path,
+    )
+    events = jobs.device_slots_result(spark, out).where("user_id IS NOT NULL")
+    last = {}
+    for r in events.collect():
+        if r.user_id not in last or r.event_id > last[r.user_id].event_id:
+            last[r.user_id] = r
+    table = {r.user_id: r for r in jobs.device_session_table(spark, out).collect()}
+    assert set(table) == set(last)
+    for uid, r in last.items():
+        assert (table[uid].ips, table[uid].token) == (r.ips, r.token)
