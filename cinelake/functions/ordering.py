@@ -79,17 +79,3 @@ def pages(position: Column | str, size: int) -> Column:
     """1-based page of a 1-based position (or page count of a row count) for pages of ``size``."""
     col = F.col(position) if isinstance(position, str) else position
     return F.ceil(col / F.lit(size)).cast("long")
-
-
-def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
-    """Flag, per key, the row that is least by ``order`` (a tuple of columns).
-
-    Uses an aggregate of ``min(struct(order))`` (map-side combined, so a hot
-    key is pre-aggregated before the shuffle) and a join back, never a window.
-    """
-    first = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_first"))
-    joined = df.join(first, on=[df[k].eqNullSafe(first[k]) for k in keys], how="left")
-    return joined.select(
-        *[df[c] for c in df.columns],
-        (F.struct(*[df[o] for o in order]) == F.col("_first")).alias(flag),
-    )

@@ -195,3 +195,49 @@ def orphaned_catalog_rows(t) -> DataFrame:
         part = _orphans(child, cols, parent, pcols, name, ref)
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def monthly_plan_revenue(orders: DataFrame) -> DataFrame:
+    """Paid revenue and paid orders per payment month, plan and payment method.
+
+    Month is 'yyyy-MM' of ``paid_at``; only orders with status exactly 'PAID'
+    and a payment time count. A partial sum per (month, plan, method) is
+    combined map-side, so the shuffle carries one row per group per task.
+    """
+    paid = orders.where((F.col("status") == F.lit("PAID")) & F.col("paid_at").isNotNull())
+    return (
+        paid.groupBy(
+            F.date_format("paid_at", "yyyy-MM").alias("month"), "plan_id", "payment_method"
+        )
+        .agg(F.sum("amount").cast("long").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+        .select("month", "plan_id", "payment_method", "revenue", "orders")
+    )
+
+
+def daily_watch_activity(watch_events: DataFrame) -> DataFrame:
+    """Per calendar day of the view log: requests, distinct viewers and distinct movies.
+
+    Requests count distinct event ids (copies count once). Distinct counts
+    are two-level (distinct pairs, then count) so a busy day or a hot movie is
+    reduced map-side rather than gathered into one set.
+    """
+    ev = watch_events.select(F.to_date("ts").alias("view_date"), "event_id", "user_id", "movie_id")
+    requests = ev.select("view_date", "event_id").distinct().groupBy("view_date").agg(F.count(F.lit(1)).alias("requests"))
+    viewers = (
+        ev.where(F.col("user_id").isNotNull()).select("view_date", "user_id").distinct()
+        .groupBy("view_date").agg(F.count(F.lit(1)).alias("viewers"))
+    )
+    titles = (
+        ev.where(F.col("movie_id").isNotNull()).select("view_date", "movie_id").distinct()
+        .groupBy("view_date").agg(F.count(F.lit(1)).alias("movies"))
+    )
+    return (
+        requests.join(viewers, "view_date", "left")
+        .join(titles, "view_date", "left")
+        .select(
+            "view_date",
+            F.col("requests").cast("long"),
+            F.coalesce("viewers", F.lit(0)).cast("long").alias("viewers"),
+            F.coalesce("movies", F.lit(0)).cast("long").alias("movies"),
+        )
+    )

@@ -150,3 +150,16 @@ SELECT user_id, plan_id, expired,
        END AS amount
 FROM q
 """
+
+
+def monthly_plan_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_plan_revenue(Tables(spark, base_dir).order_history)
+
+
+MONTHLY_PLAN_REVENUE_SQL = """
+SELECT strftime(paid_at, '%Y-%m') AS month, plan_id, payment_method,
+       CAST(SUM(amount) AS BIGINT) AS revenue, COUNT(*) AS orders
+FROM order_history
+WHERE status = 'PAID' AND paid_at IS NOT NULL
+GROUP BY 1, 2, 3
+"""

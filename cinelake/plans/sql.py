@@ -42,4 +42,6 @@ ORACLE_SQL: dict[str, str] = {
     "admit_comments": request_jobs.ADMIT_COMMENTS_SQL,
     "soft_delete_comments": request_jobs.SOFT_DELETE_COMMENTS_SQL,
     "apply_profile_edits": request_jobs.APPLY_PROFILE_EDITS_SQL,
+    "monthly_plan_revenue": revenue_jobs.MONTHLY_PLAN_REVENUE_SQL,
+    "daily_watch_activity": view_jobs.DAILY_WATCH_ACTIVITY_SQL,
 }

@@ -102,3 +102,19 @@ SELECT e.movie_id, e.episode_number, e.episode_id, g.new_views, e.views + g.new_
        g.last_ts AS modified_at
 FROM episodes e JOIN gains g USING (movie_id, episode_number)
 """
+
+
+def daily_watch_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    from cinelake.operators import reports
+
+    return reports.daily_watch_activity(Tables(spark, base_dir).watch_events)
+
+
+DAILY_WATCH_ACTIVITY_SQL = """
+SELECT CAST(ts AS DATE) AS view_date,
+       COUNT(DISTINCT event_id) AS requests,
+       COUNT(DISTINCT user_id) AS viewers,
+       COUNT(DISTINCT movie_id) AS movies
+FROM watch_events
+GROUP BY 1
+"""
