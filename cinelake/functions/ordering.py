@@ -79,3 +79,26 @@ def pages(position: Column | str, size: int) -> Column:
     """1-based page of a 1-based position (or page count of a row count) for pages of ``size``."""
     col = F.col(position) if isinstance(position, str) else position
     return F.ceil(col / F.lit(size)).cast("long")
+
+
+def paginate(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    page: int = 1,
+    size: int = 15,
+    per: Sequence[str] = (),
+) -> DataFrame:
+    """One 1-based page of ``rows`` under a total ``order`` (per group with ``per``).
+
+    Adds ``position``, ``total`` (rows in the group) and ``pages``. Page 0
+    reads as page 1; a negative page is rejected; a page past the end is
+    empty while the counts stay available on the other pages.
+    """
+    if page < 0:
+        raise ValueError("page must be 0 or positive")
+    page = max(page, 1)
+    numbered = positions(rows, order, per, total_name="total")
+    lo, hi = (page - 1) * size, page * size
+    return numbered.where((F.col("position") > lo) & (F.col("position") <= hi)).withColumn(
+        "pages", pages("total", size)
+    )

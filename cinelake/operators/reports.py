@@ -40,6 +40,18 @@ def daily_revenue(orders: DataFrame, start: str | dt.date | None, end: str | dt.
     )
 
 
+def total_revenue(orders: DataFrame) -> DataFrame:
+    """One row: the sum of all paid amounts, null when nothing is paid."""
+    return paid_orders(orders).agg(F.sum("amount").cast("long").alias("total_revenue"))
+
+
+def user_count(users: DataFrame) -> DataFrame:
+    """One row: users whose role is set and is not 'admin' (managers and locked accounts count)."""
+    return users.where(F.col("role").isNotNull() & (F.col("role") != F.lit("admin"))).agg(
+        F.count(F.lit(1)).alias("total_users")
+    )
+
+
 def revenue_dashboard(
     orders: DataFrame, users: DataFrame, movies: DataFrame, episodes: DataFrame, k: int = 5
 ) -> DataFrame:
@@ -52,7 +64,7 @@ def revenue_dashboard(
         F.sum("amount").cast("long").alias("total_revenue"),
         F.count(F.lit(1)).alias("total_orders"),
     )
-    n_users = users.where(F.col("role").isNotNull() & (F.col("role") != F.lit("admin"))).agg(F.count(F.lit(1)))
+    n_users = user_count(users)
     n_movies = movies.agg(F.count("movie_id"))
     top = (
         title_views(movies, episodes)

@@ -377,3 +377,19 @@ def test_generic_snapshot_changes(spark):
     assert [r.episode_number for r in gone.collect()] == [1]
     assert changes.filter_rows(eps, movie_id="m", episode_number=None).count() == 2
     assert changes.filter_rows(eps, movie_id="m", episode_number=2).count() == 1
+
+
+def test_generic_paginate_and_scalars(spark):
+    from cinelake.functions.ordering import paginate
+
+    rows = spark.createDataFrame([(i % 2, i) for i in range(31)], "g int, id long")
+    page3 = paginate(rows, [F.col("id")], page=3)
+    assert [r.id for r in page3.orderBy("id").collect()] == [30]
+    assert {(r.total, r.pages) for r in page3.collect()} == {(31, 3)}
+    per = paginate(rows, [F.col("id").desc()], page=1, size=15, per=["g"]).collect()
+    assert len(per) == 30 and {(r.g, r.pages) for r in per} == {(0, 2), (1, 1)}
+    assert paginate(rows, [F.col("id")], page=4).count() == 0
+    o = frame(spark, "order_history", [{"id": 1, "status": "PAID", "amount": 7}, {"id": 2, "status": "PENDING", "amount": 5}])
+    assert reports.total_revenue(o).first().total_revenue == 7
+    users = frame(spark, "users", [{"user_id": i, "role": r} for i, r in enumerate(["admin", "manager", "customer", None])])
+    assert reports.user_count(users).first().total_users == 2
