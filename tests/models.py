@@ -165,6 +165,7 @@ def token_lifecycle(base_dir: str) -> dict[int, tuple]:
 
 # ---- gateway ------------------------------------------------------------------
 
+# the sandbox merchant key the test payment tables were signed with (not a live secret)
 KEY = b"Q3VJ8ZK2M7XW5RT9LB4NC6PD1HF0GYSA"
 
 
