@@ -181,11 +181,17 @@ def _from_micros(v):
 
 
 def _records(pdf: pd.DataFrame) -> list[dict]:
+    """Rows of a pandas frame as dicts with None for nulls and datetimes for timestamps."""
+    cols = list(pdf.columns)
     out = []
-    for rec in pdf.astype(object).where(pdf.notna(), None).to_dict("records"):
-        for k, v in rec.items():
-            if isinstance(v, pd.Timestamp):
-                rec[k] = v.to_pydatetime()
+    for values in pdf.itertuples(index=False, name=None):
+        rec = {}
+        for c, v in zip(cols, values):
+            if v is None or v is pd.NaT or (isinstance(v, float) and v != v):
+                v = None
+            elif isinstance(v, pd.Timestamp):
+                v = v.to_pydatetime()
+            rec[c] = v
         out.append(rec)
     return out
 
