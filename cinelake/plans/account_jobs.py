@@ -10,11 +10,13 @@ from cinelake.sources import Tables, write_table
 
 
 def subscriber_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users with a subscription, with the period and the plan's name and priority."""
     t = Tables(spark, base_dir)
     return accounts.subscriber_profiles(t.users, t.subscriptions, t.plans)
 
 
 def refresh_premium_flags(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Recomputed premium flag and post-lapse plan of every user at ``as_of``."""
     t = Tables(spark, base_dir)
     report, _, _ = accounts.refresh_premium(t.users, t.subscriptions, as_of)
     return report
@@ -29,6 +31,7 @@ def run_refresh_premium_flags(spark: SparkSession, base_dir: str, users_out: str
 
 
 def user_directory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Non-secret profile columns of every non-admin user, numbered and paged."""
     return accounts.user_directory(Tables(spark, base_dir).users)
 
 

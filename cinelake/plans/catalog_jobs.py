@@ -10,11 +10,13 @@ from cinelake.sources import Tables, write_table
 
 
 def localize_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vietnamese category labels of every movie's tags, ordered with repeats and distinct."""
     t = Tables(spark, base_dir)
     return catalog.localize_categories(t.movies, t.categories)
 
 
 def publish_movie_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The catalog listing: every movie with total episode views, mean active rating and distinct labels."""
     t = Tables(spark, base_dir)
     return catalog.movie_catalog(t.movies, t.episodes, t.comments, t.categories)
 
@@ -25,6 +27,7 @@ def run_publish_movie_catalog(spark: SparkSession, base_dir: str, out_path: str)
 
 
 def movie_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every movie's listing row with all its episodes nested in episode order."""
     t = Tables(spark, base_dir)
     return catalog.movie_detail(t.movies, t.episodes, t.comments, t.categories)
 
@@ -37,30 +40,36 @@ def search_movies(
     tags=defaults.SEARCH_TAGS,
     premium=defaults.SEARCH_PREMIUM,
 ) -> DataFrame:
+    """Movies matching optional title text, exact year, required tags and premium flag, with views, rating and labels."""
     t = Tables(spark, base_dir)
     return catalog.search_movies(t.movies, t.episodes, t.comments, t.categories, name, year, tags, premium)
 
 
 def most_seen_movies(spark: SparkSession, base_dir: str, name=None, descending=False) -> DataFrame:
+    """Every movie ranked by total episode views (plus orphan views when no title filter is given)."""
     t = Tables(spark, base_dir)
     return catalog.most_seen_movies(t.movies, t.episodes, name, descending)
 
 
 def top_movies(spark: SparkSession, base_dir: str, k: int = defaults.TOP_K) -> DataFrame:
+    """The k titles with the most stored views, same-named movies merged."""
     t = Tables(spark, base_dir)
     return catalog.top_movies(t.movies, t.episodes, k)
 
 
 def orphaned_catalog_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per child table and reference: rows, rows with a null reference, and rows whose parent is missing."""
     return reports.orphaned_catalog_rows(Tables(spark, base_dir))
 
 
 def movie_engagement_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per movie: stored views, logged requests, distinct viewers, saves, active comments and rating."""
     t = Tables(spark, base_dir)
     return reports.movie_engagement_summary(t.movies, t.episodes, t.watch_events, t.favourites, t.comments)
 
 
 def ingest_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Required-field check, recomputed title key and key collisions of every movie."""
     t = Tables(spark, base_dir)
     return catalog.check_movies(t.movies).select(
         "id", "movie_id", "missing", "valid", "key", "key_matches", "collisions"

@@ -11,6 +11,7 @@ from cinelake.sources import Tables, write_table
 
 
 def validate_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing required fields and validity of every distinct logged request."""
     return req.validate_requests(Tables(spark, base_dir).request_log)
 
 
@@ -35,6 +36,7 @@ def run_validate_requests(spark: SparkSession, base_dir: str, out_dir: str) -> N
 
 
 def register_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every logged signup: missing, username or email taken, or accepted."""
     t = Tables(spark, base_dir)
     report, *_ = changes.register_accounts(req.requests(t.request_log, "signup"), t.users)
     return report
@@ -51,6 +53,7 @@ def run_register_accounts(spark: SparkSession, base_dir: str, out_dir: str) -> N
 
 
 def admit_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Status of every comment submission: missing, duplicate or accepted."""
     t = Tables(spark, base_dir)
     report, _ = changes.admit_comments(req.requests(t.request_log, "comment_create"), t.comments)
     return report
@@ -64,6 +67,7 @@ def run_admit_comments(spark: SparkSession, base_dir: str, comments_out: str) ->
 
 
 def soft_delete_comments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Comments removed by matching removal requests, with the removal time."""
     t = Tables(spark, base_dir)
     changed, _ = changes.soft_delete_comments(req.requests(t.request_log, "comment_delete"), t.comments)
     return changed
@@ -77,6 +81,7 @@ def run_soft_delete_comments(spark: SparkSession, base_dir: str, comments_out: s
 
 
 def apply_favourite_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The favourites snapshot after logged additions and removals."""
     t = Tables(spark, base_dir)
     return changes.apply_favourite_changes(
         req.requests(t.request_log, ["favourite_add", "favourite_remove"]), t.favourites
@@ -89,6 +94,7 @@ def run_apply_favourite_changes(spark: SparkSession, base_dir: str, favourites_o
 
 
 def apply_profile_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users changed by logged profile edits, with their final values."""
     t = Tables(spark, base_dir)
     report, _, _ = changes.apply_profile_edits(req.requests(t.request_log, "profile_edit"), t.users)
     return report

@@ -10,38 +10,46 @@ from cinelake.sources import Tables
 
 
 def daily_revenue(spark: SparkSession, base_dir: str, start=defaults.REVENUE_START, end=defaults.REVENUE_END) -> DataFrame:
+    """Paid revenue per payment date over an inclusive range, ascending."""
     return reports.daily_revenue(Tables(spark, base_dir).order_history, start, end)
 
 
 def revenue_dashboard(spark: SparkSession, base_dir: str, k: int = defaults.TOP_K) -> DataFrame:
+    """One dashboard row: paid revenue and orders, non-admin users, movies and the top titles."""
     t = Tables(spark, base_dir)
     return reports.revenue_dashboard(t.order_history, t.users, t.movies, t.episodes, k)
 
 
 def plan_subscriber_counts(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Per subscription plan id: subscribers running, lapsed, without a period and inactive."""
     t = Tables(spark, base_dir)
     return reports.plan_subscriber_counts(t.subscriptions, t.plans, as_of)
 
 
 def user_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's orders, newest first, numbered and paged."""
     return orders.user_orders(Tables(spark, base_dir).order_history)
 
 
 def paginate_orders(spark: SparkSession, base_dir: str, page: int = defaults.ORDER_PAGE, size: int = orders.PAGE_SIZE) -> DataFrame:
+    """One page of all orders by id with the page count and total."""
     return orders.paginate_orders(Tables(spark, base_dir).order_history, page, size)
 
 
 def payment_details(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with the gateway payment row its method names."""
     t = Tables(spark, base_dir)
     return orders.payment_details(t.order_history, t.vnpay_payments)
 
 
 def order_payment_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Disagreements between VNPAY orders and their payment rows."""
     t = Tables(spark, base_dir)
     return orders.order_payment_consistency(t.order_history, t.vnpay_payments)
 
 
 def upgrade_quotes(spark: SparkSession, base_dir: str, as_of=defaults.AS_OF) -> DataFrame:
+    """Price of every plan for every subscriber with a known plan at ``as_of``."""
     t = Tables(spark, base_dir)
     return orders.upgrade_quotes(t.subscriptions, t.plans, as_of)
 
@@ -153,6 +161,7 @@ FROM q
 
 
 def monthly_plan_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Paid revenue and orders per payment month, plan and method."""
     return reports.monthly_plan_revenue(Tables(spark, base_dir).order_history)
 
 

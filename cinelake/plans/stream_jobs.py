@@ -25,12 +25,14 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_request_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Request validation run as a stream over the request log."""
     out, ckpt = _dirs(spark, "stream_request_validation")
     await_completion(jobs.start_request_validation(spark, source_glob(base_dir, "request_log"), out, ckpt, DRAIN))
     return jobs.request_validation_result(spark, out)
 
 
 def stream_playback_entitlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Playback decisions run as a stream over the view log."""
     t = Tables(spark, base_dir)
     out, ckpt = _dirs(spark, "stream_playback_entitlement")
     q = jobs.start_playback_entitlement(
@@ -41,6 +43,7 @@ def stream_playback_entitlement(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def stream_episode_views(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Episode view counters kept as a stream over the view log."""
     t = Tables(spark, base_dir)
     out, ckpt = _dirs(spark, "stream_episode_views")
     await_completion(jobs.start_episode_views(spark, source_glob(base_dir, "watch_events"), t.episodes, out, ckpt, DRAIN))
@@ -48,6 +51,7 @@ def stream_episode_views(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def stream_device_slots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device slots kept as a stateful stream over logins and logouts."""
     t = Tables(spark, base_dir)
     out, ckpt = _dirs(spark, "stream_device_slots")
     q = jobs.start_device_slots(
@@ -69,10 +73,12 @@ def _settlements(spark: SparkSession, base_dir: str, name: str) -> tuple[Tables,
 
 
 def stream_vnpay_settlements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gateway settlements run as a stream over callbacks."""
     _, out = _settlements(spark, base_dir, "stream_vnpay_settlements")
     return jobs.settlement_result(spark, out)
 
 
 def stream_daily_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily paid revenue after streaming settlements."""
     t, out = _settlements(spark, base_dir, "stream_daily_revenue")
     return jobs.revenue_result(spark, out, t.order_history)

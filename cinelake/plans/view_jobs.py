@@ -10,6 +10,7 @@ from cinelake.sources import Tables, write_table
 
 
 def ingest_watch_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct view request with its view date and usability status."""
     t = Tables(spark, base_dir)
     return views.classify_views(t.watch_events, t.users, t.movies, t.episodes)
 
@@ -25,6 +26,7 @@ def run_ingest_watch_events(spark: SparkSession, base_dir: str, out_dir: str) ->
 
 
 def count_episode_views(spark: SparkSession, base_dir: str, history_path: str | None = None) -> DataFrame:
+    """Episodes that gain views from users' first views, with new and total counts."""
     t = Tables(spark, base_dir)
     history = None
     if history_path:
@@ -58,10 +60,12 @@ def run_count_episode_views(spark: SparkSession, base_dir: str, history_out: str
 
 
 def approx_distinct_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sketch-estimated distinct viewers and exact requests per movie."""
     return views.approx_distinct_viewers(Tables(spark, base_dir).watch_events)
 
 
 def approx_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most requested movies from one sketch per movie."""
     return views.approx_top_movies(Tables(spark, base_dir).watch_events)
 
 
@@ -105,6 +109,7 @@ FROM episodes e JOIN gains g USING (movie_id, episode_number)
 
 
 def daily_watch_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day of the view log: requests, distinct viewers and distinct movies."""
     from cinelake.operators import reports
 
     return reports.daily_watch_activity(Tables(spark, base_dir).watch_events)
