@@ -25,7 +25,9 @@ def read_batches(spark: SparkSession, table_dir: str, schema: str | StructType,
     st = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not path_exists(spark, table_dir):
         return spark.createDataFrame([], st)
-    df = spark.read.option("basePath", table_dir).parquet(table_dir)
+    # an explicit schema (with the batch column) also reads folders whose batches wrote no rows
+    full = StructType([f for f in st.fields if f.name != "batch"]).add("batch", "long")
+    df = spark.read.schema(full).option("basePath", table_dir).parquet(table_dir)
     if before is not None:
         df = df.where(F.col("batch") < F.lit(before))
     return df.select(*[F.col(f.name).cast(f.dataType) for f in st.fields])

@@ -21,7 +21,7 @@ from cinelake.operators import billing, engagement, gateway, sessions, views
 from cinelake.operators import requests as req
 from cinelake.operators.reports import daily_revenue
 from cinelake.runtime import ship_package_code
-from cinelake.sources import read_stream
+from cinelake.sources import read_stream, schema
 from cinelake.streaming.common import read_batches, write_batch, write_batches
 
 # ---- request validation ------------------------------------------------------
@@ -309,19 +309,28 @@ def start_vnpay_settlements(
     """Settle gateway callbacks per micro-batch, idempotently per payment.
 
     Each batch sees the snapshots overlaid with the changes of earlier
-    batches: payments settled before are already PAID, subscriptions carry
+    batches: orders settled before are already PAID, subscriptions carry
     earlier purchases. The batch writes its verdicts, changed orders, changed
-    payment rows, changed subscriptions and revenue increments under its id.
+    payment rows, changed subscriptions and revenue increments under its id;
+    it reads back only the changed orders and subscriptions, which grow with
+    the orders and users, not with the callbacks.
     """
-    stream = read_stream(spark, log_path, "request_log", max_files).where(F.col("kind") == "vnpay_ipn")
+    # copies of a callback share its event_id: a key-only dedupe state drops them however late
+    stream = (
+        read_stream(spark, log_path, "request_log", max_files)
+        .where(F.col("kind") == "vnpay_ipn")
+        .dropDuplicates(["event_id"])
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        done = read_batches(spark, f"{out_dir}/verdicts", VERDICT, before=batch_id)
-        cb = df.dropDuplicates(["event_id"]).join(done.select("event_id"), "event_id", "left_anti")
-        parsed = gateway.extract_callbacks(cb.select("event_id", "ts", "query"), key).persist()
+        parsed = gateway.extract_callbacks(df.select("event_id", "ts", "query"), key).persist()
         verdicts = None
         try:
-            current_orders = billing.settled_orders(done, orders)
+            # orders settled by earlier batches: a table bounded by the orders, not the callbacks
+            settled_before = read_batches(spark, f"{out_dir}/orders", schema("order_history"), before=batch_id)
+            current_orders = orders.join(settled_before.select("payment_id"), "payment_id", "left_anti").unionByName(
+                settled_before
+            )
             verdicts = billing.settle_callbacks(
                 parsed.where("valid"), current_orders, vnpay_payments, plans, order=("event_id",)
             ).persist()
