@@ -104,36 +104,45 @@ def start_episode_views(
 ):
     """Count each user's first view of an episode once, in arrival (event_id) order.
 
-    Per micro-batch: resolve views to episodes, keep the first arrival per
-    (user, movie, episode) within the batch, drop keys already in the history
-    of earlier batches, then write the new history rows and per-episode
-    counter increments under the batch id. The counters are the sum of all
-    batches' increments.
+    A streaming aggregation keeps, per (user, movie, episode), the least
+    (event_id, ts, ...) ever seen, in the checkpointed state store; in update
+    mode each micro-batch emits only the keys it touched. A touched key is a
+    new view exactly when its first event id is above the high-water mark of
+    earlier batches (the log arrives in event_id order, and copies or repeat
+    views keep an older first id). New views go to the history and their
+    per-episode counter increments to the counters, both under the batch id.
     """
-    stream = read_stream(spark, log_path, "watch_events", max_files)
-    resolvable = views.resolvable_episodes(episodes)
+    stream = read_stream(spark, log_path, "watch_events", max_files).where(
+        F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("episode_number").isNotNull()
+    )
+    firsts = (
+        stream.join(views.resolvable_episodes(episodes), ["movie_id", "episode_number"], "inner")
+        .groupBy("user_id", "movie_id", "episode_id")
+        .agg(F.min(F.struct("event_id", "ts", "episode_number", "ip")).alias("_f"))
+    )
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        ev = df.dropDuplicates(["event_id"]).where(
-            F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("episode_number").isNotNull()
+        mark = read_batches(spark, f"{out_dir}/marks", "high long", before=batch_id).agg(F.max("high")).scalar()
+        fresh = (
+            df.select("user_id", "movie_id", "episode_id", "_f.episode_number", "_f.ip", "_f.ts", "_f.event_id")
+            .where(F.col("event_id") > F.coalesce(mark, F.lit(-1).cast("long")))
+            .persist()
         )
-        resolved = ev.join(resolvable, ["movie_id", "episode_number"], "inner")
-        first = resolved.groupBy("user_id", "movie_id", "episode_id").agg(
-            F.min(F.struct("event_id", "ts", "episode_number", "ip")).alias("_f")
-        ).select("user_id", "movie_id", "episode_id", "_f.episode_number", "_f.ip", "_f.ts", "_f.event_id")
-        seen = read_batches(spark, f"{out_dir}/history", HISTORY, before=batch_id)
-        fresh = first.join(seen.select("user_id", "movie_id", "episode_id"), ["user_id", "movie_id", "episode_id"], "left_anti")
-        fresh = fresh.persist()
         try:
             increments = fresh.groupBy("movie_id", "episode_number").agg(
                 F.count(F.lit(1)).alias("new_views"), F.max("ts").alias("last_view")
             )
-            write_batches([(fresh, f"{out_dir}/history"), (increments, f"{out_dir}/counters")], batch_id)
+            high = fresh.agg(F.max("event_id").alias("high"))
+            write_batches(
+                [(fresh, f"{out_dir}/history"), (increments, f"{out_dir}/counters"), (high, f"{out_dir}/marks")],
+                batch_id,
+            )
         finally:
             fresh.unpersist()
 
     return (
-        stream.writeStream.foreachBatch(batch)
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .queryName("episode_views")
