@@ -153,6 +153,11 @@ def start_episode_views(
 COUNTER = "movie_id string, episode_number int, new_views long, last_view timestamp_ntz"
 
 
+def episode_view_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The view history the stream wrote: one row per new view."""
+    return read_batches(spark, f"{out_dir}/history", HISTORY)
+
+
 def episode_views_result(spark: SparkSession, out_dir: str, episodes: DataFrame) -> DataFrame:
     """Counter updates of every episode that gained views: the sum of all batches' increments."""
     inc = read_batches(spark, f"{out_dir}/counters", COUNTER).groupBy("movie_id", "episode_number").agg(

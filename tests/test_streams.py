@@ -178,3 +178,16 @@ def test_device_session_table_follows_last_request(spark, base, tmp_path):
     assert set(table) == set(last)
     for uid, r in last.items():
         assert (table[uid].ips, table[uid].token) == (r.ips, r.token)
+
+
+def test_view_history_has_one_row_per_key(spark, tmp_path):
+    base = sf_dir("0.01")
+    t = Tables(spark, base)
+    out = _run_twice(
+        base,
+        "watch_events",
+        lambda s, o, c: jobs.start_episode_views(spark, s, t.episodes, o, c, DRAIN, max_files=1),
+        tmp_path,
+    )
+    hist = jobs.episode_view_history(spark, out)
+    assert hist.count() == hist.select("user_id", "movie_id", "episode_id").distinct().count() > 0
