@@ -61,3 +61,20 @@ def contains_pattern(text: str) -> str:
 def blank(c: Column) -> Column:
     """True when a value is missing: null, or the empty string for text."""
     return c.isNull() | (c.cast("string") == F.lit(""))
+
+
+def wall_clock(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive datetime, date or ISO text.
+
+    Built from text, so neither the Python process's zone nor the session
+    zone shifts it.
+    """
+    import datetime as dt
+
+    if isinstance(value, dt.datetime):
+        text = value.isoformat(sep=" ")
+    elif isinstance(value, dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.ordering import pages, positions
+from cinelake.functions.text import wall_clock
 from cinelake.runtime import bounded_broadcast
 
 PAGE_SIZE = 15
@@ -35,7 +36,7 @@ def refresh_premium(users: DataFrame, subscriptions: DataFrame, as_of) -> tuple[
     non-premium subscription with an end date becomes 'FREE', keeping its
     dates. Returns (report, updated users, updated subscriptions).
     """
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
     subs = subscriptions.select(
         "user_id",
         "plan_id",

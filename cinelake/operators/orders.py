@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.ordering import pages, positions
+from cinelake.functions.text import wall_clock
 from cinelake.runtime import bounded_broadcast
 
 PAGE_SIZE = 15
@@ -132,7 +133,7 @@ def quote_amount(target_price, current_price, using_end, as_of) -> tuple:
     Otherwise whole days left (truncated) are prorated over 30 days of the
     current price, rounded half away from zero, and the upgrade fee is added.
     """
-    t = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp_ntz")
+    t = as_of if isinstance(as_of, Column) else wall_clock(as_of)
     expired = using_end.isNull() | (using_end < t)
     days = F.when(~expired, F.timestamp_diff("DAY", t, using_end))
     # exact decimal arithmetic: days x price / 30, then half away from zero

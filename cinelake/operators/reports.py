@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.catalog import movie_views, title_views
+from cinelake.functions.text import wall_clock
 
 
 def _day_start(d: str | dt.date) -> F.Column:
-    return F.lit(dt.datetime.combine(dt.date.fromisoformat(str(d)), dt.time())).cast("timestamp_ntz")
+    return wall_clock(dt.date.fromisoformat(str(d)))
 
 
 def paid_orders(orders: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def revenue_dashboard(
 
 def plan_subscriber_counts(subscriptions: DataFrame, plans: DataFrame, as_of) -> DataFrame:
     """Per subscription plan id: subscribers running, lapsed, without a period, inactive."""
-    t = F.lit(as_of).cast("timestamp_ntz")
+    t = wall_clock(as_of)
     counts = subscriptions.groupBy("plan_id").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.count_if(F.col("is_active") & (F.col("using_end") > t)).alias("running"),

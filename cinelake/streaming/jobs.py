@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cinelake.operators import billing, engagement, gateway, sessions, views
+from cinelake.functions.text import wall_clock
 from cinelake.operators import requests as req
 from cinelake.operators.reports import daily_revenue
 from cinelake.runtime import ship_package_code
@@ -186,6 +187,9 @@ SESSION_ROW = (
 )
 
 
+EPOCH = dt.datetime(1970, 1, 1)
+
+
 def _micros(t):
     return None if t is None else int((t - dt.datetime(1970, 1, 1)) / dt.timedelta(microseconds=1))
 
@@ -264,7 +268,8 @@ def start_device_slots(
         df = df.persist()
         try:
             def at(c: str) -> F.Column:
-                return F.timestamp_micros(F.col(f"_s.{c}")).cast("timestamp_ntz").alias(c)
+                # state keeps wall-clock times as microseconds from 1970-01-01 00:00 (no zone)
+                return F.timestamp_add("MICROSECOND", F.col(f"_s.{c}"), wall_clock(EPOCH)).alias(c)
 
             latest = (
                 df.where(F.col("user_id").isNotNull())

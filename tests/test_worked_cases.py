@@ -393,3 +393,15 @@ def test_generic_paginate_and_scalars(spark):
     assert reports.total_revenue(o).first().total_revenue == 7
     users = frame(spark, "users", [{"user_id": i, "role": r} for i, r in enumerate(["admin", "manager", "customer", None])])
     assert reports.user_count(users).first().total_users == 2
+
+
+def test_wall_clock_literals_ignore_zones(spark):
+    from cinelake.functions.text import wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+        row = spark.range(1).select(wall_clock(T0).alias("t"), wall_clock(dt.date(2024, 1, 3)).alias("d")).first()
+        assert (row.t, row.d) == (T0, dt.datetime(2024, 1, 3))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
