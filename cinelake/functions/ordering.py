@@ -1,11 +1,13 @@
-"""Positions, pages and first-of-group picks that stay distributed under skew.
+"""Positions and pages that stay distributed under skew.
 
 A window ``row_number().over(partitionBy(g).orderBy(o))`` sends each group to
 one task, and a window with no partition sends the whole table to one task.
 ``positions`` instead range-partitions on (group, order), so a hot group is
 spread over many tasks, numbers rows inside each partition with
 ``monotonically_increasing_id`` and adds per-(group, partition) offsets from a
-small count table. The order must be total (end it with a unique column), so a
+small count table (one row per group and range partition). The range
+exchange has an explicit partition count, so adaptive execution never merges
+its partitions. The order must be total (end it with a unique column), so a
 recomputed partition numbers its rows the same way.
 """
 
