@@ -11,6 +11,7 @@ functions read what a stream wrote.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,11 @@ from cinelake.runtime import ship_package_code
 from cinelake.sources import read_stream, schema
 from cinelake.streaming.common import read_batches, write_batch, write_batches
 
+def _run_name(job: str) -> str:
+    """A query name unique to this start, so several runs can share a session."""
+    return f"{job}_{uuid.uuid4().hex[:8]}"
+
+
 # ---- request validation ------------------------------------------------------
 
 VALIDATION_OUT = "event_id long, kind string, missing array<string>, valid boolean"
@@ -53,7 +59,7 @@ def start_request_validation(spark: SparkSession, log_path: str, out_dir: str, c
         checked.writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .queryName("request_validation")
+        .queryName(_run_name("request_validation"))
         .start()
     )
 
@@ -84,7 +90,7 @@ def start_playback_entitlement(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
-        .queryName("playback_entitlement")
+        .queryName(_run_name("playback_entitlement"))
         .start()
     )
 
@@ -146,7 +152,7 @@ def start_episode_views(
         .foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .queryName("episode_views")
+        .queryName(_run_name("episode_views"))
         .start()
     )
 
@@ -290,7 +296,7 @@ def start_device_slots(
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
-        .queryName("device_slots")
+        .queryName(_run_name("device_slots"))
         .start()
     )
 
@@ -382,7 +388,7 @@ def start_vnpay_settlements(
         stream.writeStream.foreachBatch(batch)
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
-        .queryName("vnpay_settlements")
+        .queryName(_run_name("vnpay_settlements"))
         .start()
     )
 
