@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.engagement import distinct_requests
@@ -145,3 +145,68 @@ def approx_top_movies(events: DataFrame, k: int = 10, lg_config_k: int = 21) ->
     # at most k rows remain, so ranking them in one task is bounded
     w = Window.orderBy(F.col("est_views").desc(), F.col("movie_id").asc())
     return top.select("movie_id", "est_views", F.row_number().over(w).cast("int").alias("rank"))
+
+
+SESSION_GAP_MINUTES = 30
+
+
+def viewing_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Split each user's view requests into sessions separated by a gap of inactivity.
+
+    A request starts a session when the user's previous request (by ts, then
+    event_id) is ``gap_minutes`` or more earlier, or when there is none. One
+    row per session: its first and last request times, distinct requests,
+    distinct movies and distinct (movie, episode) pairs.
+
+    No per-user window touches the raw log. Time is cut into buckets as long
+    as the gap, so only a bucket's first request can start a session, and
+    whether it does depends only on the previous bucket's last request: both
+    are per-(user, bucket) aggregates. Carrying the latest start forward is a
+    window over that small bucket summary, bounded by the number of active
+    buckets, not by the number of requests.
+    """
+    from cinelake.functions.text import wall_clock
+
+    gap_us = gap_minutes * 60 * 1_000_000
+    micros = F.timestamp_diff("MICROSECOND", wall_clock("1970-01-01 00:00:00"), F.col("ts"))
+    ev = (
+        distinct_requests(events)
+        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        .select("user_id", "event_id", "ts", "movie_id", "episode_number", micros.alias("_us"))
+        .withColumn("_b", F.floor(F.col("_us") / F.lit(gap_us)).cast("long"))
+    )
+    buckets = ev.groupBy("user_id", "_b").agg(
+        F.min(F.struct("_us", "event_id", "ts")).alias("_first"), F.max("_us").alias("_last_us")
+    )
+    prev = buckets.select("user_id", (F.col("_b") + 1).alias("_b"), F.col("_last_us").alias("_prev_us"))
+    flagged = buckets.join(prev, ["user_id", "_b"], "left").withColumn(
+        "_start",
+        F.when(
+            F.col("_prev_us").isNull() | (F.col("_first._us") - F.col("_prev_us") >= F.lit(gap_us)),
+            F.col("_first.ts"),
+        ),
+    )
+    carry = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = flagged.select("user_id", "_b", F.last("_start", ignorenulls=True).over(carry).alias("session_start"))
+    tagged = ev.join(starts, ["user_id", "_b"], "inner")
+    key = ["user_id", "session_start"]
+    span = tagged.groupBy(*key).agg(F.max("ts").alias("session_end"))
+    requests = tagged.select(*key, "event_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("requests"))
+    movies = (
+        tagged.where(F.col("movie_id").isNotNull()).select(*key, "movie_id").distinct()
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("movies"))
+    )
+    episodes = (
+        tagged.where(F.col("movie_id").isNotNull() & F.col("episode_number").isNotNull())
+        .select(*key, "movie_id", "episode_number").distinct()
+        .groupBy(*key).agg(F.count(F.lit(1)).alias("episodes"))
+    )
+    return (
+        span.join(requests, key).join(movies, key, "left").join(episodes, key, "left")
+        .select(
+            *key, "session_end",
+            F.col("requests").cast("long"),
+            F.coalesce("movies", F.lit(0)).cast("long").alias("movies"),
+            F.coalesce("episodes", F.lit(0)).cast("long").alias("episodes"),
+        )
+    )

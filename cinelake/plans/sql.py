@@ -44,4 +44,5 @@ ORACLE_SQL: dict[str, str] = {
     "apply_profile_edits": request_jobs.APPLY_PROFILE_EDITS_SQL,
     "monthly_plan_revenue": revenue_jobs.MONTHLY_PLAN_REVENUE_SQL,
     "daily_watch_activity": view_jobs.DAILY_WATCH_ACTIVITY_SQL,
+    "viewing_sessions": view_jobs.VIEWING_SESSIONS_SQL,
 }

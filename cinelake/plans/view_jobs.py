@@ -123,3 +123,29 @@ SELECT CAST(ts AS DATE) AS view_date,
 FROM watch_events
 GROUP BY 1
 """
+
+
+def viewing_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's view requests split into sessions by 30 minutes of inactivity."""
+    return views.viewing_sessions(Tables(spark, base_dir).watch_events)
+
+
+VIEWING_SESSIONS_SQL = """
+WITH ev AS (
+  SELECT DISTINCT event_id, ts, user_id, movie_id, episode_number FROM watch_events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN lag(ts) OVER w IS NULL OR ts - lag(ts) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS is_start
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+), numbered AS (
+  SELECT *, SUM(is_start) OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS session_no
+  FROM marked
+)
+SELECT user_id, MIN(ts) AS session_start, MAX(ts) AS session_end,
+       COUNT(DISTINCT event_id) AS requests,
+       COUNT(DISTINCT movie_id) AS movies,
+       COUNT(DISTINCT CASE WHEN movie_id IS NOT NULL AND episode_number IS NOT NULL
+                           THEN movie_id || '#' || CAST(episode_number AS VARCHAR) END) AS episodes
+FROM numbered
+GROUP BY user_id, session_no
+"""

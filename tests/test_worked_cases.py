@@ -405,3 +405,41 @@ def test_wall_clock_literals_ignore_zones(spark):
         assert (row.t, row.d) == (T0, dt.datetime(2024, 1, 3))
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_viewing_session_gaps(spark):
+    base = dt.datetime(2024, 1, 1, 0, 0, 0)
+    offsets = [  # minutes after base for user 1; 30 minutes or more apart starts a session
+        0, 29, 59, 89.99, 119.99, 150, 150, 400, 429.9999,
+    ]
+    rows = [
+        {"event_id": i + 1, "ts": base + dt.timedelta(minutes=m), "user_id": 1, "movie_id": "m", "episode_number": i % 2}
+        for i, m in enumerate(offsets)
+    ] + [{"event_id": 99, "ts": base, "user_id": 2, "movie_id": None, "episode_number": None},
+         {"event_id": 99, "ts": base, "user_id": 2, "movie_id": None, "episode_number": None}]
+    got = sorted(
+        (r.user_id, r.session_start, r.session_end, r.requests, r.movies, r.episodes)
+        for r in views.viewing_sessions(frame(spark, "watch_events", rows)).collect()
+    )
+    def at(m):
+        return base + dt.timedelta(minutes=m)
+
+    assert got == [
+        (1, at(0), at(29), 2, 1, 2),
+        (1, at(59), at(59), 1, 1, 1),  # exactly 30 minutes after the previous request
+        (1, at(89.99), at(89.99), 1, 1, 1),
+        (1, at(119.99), at(119.99), 1, 1, 1),
+        (1, at(150), at(150), 2, 1, 2),  # two requests at the same instant
+        (1, at(400), at(429.9999), 2, 1, 2),
+        (2, at(0), at(0), 1, 0, 0),  # a redelivered copy counts once
+    ]
+
+
+def test_viewing_sessions_at_larger_scale(spark):
+    from cinelake.plans import view_jobs
+    from tests.conftest import sf_dir
+    from tests.oracle import diff, duck, rows_of_duck, rows_of_spark
+
+    base = sf_dir("0.1")
+    _, want = rows_of_duck(duck(base), view_jobs.VIEWING_SESSIONS_SQL)
+    assert not diff(rows_of_spark(view_jobs.viewing_sessions(spark, base)), want)
