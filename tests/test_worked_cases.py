@@ -443,3 +443,11 @@ def test_viewing_sessions_at_larger_scale(spark):
     base = sf_dir("0.1")
     _, want = rows_of_duck(duck(base), view_jobs.VIEWING_SESSIONS_SQL)
     assert not diff(rows_of_spark(view_jobs.viewing_sessions(spark, base)), want)
+
+
+def test_deep_pages_use_the_same_numbering(spark, monkeypatch):
+    o = frame(spark, "order_history", [{"id": i, "user_id": 1, "status": "PAID", "amount": i} for i in range(1, 48)])
+    shallow = [(r.id, r.position, r.pages, r.total) for r in orders.paginate_orders(o, 3).orderBy("id").collect()]
+    monkeypatch.setattr(orders, "TOP_N_PAGE_DEPTH", 0)
+    deep = [(r.id, r.position, r.pages, r.total) for r in orders.paginate_orders(o, 3).orderBy("id").collect()]
+    assert shallow == deep == [(i, i, 4, 47) for i in range(31, 46)]
