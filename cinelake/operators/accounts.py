@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ordering import pages, positions
 from cinelake.functions.text import wall_clock
-from cinelake.runtime import bounded_broadcast
+from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
 PAGE_SIZE = 15
-MAX_PLAN_ROWS = 100_000
 
 
 def subscriber_profiles(users: DataFrame, subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """Users that have a subscription row, with its period and the plan's name and priority."""
     plan = bounded_broadcast(
-        plans.select("plan_id", F.col("name").alias("plan_name"), "priority"), MAX_PLAN_ROWS
+        plans.select("plan_id", F.col("name").alias("plan_name"), "priority"), MAX_DIMENSION_ROWS
     )
     return (
         users.select("user_id", "username", "display_name", "email", "role", "is_premium", "is_verified")

@@ -12,10 +12,9 @@ from cinelake.functions.codec import fresh_code
 from cinelake.operators.fold import ordered_fold
 from cinelake.operators.gateway import payment_url
 from cinelake.operators.orders import PRORATE_DAYS, UPGRADE_FEE, quote_amount
-from cinelake.runtime import bounded_broadcast
+from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
 PERIOD = dt.timedelta(days=30)
-MAX_PLAN_ROWS = 100_000
 # Pending orders younger than this are reused by a repeated checkout.
 REUSE_SECONDS = 9
 USD_RATE = 25_000
@@ -44,7 +43,7 @@ def settle_callbacks(
         F.bool_or(F.col("status") == "PAID").alias("_paid"), F.lit(True).alias("_has_order")
     )
     pay = vnpay_payments.select("payment_id", F.col("amount").alias("_pay_amount")).join(order_rows, "payment_id", "inner")
-    known = bounded_broadcast(plans.select("plan_id").distinct().withColumn("_plan_ok", F.lit(True)), MAX_PLAN_ROWS)
+    known = bounded_broadcast(plans.select("plan_id").distinct().withColumn("_plan_ok", F.lit(True)), MAX_DIMENSION_ROWS)
     c = callbacks.join(pay, "payment_id", "left").join(known, "plan_id", "left")
     bad_sig = ~F.col("signature_ok")
     no_pay = F.col("_has_order").isNull()
@@ -373,7 +372,7 @@ def checkout_run(
     the checkout time. Ids are hashes of the event id, so a re-run mints the
     same ids. Returns (report, new order_history, new vnpay_payments).
     """
-    price = bounded_broadcast(plans.select("plan_id", "price"), MAX_PLAN_ROWS)
+    price = bounded_broadcast(plans.select("plan_id", "price"), MAX_DIMENSION_ROWS)
     cur = price.select(F.col("plan_id").alias("_cur_plan"), F.col("price").alias("_cur"))
     c = (
         checkouts.select("event_id", "ts", "user_id", "plan_id", "ip")

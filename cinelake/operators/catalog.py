@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ordering import positions
 from cinelake.functions.text import contains_pattern, like_literal_backslashes
-from cinelake.runtime import bounded_broadcast
-
-# The category dimension is a short fixed list; it is broadcast behind this row check.
-MAX_CATEGORY_ROWS = 100_000
+from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
 
 def movie_views(episodes: DataFrame) -> DataFrame:
@@ -45,7 +42,7 @@ def tag_matches(tags: DataFrame, categories: DataFrame) -> DataFrame:
             like_literal_backslashes(F.col("name")).alias("pattern"),
             "name_vi",
         ),
-        MAX_CATEGORY_ROWS,
+        MAX_DIMENSION_ROWS,
     )
     return distinct_tags.join(cats, F.ilike(F.col("tag"), F.col("pattern")), "inner").select(
         "tag", "category_id", "name_vi"

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.ordering import pages, positions
 from cinelake.functions.text import wall_clock
-from cinelake.runtime import bounded_broadcast
+from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
 PAGE_SIZE = 15
-# Plans are a short price list; they are broadcast behind this row check.
-MAX_PLAN_ROWS = 100_000
+# Upgrade pricing: a fee per upgrade and a fixed 30-day proration base.
 UPGRADE_FEE = 10_000
 PRORATE_DAYS = 30
 
@@ -162,9 +161,9 @@ def upgrade_quotes(subscriptions: DataFrame, plans: DataFrame, as_of) -> DataFra
     The output is subscribers x plans by definition; the plan list is a
     size-checked broadcast, so each subscriber row is expanded in place.
     """
-    current = bounded_broadcast(plans.select("plan_id", F.col("price").alias("_cur")), MAX_PLAN_ROWS)
+    current = bounded_broadcast(plans.select("plan_id", F.col("price").alias("_cur")), MAX_DIMENSION_ROWS)
     targets = bounded_broadcast(
-        plans.select(F.col("plan_id").alias("_target"), F.col("price").alias("_tp")), MAX_PLAN_ROWS
+        plans.select(F.col("plan_id").alias("_target"), F.col("price").alias("_tp")), MAX_DIMENSION_ROWS
     )
     subs = subscriptions.select("user_id", "plan_id", "using_end").join(current, "plan_id", "inner")
     pairs = subs.join(targets, how="cross")

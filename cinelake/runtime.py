@@ -29,7 +29,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+# Row bound under which a dimension (plans, categories) is broadcast; above it
+# the planner shuffles the dimension like any other side.
+MAX_DIMENSION_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
     """Broadcast ``df`` only if it has at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
