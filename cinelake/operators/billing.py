@@ -14,9 +14,11 @@ from cinelake.operators.gateway import payment_url
 from cinelake.operators.orders import PRORATE_DAYS, UPGRADE_FEE, quote_amount
 from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
+# A purchase that starts a period buys 30 days.
 PERIOD = dt.timedelta(days=30)
 # Pending orders younger than this are reused by a repeated checkout.
 REUSE_SECONDS = 9
+# Fixed VND per USD rate used to price PayPal captures.
 USD_RATE = 25_000
 
 _SUB_COLS = ("user_id", "plan_id", "is_active", "using_start", "using_end")
