@@ -247,7 +247,11 @@ def _slot_update(key, pdfs, state):
     state.update((st["ips"], st["token"], _micros(st["issued"]), _micros(st["expires"]),
                   _micros(st["login_at"]), _micros(st["logout_at"]), st["seen"], last))
     if rows:
-        yield pd.DataFrame(rows, columns=[c.split()[0] for c in SLOT_EVENT_OUT.split(", ")])
+        out = pd.DataFrame(rows, columns=[c.split()[0] for c in SLOT_EVENT_OUT.split(", ")])
+        # nullable integers keep the columns typed when a group has no session times
+        for c in ("event_id", "user_id", "login_at", "logout_at", "expires_at"):
+            out[c] = out[c].astype("Int64")
+        yield out
 
 
 def start_device_slots(
