@@ -116,3 +116,36 @@ def test_favourite_changes_match_replay(spark, base):
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert len({r.id for r in rows}) == len(rows)
     assert {r.id for r in rows if r.id in old_ids} == kept_ids
+
+
+def test_payment_url_checks_match_python(spark, base):
+    import hashlib
+    import hmac
+    import urllib.parse
+
+    from cinelake.plans import billing_jobs as bj
+
+    def check(o):
+        url = o["payment_url"]
+        if "?" not in url:
+            return (False, False, False)
+        pairs = []
+        for p in url.split("?", 1)[1].split("&"):
+            n, _, v = p.partition("=")
+            try:
+                v = urllib.parse.unquote_plus(v, errors="strict") if "=" in p else None
+            except UnicodeDecodeError:
+                v = None
+            pairs.append((n, v))
+        d = dict(reversed(pairs))  # first occurrence wins
+        sig = False
+        others = [(n, v) for n, v in pairs if n != "vnp_SecureHash"]
+        if "vnp_SecureHash" in d and all(v is not None for _, v in others):
+            text = "&".join(f"{n}={models._enc(v)}" for n, v in sorted(others))
+            sig = hmac.new(models.KEY, text.encode(), hashlib.sha512).hexdigest() == d["vnp_SecureHash"]
+        amount_ok = d.get("vnp_Amount") == str(o["amount"] * 100) if o["amount"] is not None else False
+        return (sig, amount_ok, d.get("vnp_TxnRef") == o["payment_id"])
+
+    want = {o["id"]: check(o) for o in models.table(base, "order_history") if o["payment_url"] is not None}
+    got = {r.id: (r.signature_ok, r.amount_ok, r.ref_ok) for r in bj.verify_payment_urls(spark, base).collect()}
+    assert got == want
