@@ -271,8 +271,9 @@ def apply_updates(
     """Overwrite the columns ``changes`` carries on rows with matching keys.
 
     Several changes of one key resolve to the last by ``order`` (a max, so
-    map-side combined). Unknown keys change nothing. Columns listed in
-    ``keep_if_null`` keep the old value when the change brings a null.
+    map-side combined); without ``order`` each key must carry one change.
+    Unknown keys change nothing. Columns listed in ``keep_if_null`` keep the
+    old value when the change brings a null.
     """
     cols = [c for c in changes.columns if c not in keys and c not in (order or [])]
     if order:
