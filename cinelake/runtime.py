@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import re
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +17,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that cut lineage or keep streaming state write below it. It must be
     a folder every executor can reach (HDFS, object store, shared mount).
+    Where the setting is missing, a session that runs in one process
+    (``local[...]``) gets a temporary folder; on a cluster it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        root = tempfile.mkdtemp(prefix="cinelake-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -44,17 +51,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def ship_package_code() -> None:
-    """Pickle this package's functions by value into Python tasks.
+def ship_package_code(spark: SparkSession) -> None:
+    """Send this package to the executors once per session, as ``--py-files`` would.
 
-    Executors then run folds and stateful stream functions even where the
-    package is not installed next to PySpark (an installed copy works too).
+    Python tasks then import it as a module even where it is not installed,
+    and what a module caches lasts as long as the worker process.
     """
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__.split(".")[0]])
+    context = spark.sparkContext
+    if getattr(context, "_cinelake_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="cinelake-code-"), "cinelake"),
+        "zip",
+        os.path.dirname(package),
+        os.path.basename(package),
+    )
+    context.addPyFile(archive)
+    context._cinelake_shipped = True
 
 
 # Session settings the jobs rely on. With adaptive execution, Spark 4 may let a

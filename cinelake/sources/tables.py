@@ -61,9 +61,10 @@ class Tables:
     """
 
     def __init__(self, spark: SparkSession, base_dir: str):
-        from cinelake.runtime import apply_required_conf
+        from cinelake.runtime import apply_required_conf, checkpoint_root
 
         apply_required_conf(spark)
+        checkpoint_root(spark)  # jobs that cut lineage need it set
         self.spark = spark
         self.base_dir = base_dir
 
