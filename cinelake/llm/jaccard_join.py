@@ -8,7 +8,7 @@ different ways, each exact:
   shingles. All subsets that remain after leaving out so many are enumerated,
   and sets that share a subset meet under its hash.
 * Heavy sets are entered in inverted lists, but only under their rarest
-  shingles: linked sets share at least ``SHARED`` of those. A pair that meets
+  shingles: linked sets share at least ``shared(size)`` of those. A pair that meets
   in so many lists is verified on the whole sets. Where a list is long, as in a
   large family of edited copies, its members are first gathered into clusters,
   which are cut into blocks of bounded size; each pair of blocks is joined by
@@ -36,7 +36,6 @@ from cinelake.llm.components import components
 from cinelake.llm.tables import settle
 from cinelake.llm.words import chunks, mix, shingles, split_words
 
-SHARED = 3  # rare shingles that a pair of heavy sets must share to be verified
 LIST_COST = 8  # reading and checking an inverted list, in subsets enumerated
 LONG_LIST = 64  # a longer list is joined by clusters and blocks
 COMMON_SHARE = 5000  # a shingle in more than one of so many sets counts as common
@@ -49,6 +48,11 @@ def lacking(size: int, percent: int) -> int:
     return size - -(-percent * size // 100)
 
 
+def shared(size):
+    """How many rare shingles a pair of heavy sets, the smaller of this size, must share to be verified."""
+    return 3 + size // 50
+
+
 def light_limit(percent: int) -> int:
     """The largest set size for which all subsets cost less than the inverted lists."""
     size = 1
@@ -106,11 +110,11 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
-    """The rarest shingles of every set, as many as linked sets need to share ``SHARED`` of them."""
-    shared = sets.sparkSession.sparkContext.broadcast(common)
+    """The rarest shingles of every set, as many as linked sets need to share ``shared(n)`` of them."""
+    frequent = sets.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = shared.value
+        known, counts = frequent.value
         for batch in batches:
             w, n, sig = _flat(batch)
             own = np.repeat(np.arange(len(n)), n)
@@ -124,14 +128,14 @@ def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
             late = late[np.lexsort((w[late], counts[at[late]], own[late]))]  # then common ones, the rarer first
             within = np.arange(len(late)) - np.searchsorted(own[late], own[late])
             place[late] = rare[own[late]] + within
-            take = place < np.repeat(n - -(-percent * n // 100) + SHARED, n)
+            take = place < np.repeat(n - -(-percent * n // 100) + shared(n), n)
             yield pa.RecordBatch.from_arrays([pa.array(w[take]), pa.array(n[own[take]]), pa.array(sig[own[take]])], names=["w", "n", "sig"])
 
     return sets.select("n", "sig", "shingles").mapInArrow(run, "w long, n long, sig long")
 
 
 def _meetings(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet in a list, with ``long`` false; for long lists only links that join all its members."""
+    """Pairs of sets that meet in a list; for long lists only links that join its members, with ``least`` 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
@@ -151,27 +155,29 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
             long = size > LONG_LIST
             if running and len(long):
                 long[0] = True
-            a, b, kind = [], [], []
+            a, b, least = [], [], []  # least: lists in which the pair must meet; 0 in long lists
             spread, bounds = np.repeat(long, size), np.repeat(start + size, size)
             for d in range(1, int(size[~long].max(initial=1))):
                 i = np.flatnonzero(~spread & (np.arange(stop) + d < bounds))
                 i = i[100 * n[i] >= percent * n[i + d]]
                 a.append(sig[i])
                 b.append(sig[i + d])
-                kind.append(np.zeros(len(i), bool))
-            i = np.flatnonzero(spread & (np.arange(stop) + 1 < bounds))
-            i = i[100 * n[i] >= percent * n[i + 1]]
-            a.append(sig[i])
-            b.append(sig[i + 1])
-            kind.append(np.ones(len(i), bool))
+                least.append(shared(n[i]))
+            # members of a long list are linked to the first one, anew where sizes leave a gap
+            i = np.flatnonzero(spread)
+            opens = np.ones(len(i), bool)
+            opens[1:] = (w[i[1:]] != w[i[:-1]]) | (100 * n[i[:-1]] < percent * n[i[1:]])
+            a.append(sig[i[np.maximum.accumulate(np.where(opens, np.arange(len(i)), 0))]] if len(i) else sig[i])
+            b.append(sig[i])
+            least.append(np.zeros(len(i), np.int64))
             running = batch is not None and stop == len(w)
             from_row = len(w) - 1 if running else stop
             held = [w[from_row:], n[from_row:], sig[from_row:]]
             low, high = np.concatenate(a), np.concatenate(b)
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(low, high)), pa.array(np.maximum(low, high)), pa.array(np.concatenate(kind))], names=["a", "b", "long"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(low, high)), pa.array(np.maximum(low, high)), pa.array(np.concatenate(least))], names=["a", "b", "least"])
 
     lists = postings.repartition(F.xxhash64("w")).sortWithinPartitions("w", "n", "sig")
-    return lists.mapInArrow(run, "a long, b long, long boolean")
+    return lists.mapInArrow(run, "a long, b long, least long")
 
 
 def _and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -261,11 +267,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     # a light set may still link with a heavy one
     heavy = sets.where(100 * F.col("n") >= percent * (limit + 1))
     meetings = settle(
-        _meetings(_postings(heavy, _common(heavy), percent), percent).groupBy("a", "b", "long").agg(F.count(F.lit(1)).alias("k")).where(F.col("long") | (F.col("k") >= SHARED)),
+        _meetings(_postings(heavy, _common(heavy), percent), percent).groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("k")).where("k >= least and a != b"),
         "meetings",
     )
-    pairs = meetings.where(~F.col("long")).select("a", "b")
-    clusters = settle(components(meetings.where("long")), "clusters")
+    pairs = meetings.where("least > 0").select("a", "b")
+    clusters = settle(components(meetings.where("least = 0")), "clusters")
     needed = settle(pairs.select(F.explode(F.array("a", "b")).alias("sig")).union(clusters.select("node")).distinct(), "candidates")
     if needed.count() <= BROADCAST_ROWS:
         needed = F.broadcast(needed)
