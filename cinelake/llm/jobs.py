@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontaminate, host_rules, html_text, jaccard_join, pieces, quality_model, sharding, token_counts, url_rules
+from cinelake.llm import decontaminate, host_rules, html_text, jaccard_join, language_score, pieces, quality_model, sharding, token_counts, url_rules
 from cinelake.llm.tables import read, settle
 from cinelake.runtime import scratch_path
 
@@ -87,6 +87,13 @@ def group_similar(spark: SparkSession, base_dir: str) -> DataFrame:
     return jaccard_join.similar_groups(read(spark, base_dir, "documents"))
 
 
+def score_language(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document with a language model learned from four fifths of them."""
+    docs = read(spark, base_dir, "documents")
+    scores = language_score.score_texts(docs, ~held_out("doc_id", 5), piece_model())
+    return scores.withColumn("held_out", held_out("doc_id", 5))
+
+
 def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark passage found in a document, with the edits between them."""
     return decontaminate.find_passages(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
