@@ -5,10 +5,10 @@ one task, and a window with no partition sends the whole table to one task.
 ``positions`` instead range-partitions on (group, order), so a hot group is
 spread over many tasks, numbers rows inside each partition with
 ``monotonically_increasing_id`` and adds per-(group, partition) offsets from a
-small count table (one row per group and range partition). The range
-exchange has an explicit partition count, so adaptive execution never merges
-its partitions. The order must be total (end it with a unique column), so a
-recomputed partition numbers its rows the same way.
+small count table (one row per group and range partition). The ranges come from
+a sample, and two runs of one plan may sample differently. So the numbered rows
+are written once to the checkpoint folder, and both the rows and the counts are
+read from there.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.runtime import checkpoint_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -36,6 +38,7 @@ def positions(
     ``total_name`` the group's row count is added too.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(k).asc_nulls_first() for k in partition_by]
     sort_cols = [*keys, *[F.col(o) if isinstance(o, str) else o for o in order]]
@@ -44,6 +47,7 @@ def positions(
         .sortWithinPartitions(*sort_cols)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
+        .checkpoint()
     )
     grp = [*partition_by, "_part"]
     counts = numbered.groupBy(*grp).agg(

@@ -238,7 +238,9 @@ def _capture_machine(period: dt.timedelta, fee: int, prorate_days: int):
     return machine
 
 
-def book_paypal_captures(captures: DataFrame, subscriptions: DataFrame, plans: DataFrame, period: dt.timedelta = PERIOD):
+def book_paypal_captures(
+    captures: DataFrame, subscriptions: DataFrame, plans: DataFrame, orders: DataFrame, period: dt.timedelta = PERIOD
+):
     """Book captured PayPal payments in (ts, event_id) order.
 
     A capture of an unknown plan is 'no_plan' and writes nothing. Otherwise it
@@ -261,8 +263,9 @@ def book_paypal_captures(captures: DataFrame, subscriptions: DataFrame, plans: D
         "event_id long, user_id long, plan_id string, ts timestamp_ntz, status string, amount long, amount_usd decimal(18,8)",
     )
     paid = report.where(F.col("status") == "paid").join(cap.select("event_id", "gateway_id", "email", "payer_id"), "event_id")
-    orders = paid.select(
-        F.lit(None).cast("long").alias("id"),
+    last_id = orders.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    new_orders = paid.select(
+        (last_id + F.col("event_id")).alias("id"),
         fresh_code("OD", F.lit("paypal"), F.col("event_id")).alias("order_id"),
         "user_id", "plan_id", F.lit("PAYPAL").alias("payment_method"),
         fresh_code("PAYPAL_", F.col("event_id")).alias("payment_id"),
@@ -276,7 +279,7 @@ def book_paypal_captures(captures: DataFrame, subscriptions: DataFrame, plans: D
     purchases = report.where(F.col("status") == "paid").select("user_id", "plan_id", "ts", "event_id")
     subs = apply_purchases(subscriptions, purchases, period)
     out = report.select("event_id", "user_id", "plan_id", "status", "amount", "amount_usd")
-    return out, orders, payments, subs, purchases
+    return out, new_orders, payments, subs, purchases
 
 
 class Merchant:

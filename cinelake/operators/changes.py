@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.text import blank
+from cinelake.operators.fold import ordered_fold
 
 _ORDER = ("ts", "event_id")
 
@@ -212,42 +213,71 @@ def register_accounts(signups: DataFrame, users: DataFrame):
     return report.select("event_id", "username", "email", "status"), new_users, sessions, tokens, subs
 
 
+PLAN_FIELDS = ("name", "price", "base_price", "duration_days", "priority", "quality", "max_connections", "has_ads")
+
+
+def _plan_machine(_key):
+    """Keeps which priority each plan holds; plans come first, then edits in order."""
+    held: dict[str, int | None] = {}
+
+    def step(ev):
+        plan, priority = ev["plan_id"], ev["priority"]
+        if ev["event_id"] is None:
+            held[plan] = priority
+            return []
+        if plan not in held:
+            status = "unknown_plan"
+        elif priority is not None and any(p == priority and other != plan for other, p in held.items()):
+            status = "refused"
+        else:
+            held[plan], status = priority, "accepted"
+        return [{"event_id": ev["event_id"], "status": status}]
+
+    return step
+
+
 def update_plans(edits: DataFrame, plans: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Apply plan edits unless the new priority is held by another plan.
+    """Apply plan edits in (ts, event_id) order unless another plan holds the new priority at that time.
 
-    An edit (event_id, ts, plan_id, and the new name, price, base_price,
-    duration_days, priority, quality, max_connections, has_ads) is
+    An edit (event_id, ts, plan_id and any of ``PLAN_FIELDS``) is
     'unknown_plan' when no plan has its id, 'refused' when a different plan
-    holds its priority in the snapshot or an earlier edit of a different plan
-    claimed it first, else 'accepted'. The last accepted edit of a plan wins.
+    holds its priority, else 'accepted'; its fields then replace the plan's. A
+    priority that a plan gave up is free again. All plans share one set of
+    priorities, so edits are one sequence; only their ids and priorities are
+    read in order, and the state is one number per plan.
     Returns (report, new plans).
     """
-    fields = ["name", "price", "base_price", "duration_days", "priority", "quality", "max_connections", "has_ads"]
+    fields = [c for c in PLAN_FIELDS if c in edits.columns]
     e = edits.select("event_id", "ts", "plan_id", *fields)
-    known = plans.select("plan_id").distinct().withColumn("_known", F.lit(True))
-    holders = plans.select(F.col("priority").alias("_p"), F.col("plan_id").alias("_holder"))
-    j = e.join(known, "plan_id", "left").join(holders, e["priority"] == holders["_p"], "left")
-    held_by_other = F.coalesce(F.col("_holder") != F.col("plan_id"), F.lit(False))
-    j = j.withColumn("_eligible", F.col("_known").isNotNull() & ~held_by_other)
-    first_claim = j.where("_eligible").groupBy("priority").agg(F.min_by("plan_id", _order_struct()).alias("_claimer"))
-    j = j.join(first_claim, "priority", "left")
-    status = (
-        F.when(F.col("_known").isNull(), "unknown_plan")
-        .when(~F.col("_eligible") | F.coalesce(F.col("_claimer") != F.col("plan_id"), F.lit(False)), "refused")
-        .otherwise("accepted")
-    )
-    report = j.select("event_id", "ts", "plan_id", *fields, status.alias("status"))
-    last = report.where(F.col("status") == "accepted").groupBy("plan_id").agg(
-        F.max_by(F.struct(*fields), _order_struct()).alias("_e")
-    )
-    nj = plans.join(last, "plan_id", "left")
-    hit = F.col("_e").isNotNull()
-    new_plans = nj.select(
-        *[F.when(hit, F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in plans.columns]
-    )
+    none = F.lit(None)
+    seeds = plans.select(none.cast("long").alias("event_id"), none.cast("timestamp_ntz").alias("ts"), "plan_id", "priority")
+    sequence = seeds.unionByName(e.select("event_id", "ts", "plan_id", "priority")).withColumn("_one", F.lit(1))
+    order = [F.col("ts").asc_nulls_first(), F.col("event_id").asc_nulls_first()]
+    status = ordered_fold(sequence, ["_one"], order, _plan_machine, "event_id long, status string")
+    report = e.join(status, "event_id")
+    last = report.where(F.col("status") == "accepted").groupBy("plan_id").agg(F.max_by(F.struct(*fields), _order_struct()).alias("_e"))
+    joined = plans.join(last, "plan_id", "left")
+    edited = F.col("_e").isNotNull()
+    new_plans = joined.select(*[F.when(edited, F.col(f"_e.{c}")).otherwise(F.col(c)).alias(c) if c in fields else F.col(c) for c in plans.columns])
     return report.select("event_id", "plan_id", "priority", "status"), new_plans
 
 
+def apply_account_states(requests: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lock and unlock accounts; the latest request that names both the id and the exact username wins.
+
+    Returns (report with one row per account that a request matched, new users).
+    """
+    asked = requests.where(~blank("account_id") & ~blank("username") & F.col("is_active").isNotNull())
+    last = asked.groupBy(F.col("account_id").alias("user_id"), "username").agg(
+        F.max_by("is_active", _order_struct()).alias("_active"), F.count(F.lit(1)).alias("requests")
+    )
+    joined = users.join(last, ["user_id", "username"], "left")
+    new_users = joined.select(*[F.coalesce("_active", "is_active").alias(c) if c == "is_active" else F.col(c) for c in users.columns])
+    changed = ~F.col("_active").eqNullSafe(F.col("is_active"))
+    report = joined.where(F.col("_active").isNotNull()).select("user_id", "username", F.col("_active").alias("is_active"), changed.alias("changed"), "requests")
+    return report, new_users
+
+
 # ---- generic snapshot changes ---------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.ordering import pages, positions
+from cinelake.functions.ordering import pages, paginate, positions
 from cinelake.functions.text import wall_clock
 from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
@@ -36,39 +36,13 @@ def user_orders(orders: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-# Pages whose last row is within this many rows of the start are cut with a
-# per-task top-N; deeper pages number the whole table instead.
-TOP_N_PAGE_DEPTH = 100_000
-
-
 def paginate_orders(orders: DataFrame, page: int = 1, size: int = PAGE_SIZE) -> DataFrame:
     """One page of all orders by id; every row carries the page count and total.
 
-    Page 0 reads as page 1 and a negative page is rejected. A shallow page is
-    a top-(offset+size) per task merged once (``TakeOrderedAndProject``); a
-    deep page numbers the table with the distributed ``positions`` helper, so
-    no task holds more than its own range. The total is a one-row count
-    attached as a scalar subquery.
+    Page 0 reads as page 1 and a negative page is rejected.
     """
-    if page < 0:
-        raise ValueError("page must be 0 or positive")
-    page = max(page, 1)
-    offset = (page - 1) * size
-    cols = orders.select("id", "order_id", "user_id", "status", "amount")
-    total = orders.agg(F.count(F.lit(1)).cast("long")).scalar()
-    if offset + size <= TOP_N_PAGE_DEPTH:
-        from pyspark.sql import Window
-
-        rows = cols.orderBy("id").offset(offset).limit(size)
-        # at most `size` rows remain, so numbering them in one task is bounded
-        numbered = rows.select(
-            "*", (F.row_number().over(Window.orderBy("id")) + F.lit(offset)).cast("long").alias("position")
-        )
-    else:
-        numbered = positions(cols, [F.col("id").asc()]).where(
-            (F.col("position") > offset) & (F.col("position") <= offset + size)
-        )
-    return numbered.select("*", pages(total, size).alias("pages"), total.alias("total"))
+    rows = orders.select("id", "order_id", "user_id", "status", "amount")
+    return paginate(rows, [F.col("id").asc()], page, size).select(*rows.columns, "position", "pages", "total")
 
 
 def payment_details(orders: DataFrame, vnpay_payments: DataFrame) -> DataFrame:

@@ -126,25 +126,24 @@ def approx_distinct_viewers(events: DataFrame, lg_config_k: int = 16) -> DataFra
     )
 
 
-def approx_top_movies(events: DataFrame, k: int = 10, lg_config_k: int = 21) -> DataFrame:
-    """The k most requested movies, counted with one HLL sketch of event ids per movie.
-
-    Redelivered copies share an event_id, so a distinct-count sketch of event
-    ids counts each request once without shuffling the ids themselves: each
-    task ships one sketch per movie. At lgConfigK=18 the standard error is
-    about 0.2% of a movie's count, well inside 0.1% of all requests for any
-    movie holding up to a third of the log.
+TRACKED_MOVIES = 10_000
+
+
+def approx_top_movies(events: DataFrame, k: int = 10, tracked: int = TRACKED_MOVIES) -> DataFrame:
+    """The k most requested movies, from one frequent-items sketch of bounded size.
+
+    Redelivered copies are dropped by event_id first. Each task keeps counts of
+    at most ``tracked`` movies, so a count is off by at most a few requests in
+    ``tracked``, however many movies there are and however uneven the views.
     """
-    sketches = events.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
-        F.hll_sketch_agg("event_id", lg_config_k).alias("_s")
+    views = events.where(F.col("movie_id").isNotNull()).select("event_id", "movie_id").distinct()
+    found = views.agg(F.expr(f"approx_top_k(movie_id, {k}, {tracked})").alias("_top"))
+    in_order = F.array_sort(
+        F.transform("_top", lambda x: F.struct((-x["count"]).alias("n"), x["item"].alias("movie_id")))
+    )
+    return found.select(F.posexplode(in_order).alias("_at", "_m")).select(
+        F.col("_m.movie_id").alias("movie_id"), (-F.col("_m.n")).alias("est_views"), (F.col("_at") + 1).cast("int").alias("rank")
     )
-    est = sketches.select("movie_id", F.hll_sketch_estimate("_s").cast("long").alias("est_views"))
-    top = est.orderBy(F.col("est_views").desc(), F.col("movie_id").asc()).limit(k)
-    from pyspark.sql import Window
-
-    # at most k rows remain, so ranking them in one task is bounded
-    w = Window.orderBy(F.col("est_views").desc(), F.col("movie_id").asc())
-    return top.select("movie_id", "est_views", F.row_number().over(w).cast("int").alias("rank"))
 
 
 SESSION_GAP_MINUTES = 30
@@ -210,3 +209,41 @@ def viewing_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
             F.coalesce("episodes", F.lit(0)).cast("long").alias("episodes"),
         )
     )
+
+
+def continue_watching(events: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per viewer and movie: the episode watched last, the next one there is, and how many were seen.
+
+    Only views of existing episodes count. The view log is reduced to one row
+    per viewer, movie and episode before it meets the catalog.
+    """
+    there = episodes.select("movie_id", "episode_number").where("episode_number is not null").distinct()
+    seen = (
+        events.where("user_id is not null and movie_id is not null and episode_number is not null")
+        .groupBy("user_id", "movie_id", "episode_number")
+        .agg(F.max(F.struct("ts", "event_id")).alias("_at"))
+        .join(there, ["movie_id", "episode_number"], "left_semi")
+    )
+    last = seen.groupBy("user_id", "movie_id").agg(
+        F.max_by("episode_number", "_at").alias("last_episode"), F.max("_at.ts").alias("last_viewed_at"), F.count(F.lit(1)).alias("episodes_seen")
+    )
+    following = F.lead("episode_number").over(Window.partitionBy("movie_id").orderBy("episode_number"))
+    after = there.select("movie_id", F.col("episode_number").alias("last_episode"), following.alias("next_episode"))
+    return last.join(after, ["movie_id", "last_episode"]).select(
+        "user_id", "movie_id", "last_episode", "last_viewed_at", "next_episode", "episodes_seen"
+    )
+
+
+def viewer_retention(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Per signup month and month after it: how many of its users watched, and what share that is."""
+    month = lambda c: F.year(c) * 12 + F.month(c)
+    signed = users.select("user_id", F.date_format("created_at", "yyyy-MM").alias("cohort"), month("created_at").alias("_start"))
+    active = events.where("user_id is not null").select("user_id", month("ts").alias("_month")).distinct()
+    viewers = (
+        active.join(signed, "user_id")
+        .where("_month >= _start")
+        .groupBy("cohort", (F.col("_month") - F.col("_start")).alias("month_offset"))
+        .agg(F.count(F.lit(1)).alias("viewers"))
+    )
+    sizes = signed.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"))
+    return viewers.join(sizes, "cohort").select("cohort", "month_offset", "users", "viewers", (F.col("viewers") / F.col("users")).alias("retention"))

@@ -5,9 +5,12 @@ what the job's default run returns. The statements live beside their jobs;
 this module only indexes them.
 """
 
-from cinelake.plans import account_jobs, catalog_jobs, engagement_jobs, request_jobs, revenue_jobs, view_jobs
+from cinelake.plans import account_jobs, catalog_jobs, change_jobs, engagement_jobs, request_jobs, revenue_jobs, view_jobs
 
 ORACLE_SQL: dict[str, str] = {
+    "apply_account_states": change_jobs.APPLY_ACCOUNT_STATES_SQL,
+    "continue_watching": view_jobs.CONTINUE_WATCHING_SQL,
+    "viewer_retention": view_jobs.VIEWER_RETENTION_SQL,
     "daily_revenue": revenue_jobs.DAILY_REVENUE_SQL,
     "revenue_dashboard": revenue_jobs.REVENUE_DASHBOARD_SQL,
     "plan_subscriber_counts": revenue_jobs.PLAN_SUBSCRIBER_COUNTS_SQL,

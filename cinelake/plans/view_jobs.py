@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,9 +50,10 @@ def run_count_episode_views(spark: SparkSession, base_dir: str, history_out: str
     t = Tables(spark, base_dir)
     try:
         history = spark.read.schema(schema("watch_history")).parquet(history_out)
-        history.limit(1).count()
-    except Exception:
-        history = None
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        history = None  # the first run
     # cut lineage: the new views feed two writes and must not change between them
     fresh = views.new_views(t.watch_events, t.episodes, history).checkpoint()
     _, episodes = views.count_views(fresh, t.episodes)
@@ -65,7 +67,7 @@ def approx_distinct_viewers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_top_movies(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ten most requested movies from one sketch per movie."""
+    """The ten most requested movies from one sketch of bounded size."""
     return views.approx_top_movies(Tables(spark, base_dir).watch_events)
 
 
@@ -149,3 +151,43 @@ SELECT user_id, MIN(ts) AS session_start, MAX(ts) AS session_end,
 FROM numbered
 GROUP BY user_id, session_no
 """
+
+
+CONTINUE_WATCHING_SQL = """
+WITH v AS (
+  SELECT DISTINCT w.event_id, w.ts, w.user_id, w.movie_id, w.episode_number FROM watch_events w
+  SEMI JOIN episodes e ON e.movie_id = w.movie_id AND e.episode_number = w.episode_number
+  WHERE w.user_id IS NOT NULL
+), l AS (
+  SELECT user_id, movie_id, arg_max(episode_number, (ts, event_id)) AS last_episode, max(ts) AS last_viewed_at,
+         count(DISTINCT episode_number) AS episodes_seen
+  FROM v GROUP BY ALL
+)
+SELECT user_id, movie_id, last_episode, last_viewed_at,
+       (SELECT min(episode_number) FROM episodes e WHERE e.movie_id = l.movie_id AND e.episode_number > l.last_episode) AS next_episode,
+       episodes_seen
+FROM l
+"""
+
+
+def continue_watching(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where every viewer left off in every movie they watched, and what comes next."""
+    t = Tables(spark, base_dir)
+    return views.continue_watching(t.watch_events, t.episodes)
+
+
+VIEWER_RETENTION_SQL = """
+WITH u AS (
+  SELECT user_id, strftime(created_at, '%Y-%m') AS cohort, date_trunc('month', created_at) AS start FROM users
+), a AS (
+  SELECT DISTINCT user_id, date_trunc('month', ts) AS m FROM watch_events WHERE user_id IS NOT NULL
+), n AS (SELECT cohort, count(*) AS users FROM u GROUP BY cohort)
+SELECT cohort, date_diff('month', start, m)::INT AS month_offset, users, count(*) AS viewers, count(*) / users AS retention
+FROM a JOIN u USING (user_id) JOIN n USING (cohort) WHERE m >= start GROUP BY cohort, month_offset, users
+"""
+
+
+def viewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What share of each month's new users still watches in the months after."""
+    t = Tables(spark, base_dir)
+    return views.viewer_retention(t.watch_events, t.users)

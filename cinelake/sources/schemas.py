@@ -55,6 +55,14 @@ _DDL = {
         "event_id long, ts timestamp_ntz, user_id long, movie_id string, "
         "episode_number int, ip string"
     ),
+    "change_log": (
+        "event_id long, ts timestamp_ntz, kind string, user_id long, account_id long, username string, "
+        "is_active boolean, comment_id long, content string, rating double, plan_id string, name string, "
+        "price long, base_price long, duration_days int, priority int, quality string, max_connections int, "
+        "movie_id string, description string, publisher string, publish_year string, thumbnail string, "
+        "categories array<string>, type string, is_premium boolean, episode_id string, episode_number int, "
+        "path string, livestream_id long, room_id string, creator string, is_streaming boolean"
+    ),
     "request_log": (
         "event_id long, ts timestamp_ntz, kind string, user_id long, ip string, "
         "username string, display_name string, email string, phone string, token string, "

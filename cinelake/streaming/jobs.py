@@ -369,7 +369,8 @@ def start_vnpay_settlements(
             buys = settled.select("user_id", "plan_id", "ts", "event_id")
             touched = subs_now.join(buys.select("user_id").distinct(), "user_id", "left_semi")
             delta = (
-                settled.groupBy(F.date_format(F.to_date("paid_at"), "yyyy-MM-dd").alias("report_date"))
+                settled.where(F.col("paid_at").isNotNull())
+                .groupBy(F.date_format(F.to_date("paid_at"), "yyyy-MM-dd").alias("report_date"))
                 .agg(F.sum(F.col("amount").cast("long")).alias("revenue"))
             )
             paid_ids = settled.select("payment_id")

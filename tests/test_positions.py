@@ -37,3 +37,10 @@ def test_hot_group_spreads_over_tasks(spark):
     hot = numbered.where("g = 0").agg(F.min("position"), F.max("position"), F.count("*"), F.countDistinct("position"))
     lo, hi, n, distinct = hot.collect()[0]
     assert (lo, hi, distinct) == (1, n, n) and n > 10000
+
+
+def test_columns_that_only_the_rows_need_do_not_shift_positions(spark):
+    # more rows than a range sample holds, and a column that the counts never read
+    df = spark.range(0, 200_000).select(F.xxhash64("id").alias("v"), "id", F.sha2(F.col("id").cast("string"), 256).alias("spare"))
+    got = positions(df, [F.col("v"), F.col("id")], num_partitions=8).agg(F.count("*"), F.min("position"), F.max("position"), F.countDistinct("position"))
+    assert tuple(got.first()) == (200_000, 1, 200_000, 200_000)

@@ -445,9 +445,42 @@ def test_viewing_sessions_at_larger_scale(spark):
     assert not diff(rows_of_spark(view_jobs.viewing_sessions(spark, base)), want)
 
 
-def test_deep_pages_use_the_same_numbering(spark, monkeypatch):
+def test_pages_carry_positions_and_totals(spark):
     o = frame(spark, "order_history", [{"id": i, "user_id": 1, "status": "PAID", "amount": i} for i in range(1, 48)])
-    shallow = [(r.id, r.position, r.pages, r.total) for r in orders.paginate_orders(o, 3).orderBy("id").collect()]
-    monkeypatch.setattr(orders, "TOP_N_PAGE_DEPTH", 0)
-    deep = [(r.id, r.position, r.pages, r.total) for r in orders.paginate_orders(o, 3).orderBy("id").collect()]
-    assert shallow == deep == [(i, i, 4, 47) for i in range(31, 46)]
+    page = [(r.id, r.position, r.pages, r.total) for r in orders.paginate_orders(o, 3).orderBy("id").collect()]
+    assert page == [(i, i, 4, 47) for i in range(31, 46)]
+
+
+def test_a_freed_priority_can_be_taken(spark):
+    plans = frame(spark, "plans", [{"id": 1, "plan_id": "A", "priority": 1}, {"id": 2, "plan_id": "B", "priority": 2}])
+    edits = spark.createDataFrame([(1, T0, "A", 5), (2, T0 + dt.timedelta(seconds=1), "B", 1)], "event_id long, ts timestamp_ntz, plan_id string, priority int")
+    report, new = changes.update_plans(edits, plans)
+    assert {r.event_id: r.status for r in report.collect()} == {1: "accepted", 2: "accepted"}
+    assert {r.plan_id: r.priority for r in new.collect()} == {"A": 5, "B": 1}
+
+
+def test_a_reset_token_of_two_users_works_for_its_holder(spark):
+    # made-up tokens: b's request, refused while an earlier token lives, carried the token that a holds
+    users = frame(spark, "users", [{"user_id": 1, "email": "a@x"}, {"user_id": 2, "email": "b@x"}])
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    log = frame(spark, "request_log", [
+        {"event_id": 1, "ts": at(0), "kind": "reset_request", "email": "a@x", "token": "t"},
+        {"event_id": 2, "ts": at(1), "kind": "reset_request", "email": "b@x", "token": "u"},
+        {"event_id": 3, "ts": at(2), "kind": "reset_request", "email": "b@x", "token": "t"},
+        {"event_id": 4, "ts": at(3), "kind": "reset_verify", "token": "t"},
+    ])
+    rows = sessions.replay_tokens(sessions.resolve_token_events(log, users)).where("_row = 'event'").collect()
+    assert {r.event_id: (r.outcome, r.user_id) for r in rows} == {1: ("issued", 1), 2: ("issued", 2), 3: ("refused", 2), 4: ("reset", 1)}
+
+
+def test_unsigned_pairs_break_a_signature(spark):
+    from cinelake.functions.codec import hmac_sha512_hex
+
+    good = "vnp_Amount=100&vnp_TxnRef=p"
+    o = spark.createDataFrame([("",), ("&x=%zz",), ("&evil",)], "more string").select(
+        F.concat(F.lit("http://pay/?" + good + "&vnp_SecureHash="), hmac_sha512_hex(F.lit(good), "k"), "more").alias("payment_url"),
+        F.lit(1).alias("id"), F.lit("p").alias("payment_id"), F.lit(1).cast("long").alias("amount"), "more",
+    )
+    from cinelake.operators import gateway
+
+    assert [gateway.verify_payment_urls(o.where(F.col("more") == m), "k").first().signature_ok for m in ("", "&x=%zz", "&evil")] == [True, False, False]

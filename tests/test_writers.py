@@ -89,7 +89,9 @@ def test_billing_writers(spark, scratch):
     assert paid_after == paid_before + settled
     billing_jobs.run_paypal_capture_run(spark, BASE, f"{scratch}/paypal")
     paid = billing_jobs.paypal_capture_run(spark, BASE).where(F.col("status") == "paid").count()
-    assert read(spark, f"{scratch}/paypal/order_history_new", "order_history").count() == paid
+    booked = read(spark, f"{scratch}/paypal/order_history", "order_history")
+    assert booked.count() == t.order_history.count() + paid
+    assert booked.where("id is null").count() == 0 and booked.select("id").distinct().count() == booked.count()
     assert read(spark, f"{scratch}/paypal/paypal_payments", "paypal_payments").count() == paid
     billing_jobs.run_vnpay_checkout_run(spark, BASE, f"{scratch}/checkout")
     orders = read(spark, f"{scratch}/checkout/order_history", "order_history")
