@@ -92,8 +92,8 @@ def blocks(page: str | None) -> list[tuple[str, int]]:
     return out
 
 
-def repeated(tokens: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray:
-    """Which tokens lie in a run of at least ``run`` tokens that two or more pages hold.
+def repeated(tokens: np.ndarray, page: np.ndarray, block: np.ndarray, run: int = RUN) -> np.ndarray:
+    """Which tokens lie in a run of at least ``run`` tokens of one block that two or more pages hold.
 
     Suffixes are ranked by their first 1, 2, 4, ... tokens until ``run`` are
     compared; equal ranks are neighbours in the suffix array.
@@ -110,7 +110,7 @@ def repeated(tokens: np.ndarray, page: np.ndarray, run: int = RUN) -> np.ndarray
         length += step
     order = np.lexsort((page, rank))
     whole = np.zeros(n, bool)
-    whole[: n - run + 1] = page[: n - run + 1] == page[run - 1 :]
+    whole[: n - run + 1] = block[: n - run + 1] == block[run - 1 :]
     same = (rank[order][1:] == rank[order][:-1]) & (page[order][1:] != page[order][:-1]) & whole[order][1:] & whole[order][:-1]
     many = np.isin(rank, rank[order][1:][same]) & whole
     for k in range(run):
@@ -123,7 +123,7 @@ def _host_texts(pages: list[list[tuple[str, int]]]) -> list[str]:
     around = [(p, b, text.split(" ")) for p, page in enumerate(pages) for b, (text, kind) in enumerate(page) if kind != MAIN]
     words = np.array([hash(w) for *_, ws in around for w in ws], np.int64)
     owner = np.repeat([p for p, *_ in around], [len(ws) for *_, ws in around]).astype(np.int64)
-    gone = repeated(words, owner)
+    gone = repeated(words, owner, np.repeat(np.arange(len(around)), [len(ws) for *_, ws in around]))
     seen: dict[str, set[int]] = {}
     for p, b, _ in around:
         seen.setdefault(pages[p][b][0], set()).add(p)
