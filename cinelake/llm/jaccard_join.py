@@ -8,11 +8,10 @@ different ways, each exact:
   shingles. All subsets that remain after leaving out so many are enumerated,
   and sets that share a subset meet under its hash.
 * Heavy sets are entered in inverted lists, but only under their rarest
-  shingles: linked sets share at least ``shared(size)`` of those. A pair that meets
-  in so many lists is verified on the whole sets. Where a list is long, as in a
-  large family of edited copies, its members are first gathered into clusters,
-  which are cut into blocks of bounded size; each pair of blocks is joined by
-  scanning the inverted lists inside it.
+  shingles: linked sets share at least ``shared(size)`` of those. Sets that meet
+  in so many lists, or in one long list, are gathered into clusters. Clusters are
+  packed together or cut up into blocks of bounded size, and the whole sets in a
+  block, or in two blocks of one cluster, are joined by scanning inverted lists.
 
 The boundary is the largest size for which enumerating subsets costs less than
 reading lists. How rare a shingle is only decides under which shingles a set is
@@ -49,7 +48,7 @@ def lacking(size: int, percent: int) -> int:
 
 
 def shared(size):
-    """How many rare shingles a pair of heavy sets, the smaller of this size, must share to be verified."""
+    """How many rare shingles a pair of heavy sets, the smaller of this size, must share to be compared."""
     return 3 + size // 50
 
 
@@ -84,6 +83,16 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(run, f"_key {kind}, n long, sig long, shingles array<long>")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], size: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Batches of sets in slices of about ``size`` shingles, which bounds the arrays made from them."""
+    for batch in batches:
+        ends, at = np.cumsum(batch.column("n").to_numpy()), 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingles of a batch of sets, their sizes and signatures."""
     lists = batch.column("shingles")
@@ -98,7 +107,7 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches, 2_000_000):
             found, count = np.unique(_flat(batch)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found[count > 1]), pa.array(count[count > 1])], names=["w", "c"])
 
@@ -115,7 +124,7 @@ def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
-        for batch in batches:
+        for batch in _parts(batches):
             w, n, sig = _flat(batch)
             own = np.repeat(np.arange(len(n)), n)
             at = np.minimum(np.searchsorted(known, w), max(len(known) - 1, 0))
@@ -240,17 +249,21 @@ def _block_links(unit: pa.Table, percent: int) -> pa.Table:
 
 
 def _cluster_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside clusters, each cut into blocks of bounded size."""
+    """Links inside clusters: small ones packed together, large ones cut into blocks of bounded size."""
     rows = sets.join(members.withColumnsRenamed({"node": "sig", "root": "cluster"}), "sig")
     blocks = rows.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    packs = (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    large = F.col("blocks") > 1
     units = (
         rows.join(blocks, "cluster")
         .withColumn("block", F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int"))
-        .withColumn("_other", other)
-        .select("cluster", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "sig", "shingles")
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            large.alias("large"), F.when(large, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(packs))).alias("pack"),
+            F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "sig", "shingles",
+        )
     )
-    return units.groupBy("cluster", "low", "high").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
+    return units.groupBy("large", "pack", "low", "high").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
@@ -270,16 +283,10 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
         _meetings(_postings(heavy, _common(heavy), percent), percent).groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("k")).where("k >= least and a != b"),
         "meetings",
     )
-    pairs = meetings.where("least > 0").select("a", "b")
-    clusters = settle(components(meetings.where("least = 0")), "clusters")
-    needed = settle(pairs.select(F.explode(F.array("a", "b")).alias("sig")).union(clusters.select("node")).distinct(), "candidates")
-    if needed.count() <= BROADCAST_ROWS:
-        needed = F.broadcast(needed)
+    clusters = settle(components(meetings), "clusters")
+    needed = F.broadcast(clusters.select(F.col("node").alias("sig"))) if clusters.count() <= BROADCAST_ROWS else clusters.select(F.col("node").alias("sig"))
     found = settle(heavy.join(needed, "sig", "left_semi").groupBy("sig").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")), "sets")
-    left, right = (found.select(F.col("sig").alias(s), F.col("n").alias(f"n_{s}"), F.col("shingles").alias(f"s_{s}")) for s in "ab")
-    both = F.size(F.array_intersect("s_a", "s_b"))
-    verified = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.col("n_a") + F.col("n_b") - both)).select("a", "b")
-    links = verified.unionByName(_light_links(sets, limit, percent)).unionByName(_cluster_links(clusters, found, percent))
+    links = _light_links(sets, limit, percent).unionByName(_cluster_links(clusters, found, percent))
     groups = settle(components(links), "groups")
     rows = every.select("_key", "n", "sig").join(groups, F.col("sig") == F.col("node"), "left").withColumn("_group", F.coalesce("root", "sig")).drop("node", "root")
     rows = settle(rows, "members")

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.runtime import apply_required_conf, checkpoint_root, scratch_path, ship_package_code
 
+ARROW_BATCH = "8m"  # texts and sets handed to a Python worker at once
+
 
 def prepare(spark: SparkSession) -> None:
     """Set the session options the jobs rely on and ship the package to the executors."""
     apply_required_conf(spark)
     checkpoint_root(spark)
     ship_package_code(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH)
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
