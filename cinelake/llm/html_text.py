@@ -23,9 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.tables import settle
 from cinelake.llm.url_rules import url_host
 
 GROUP_PAGES = 2000
+BROADCAST_HOSTS = 100_000
 RUN = 8  # tokens from which a repeated run is boilerplate; a shorter block must repeat as a whole
 
 MAIN, OPEN, SIDE = 0, 1, 2  # inside an article; undecided; named as something else
@@ -165,7 +167,8 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
 
     rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), url_host(F.col(url)).alias("_host"), F.col(page).alias("_html"))
     hosts = rows.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("_parts")).where("_parts > 1").select(F.col("_host").alias("_busy"), "_parts")
-    # busy hosts are few: at most one for every GROUP_PAGES pages
+    hosts = settle(hosts, "busy-hosts")  # at most one for every GROUP_PAGES pages
+    hosts = F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
     rows = rows.join(hosts, F.col("_host") == F.col("_busy"), "left").withColumn("_part", F.pmod(F.xxhash64("_key", "_url"), F.coalesce("_parts", F.lit(1))).cast("int"))
     cuts = rows.select("_key", "_url", "_host", "_part", "_html").mapInArrow(cut, f"_key {kind}, _url string, _host string, _part int, texts array<string>, kinds array<int>")
     done = cuts.groupBy("_host", "_part").applyInArrow(extract, f"_key {kind}, _url string, text string, n_chars long")
