@@ -267,7 +267,7 @@ def apply_account_states(requests: DataFrame, users: DataFrame) -> tuple[DataFra
 
     Returns (report with one row per account that a request matched, new users).
     """
-    asked = requests.where(~blank("account_id") & ~blank("username") & F.col("is_active").isNotNull())
+    asked = requests.where(F.col("account_id").isNotNull() & ~blank(F.col("username")) & F.col("is_active").isNotNull())
     last = asked.groupBy(F.col("account_id").alias("user_id"), "username").agg(
         F.max_by("is_active", _order_struct()).alias("_active"), F.count(F.lit(1)).alias("requests")
     )
