@@ -9,9 +9,11 @@ different ways, each exact:
   and sets that share a subset meet under its hash.
 * Heavy sets are entered in inverted lists, but only under their rarest
   shingles: linked sets share at least ``shared(size)`` of those. Sets that meet
-  in so many lists, or in one long list, are gathered into clusters. Clusters are
-  packed together or cut up into blocks of bounded size, and the whole sets in a
-  block, or in two blocks of one cluster, are joined by scanning inverted lists.
+  in a long list mostly have one passage in common and little else, so they are
+  entered again, under parts of their sets that a linked partner must have whole.
+  Sets that meet often enough are gathered into clusters. Clusters are packed
+  together or cut up into blocks of bounded size, and the whole sets in a block,
+  or in two blocks of one cluster, are joined by scanning inverted lists.
 
 The boundary is the largest size for which enumerating subsets costs less than
 reading lists. How rare a shingle is only decides under which shingles a set is
@@ -36,7 +38,8 @@ from cinelake.llm.tables import settle
 from cinelake.llm.words import chunks, mix, shingles, split_words
 
 LIST_COST = 8  # reading and checking an inverted list, in subsets enumerated
-LONG_LIST = 64  # a longer list is joined by clusters and blocks
+LONG_LIST = 64  # pairs are not listed for a longer list
+SIZE_STEP = 1.2  # sets are cut into the same parts if their sizes are within this factor
 COMMON_SHARE = 5000  # a shingle in more than one of so many sets counts as common
 BLOCK_SHINGLES = 1_000_000  # shingles in a block of a cluster
 BROADCAST_ROWS = 2_000_000
@@ -118,6 +121,9 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return w[order], c[order]
 
 
+POSTING = "w long, n long, sig long, least long"  # least: lists in which a linked set must be met
+
+
 def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
     """The rarest shingles of every set, as many as linked sets need to share ``shared(n)`` of them."""
     frequent = sets.sparkSession.sparkContext.broadcast(common)
@@ -138,23 +144,64 @@ def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
             within = np.arange(len(late)) - np.searchsorted(own[late], own[late])
             place[late] = rare[own[late]] + within
             take = place < np.repeat(n - -(-percent * n // 100) + shared(n), n)
-            yield pa.RecordBatch.from_arrays([pa.array(w[take]), pa.array(n[own[take]]), pa.array(sig[own[take]])], names=["w", "n", "sig"])
+            yield pa.RecordBatch.from_arrays([pa.array(w[take]), pa.array(n[own[take]]), pa.array(sig[own[take]]), pa.array(shared(n)[own[take]])], names=["w", "n", "sig", "least"])
+
+    return sets.select("n", "sig", "shingles").mapInArrow(run, POSTING)
+
+
+def _part_postings(sets: DataFrame, percent: int) -> DataFrame:
+    """Every set under the parts that its shingles fall into, some of which a linked set has unchanged.
+
+    Linked sets differ in at most ``d`` shingles. Of more than ``d`` parts, the
+    others are equal in both. Parts with few shingles tell little and are left
+    out as long as enough equal ones remain. A set is cut up for its own size
+    and for those of smaller partners.
+    """
+    bounds = np.unique((SIZE_STEP ** np.arange(200)).astype(np.int64))
+
+    def cut(w: np.ndarray, n: np.ndarray, sig: np.ndarray, step: np.ndarray) -> pa.RecordBatch:
+        d = (bounds[step + 1] - 1) * (100 - percent) // percent
+        equal = 3 * d // 10 + 2
+        parts = d + equal
+        first = np.cumsum(parts) - parts
+        high, low = w.view(np.uint64) >> np.uint64(32), w.view(np.uint64) & np.uint64(0xFFFFFFFF)
+        at = np.repeat(first, n) + (high * np.repeat(parts, n).astype(np.uint64) >> np.uint64(32)).astype(np.int64)
+        count, total, more = (np.bincount(at, v, parts.sum()) for v in (None, low, high))
+        own = np.repeat(np.arange(len(n)), parts)
+        place = (np.arange(len(own)) - first[own] + (step[own] << 40)).astype(np.uint64)
+        names = mix(total.astype(np.uint64) + (more.astype(np.uint64) << np.uint64(32)) + mix(place))
+        least, fewest = equal.copy(), np.zeros(len(n), np.int64)
+        for size in (1, 2):
+            left = equal - np.bincount(own[count < size], minlength=len(n))
+            fewest, least = np.where(left > 0, size, fewest), np.where(left > 0, left, np.where(fewest == 0, 1, least))
+        take = count >= fewest[own]
+        return pa.RecordBatch.from_arrays([pa.array(names.view(np.int64)[take]), *(pa.array(c[own[take]]) for c in (n, sig, least))], names=["w", "n", "sig", "least"])
 
-    return sets.select("n", "sig", "shingles").mapInArrow(run, "w long, n long, sig long")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            w, n, sig = _flat(batch)
+            last = np.searchsorted(bounds, n, "right") - 1
+            step = np.searchsorted(bounds, -(-percent * n // 100), "right") - 1
+            while len(n):
+                yield cut(w, n, sig, step)
+                more = step < last
+                w, n, sig, last, step = w[np.repeat(more, n)], n[more], sig[more], last[more], step[more] + 1
+
+    return sets.select("n", "sig", "shingles").mapInArrow(run, POSTING)
 
 
 def _meetings(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet in a list; for long lists only links that join its members, with ``least`` 0."""
+    """Pairs of sets that meet in enough lists; for long lists only links that join its members, with ``least`` 0."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[np.ndarray] = [np.zeros(0, np.int64)] * 3
+        held: list[np.ndarray] = [np.zeros(0, np.int64)] * 4
         running = False  # the rows held belong to a long list that began before
         for batch in _and_last(batches):
-            w, n, sig = held if batch is None else [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("w", "n", "sig"))]
+            w, n, sig, need = held if batch is None else [np.concatenate([h, batch.column(c).to_numpy()]) for h, c in zip(held, ("w", "n", "sig", "least"))]
             if not len(w):
                 continue
             keep = np.concatenate([[True], (w[1:] != w[:-1]) | (sig[1:] != sig[:-1])])
-            w, n, sig = w[keep], n[keep], sig[keep]
+            w, n, sig, need = w[keep], n[keep], sig[keep], need[keep]
             last = int(np.searchsorted(w, w[-1]))
             stop = len(w)
             if batch is not None and stop - last <= LONG_LIST and not (running and last == 0):
@@ -171,7 +218,7 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
                 i = i[100 * n[i] >= percent * n[i + d]]
                 a.append(sig[i])
                 b.append(sig[i + d])
-                least.append(shared(n[i]))
+                least.append(np.minimum(need[i], need[i + d]))
             # members of a long list are linked to the first one, anew where sizes leave a gap
             i = np.flatnonzero(spread)
             opens = np.ones(len(i), bool)
@@ -181,12 +228,13 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
             least.append(np.zeros(len(i), np.int64))
             running = batch is not None and stop == len(w)
             from_row = len(w) - 1 if running else stop
-            held = [w[from_row:], n[from_row:], sig[from_row:]]
+            held = [w[from_row:], n[from_row:], sig[from_row:], need[from_row:]]
             low, high = np.concatenate(a), np.concatenate(b)
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(low, high)), pa.array(np.maximum(low, high)), pa.array(np.concatenate(least))], names=["a", "b", "least"])
 
     lists = postings.repartition(F.xxhash64("w")).sortWithinPartitions("w", "n", "sig")
-    return lists.mapInArrow(run, "a long, b long, least long")
+    pairs = lists.mapInArrow(run, "a long, b long, least long")
+    return pairs.groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("k")).where("k >= least and a != b")
 
 
 def _and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -266,6 +314,11 @@ def _cluster_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return units.groupBy("large", "pack", "low", "high").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
 
 
+def _only(sets: DataFrame, names: DataFrame) -> DataFrame:
+    """The sets whose signatures are in a table, which is broadcast if it is small."""
+    return sets.join(F.broadcast(names) if names.count() <= BROADCAST_ROWS else names, "sig", "left_semi")
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` (the smallest key of the group) for every document.
 
@@ -279,13 +332,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     limit = light_limit(percent)
     # a light set may still link with a heavy one
     heavy = sets.where(100 * F.col("n") >= percent * (limit + 1))
-    meetings = settle(
-        _meetings(_postings(heavy, _common(heavy), percent), percent).groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("k")).where("k >= least and a != b"),
-        "meetings",
-    )
-    clusters = settle(components(meetings), "clusters")
-    needed = F.broadcast(clusters.select(F.col("node").alias("sig"))) if clusters.count() <= BROADCAST_ROWS else clusters.select(F.col("node").alias("sig"))
-    found = settle(heavy.join(needed, "sig", "left_semi").groupBy("sig").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")), "sets")
+    meetings = settle(_meetings(_postings(heavy, _common(heavy), percent), percent), "meetings")
+    crowded = settle(meetings.where("least = 0").select(F.explode(F.array("a", "b")).alias("sig")).distinct(), "crowded")
+    again = settle(_meetings(_part_postings(_only(heavy, crowded), percent), percent), "meetings")
+    clusters = settle(components(meetings.where("least > 0").unionByName(again)), "clusters")
+    found = settle(_only(heavy, clusters.select(F.col("node").alias("sig"))).groupBy("sig").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")), "sets")
     links = _light_links(sets, limit, percent).unionByName(_cluster_links(clusters, found, percent))
     groups = settle(components(links), "groups")
     rows = every.select("_key", "n", "sig").join(groups, F.col("sig") == F.col("node"), "left").withColumn("_group", F.coalesce("root", "sig")).drop("node", "root")

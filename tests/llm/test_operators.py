@@ -124,10 +124,10 @@ def test_pieces_equal_the_library(docs):
     assert {r.doc_id: r.n_tokens for r in pieces.round_trip(docs, model).collect()}[0] == 1
 
 
-@pytest.mark.parametrize("words, percent", [(4, 85), (2, 60)])
-def test_similar_groups_equal_all_pairs(docs, words, percent):
+def groups_by_all_pairs(texts, words, percent):
+    """Set size and smallest linked id of every text, by comparing all pairs."""
     sets = {}
-    for i, t in texts_of(docs).items():
+    for i, t in texts.items():
         w = WORD.findall((t or "").lower())
         sets[i] = {tuple(w[k : k + words]) for k in range(max(1, len(w) - words + 1))} if w else set()
     root = {i: i for i in sets}
@@ -136,8 +136,29 @@ def test_similar_groups_equal_all_pairs(docs, words, percent):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 old, new = max(root[a], root[b]), min(root[a], root[b])
                 root = {k: new if v == old else v for k, v in root.items()}
+    return {i: (len(sets[i]), root[i]) for i in sets}
+
+
+@pytest.mark.parametrize("words, percent", [(4, 85), (2, 60)])
+def test_similar_groups_equal_all_pairs(docs, words, percent):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs, words=words, percent=percent).collect()}
-    assert got == {i: (len(sets[i]), root[i]) for i in sets}
+    assert got == groups_by_all_pairs(texts_of(docs), words, percent)
+
+
+@pytest.mark.parametrize("percent", [85, 70])
+def test_texts_made_of_the_same_passages(spark, percent):
+    rnd = random.Random(8)
+    passages = [" ".join(f"w{rnd.randrange(5000)}" for _ in range(rnd.choice([12, 25, 40]))) for _ in range(14)]
+    texts = {i: " ".join(rnd.sample(passages, rnd.choice([5, 7, 9]))) for i in range(260)}
+    for i in range(260, 300):  # the passages of an earlier text, one word changed
+        words = texts[i - 200].split()
+        words[rnd.randrange(len(words))] = "other"
+        texts[i] = " ".join(words)
+    held = min(sum(p in t for t in texts.values()) for p in passages)
+    assert held > jaccard_join.LONG_LIST
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(table, percent=percent).collect()}
+    assert got == groups_by_all_pairs(texts, 4, percent)
 
 
 def test_components_of_a_path_and_a_star(spark):
