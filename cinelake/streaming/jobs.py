@@ -357,11 +357,14 @@ def start_vnpay_settlements(
         try:
             # orders settled by earlier batches: a table bounded by the orders, not the callbacks
             settled_before = read_batches(spark, f"{out_dir}/orders", schema("order_history"), before=batch_id)
-            current_orders = orders.join(settled_before.select("payment_id"), "payment_id", "left_anti").unionByName(
+            # only the orders and payment rows that this batch's callbacks name are grouped and joined
+            named = parsed.where("valid").select("payment_id").distinct()
+            settled_before = settled_before.join(named, "payment_id", "left_semi")
+            current_orders = orders.join(named, "payment_id", "left_semi").join(settled_before.select("payment_id"), "payment_id", "left_anti").unionByName(
                 settled_before
             )
             verdicts = billing.settle_callbacks(
-                parsed.where("valid"), current_orders, vnpay_payments, plans, order=("event_id",)
+                parsed.where("valid"), current_orders, vnpay_payments.join(named, "payment_id", "left_semi"), plans, order=("event_id",)
             ).persist()
             write_batch(verdicts, f"{out_dir}/verdicts", batch_id)
             settled = verdicts.where("settled")
