@@ -205,6 +205,15 @@ def test_language_baseline_is_exact(docs):
         assert r.score < 0
 
 
+def test_the_model_learns_from_every_piece(docs):
+    rows = language_score._corpus(docs.withColumnRenamed("text", "_text"), tokenizer_file("piece_bpe_32k.model")).where("kind > 0").collect()
+    counted = Counter()
+    for r in rows:
+        if r.kind == 1:
+            counted[r.w] += r.n
+    assert Counter(piece for r in rows if r.kind == 2 for piece in r.window[1:] if piece >= 0) == counted
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     model = tokenizer_file("piece_bpe_32k.model")
