@@ -6,10 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontaminate, host_rules, html_text, jaccard_join, language_score, pieces, quality_model, sharding, token_counts, url_rules
+from cinelake.llm import attention_model, decontaminate, host_rules, html_text, jaccard_join, language_score, pieces, quality_model, sharding, token_counts, url_rules
 from cinelake.llm.components import components
 from cinelake.llm.jobs import tokenizer_file
 from cinelake.llm.tables import prepare
@@ -214,6 +215,17 @@ def test_the_model_learns_from_every_piece(docs):
     assert Counter(piece for r in rows if r.kind == 2 for piece in r.window[1:] if piece >= 0) == counted
 
 
+def test_a_score_depends_on_the_nine_pieces_before():
+    rng = np.random.default_rng(3)
+    weights = {n: (rng.standard_normal(w.shape) * 0.3).astype(np.float32) for n, w in attention_model.start(np.zeros(20)).items()}
+    stream = rng.integers(0, 20, 150)
+    whole = attention_model.score(weights, stream, np.array([0, 150]))
+    for at in range(141):
+        other = stream.copy()
+        other[at] = (other[at] + 1) % 20
+        assert attention_model.score(weights, other, np.array([0, 150]))[at + 9] != whole[at + 9]
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     model = tokenizer_file("piece_bpe_32k.model")
