@@ -5,8 +5,9 @@ back on many pages of a host, so the blocks around the article are written as
 one stream of tokens per host, and the suffixes of the stream are sorted:
 suffixes that begin with the same long run stand next to each other. A run
 found on two or more pages is boilerplate and is removed; runs that occur on
-one page stay. Text inside an article element is never removed for being
-repeated, since hosts also publish an article twice.
+one page stay. Hosts also publish an article twice: text inside an article
+element is never removed for being repeated, and pages that differ in side
+matter alone count as one page.
 
 A host's pages are dealt into groups of bounded size, so a host with a third of
 all pages is spread over many tasks; boilerplate repeats within each group.
@@ -17,6 +18,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -120,15 +122,22 @@ def repeated(tokens: np.ndarray, page: np.ndarray, block: np.ndarray, run: int =
     return covered
 
 
+def _identity(page: list[tuple[str, int]]) -> int:
+    """A number that pages share if their blocks are equal but for side matter."""
+    text = "\n".join(text for text, kind in page if kind != SIDE)  # blocks have no line breaks
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def _host_texts(pages: list[list[tuple[str, int]]]) -> list[str]:
     """The text of every page of one group."""
     around = [(p, b, text.split(" ")) for p, page in enumerate(pages) for b, (text, kind) in enumerate(page) if kind != MAIN]
     words = np.array([hash(w) for *_, ws in around for w in ws], np.int64)
-    owner = np.repeat([p for p, *_ in around], [len(ws) for *_, ws in around]).astype(np.int64)
+    same = [_identity(page) for page in pages]
+    owner = np.repeat(np.array([same[p] for p, *_ in around], np.int64), [len(ws) for *_, ws in around])
     gone = repeated(words, owner, np.repeat(np.arange(len(around)), [len(ws) for *_, ws in around]))
     seen: dict[str, set[int]] = {}
     for p, b, _ in around:
-        seen.setdefault(pages[p][b][0], set()).add(p)
+        seen.setdefault(pages[p][b][0], set()).add(same[p])
     kept: dict[tuple[int, int], str] = {}
     at = 0
     for p, b, ws in around:

@@ -112,6 +112,15 @@ def test_main_text_and_host_boilerplate(spark):
     assert got == {**{i: f"Story number {i} tells of event {i * 7}" for i in range(4)}, 4: "T ab < c d", 5: "T ab < c d", 6: "", 7: ""}
 
 
+def test_an_article_at_two_addresses_keeps_its_text(spark):
+    menu = "<div>Subscribe to our weekly letter and never miss a single story again</div>"
+    story = "The river rose by two metres overnight and the old bridge was closed"
+    pages = [f"<body>{menu}<p>{story}</p><div class='ad'>Offer {i}</div>" for i in range(2)] + [f"<body>{menu}<p>Another story</p>"]
+    rows = [(i, f"http://h.org/{i}", p) for i, p in enumerate(pages)]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {0: story, 1: story, 2: "Another story"}
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
 
