@@ -10,7 +10,8 @@ element is never removed for being repeated, and pages that differ in side
 matter alone count as one page.
 
 A host's pages are dealt into groups of bounded size, so a host with a third of
-all pages is spread over many tasks; boilerplate repeats within each group.
+all pages is spread over many tasks. What only pages of different groups share
+is found by counting the hashes of all runs of such a host.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.tables import settle
 from cinelake.llm.url_rules import url_host
+from cinelake.llm.words import shingles, split_words
 
 GROUP_PAGES = 2000
 BROADCAST_HOSTS = 100_000
@@ -128,13 +130,28 @@ def _identity(page: list[tuple[str, int]]) -> int:
     return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
-def _host_texts(pages: list[list[tuple[str, int]]]) -> list[str]:
-    """The text of every page of one group."""
+def _runs(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of every run of ``RUN`` tokens in each block, of a shorter block as a whole, and where each block's runs begin."""
+    found, first = shingles(split_words(pa.array(texts, pa.string())), RUN)
+    return found.view(np.int64), first
+
+
+def _host_texts(pages: list[list[tuple[str, int]]], common: np.ndarray | None = None) -> list[str]:
+    """The text of every page of one group; ``common`` has the runs that are boilerplate on the whole host."""
     around = [(p, b, text.split(" ")) for p, page in enumerate(pages) for b, (text, kind) in enumerate(page) if kind != MAIN]
     words = np.array([hash(w) for *_, ws in around for w in ws], np.int64)
     same = [_identity(page) for page in pages]
     owner = np.repeat(np.array([same[p] for p, *_ in around], np.int64), [len(ws) for *_, ws in around])
     gone = repeated(words, owner, np.repeat(np.arange(len(around)), [len(ws) for *_, ws in around]))
+    if common is not None and len(common):
+        runs, first = _runs([pages[p][b][0] for p, b, _ in around])
+        size = np.array([len(ws) for *_, ws in around])
+        block = np.repeat(np.arange(len(around)), np.diff(first))
+        ends = np.cumsum(size)
+        many = np.isin(runs, common)
+        at, stop = (np.arange(len(runs)) - first[block] + (ends - size)[block])[many], ends[block][many]
+        for k in range(RUN):
+            gone[at[at + k < stop] + k] = True
     seen: dict[str, set[int]] = {}
     for p, b, _ in around:
         seen.setdefault(pages[p][b][0], set()).add(same[p])
@@ -170,15 +187,34 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 kinds = pa.array([[k for _, k in b] for b in found], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in ("_key", "_url", "_host", "_part")], texts, kinds], names=["_key", "_url", "_host", "_part", "texts", "kinds"])
 
-    def extract(group: pa.Table) -> pa.Table:
-        found = _host_texts([list(zip(t, k)) for t, k in zip(group["texts"].to_pylist(), group["kinds"].to_pylist())])
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [blocks(h) for h in part.column("_html").to_pylist()]
+                around = [(p, text) for p, page in enumerate(found) for text, kind in page if kind != MAIN]
+                run, first = _runs([text for _, text in around])
+                owner = np.repeat(np.array([p for p, _ in around], np.int64), np.diff(first))
+                same = np.array([_identity(page) for page in found], np.int64)[owner]
+                yield pa.RecordBatch.from_arrays([part.column("_host").take(pa.array(owner)), part.column("_part").take(pa.array(owner)), pa.array(run), pa.array(same)], names=["_host", "_part", "run", "same"])
+
+    def extract(group: pa.Table, common: pa.Table | None = None) -> pa.Table:
+        found = _host_texts([list(zip(t, k)) for t, k in zip(group["texts"].to_pylist(), group["kinds"].to_pylist())], None if common is None else common["run"].to_numpy())
         return pa.table({"_key": group["_key"], "_url": group["_url"], "text": pa.array(found, pa.string()), "n_chars": pa.array([len(t) for t in found], pa.int64())})
 
     rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), url_host(F.col(url)).alias("_host"), F.col(page).alias("_html"))
     hosts = rows.groupBy("_host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("_parts")).where("_parts > 1").select(F.col("_host").alias("_busy"), "_parts")
     hosts = settle(hosts, "busy-hosts")  # at most one for every GROUP_PAGES pages
-    hosts = F.broadcast(hosts) if hosts.count() <= BROADCAST_HOSTS else hosts
+    busy = hosts.count()
+    hosts = F.broadcast(hosts) if busy <= BROADCAST_HOSTS else hosts
     rows = rows.join(hosts, F.col("_host") == F.col("_busy"), "left").withColumn("_part", F.pmod(F.xxhash64("_key", "_url"), F.coalesce("_parts", F.lit(1))).cast("int"))
     cuts = rows.select("_key", "_url", "_host", "_part", "_html").mapInArrow(cut, f"_key {kind}, _url string, _host string, _part int, texts array<string>, kinds array<int>")
-    done = cuts.groupBy("_host", "_part").applyInArrow(extract, f"_key {kind}, _url string, text string, n_chars long")
+    groups, result = cuts.groupBy("_host", "_part"), f"_key {kind}, _url string, text string, n_chars long"
+    if busy:
+        spread = rows.where("_parts > 1").select("_host", "_part", "_html").mapInArrow(runs, "_host string, _part int, run long, same long")
+        common = spread.groupBy("_host", "run").agg(F.min("same").alias("a"), F.max("same").alias("b"), F.collect_set("_part").alias("parts")).where("a <> b")
+        common = common.select("_host", F.explode("parts").alias("_part"), "run")
+        done = groups.cogroup(common.groupBy("_host", "_part")).applyInArrow(lambda group, common: extract(group, common), result)
+    else:
+        done = groups.applyInArrow(lambda group: extract(group), result)
     return done.select(F.col("_key").alias(key), F.col("_url").alias(url), "text", "n_chars")

@@ -121,6 +121,14 @@ def test_an_article_at_two_addresses_keeps_its_text(spark):
     assert got == {0: story, 1: story, 2: "Another story"}
 
 
+def test_boilerplate_is_found_on_a_host_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(html_text, "GROUP_PAGES", 2)
+    pages = [f"<p>Story {i} is told</p><div>{i // 2} visitors have read this page since the counter was set</div><p>Part {i // 2}</p>" for i in range(40)]
+    rows = [(i, f"http://h.org/{i}", p) for i, p in enumerate(pages)] + [(40, "http://small.org/", "<p>Part 1</p>")]
+    got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {**{i: f"Story {i} is told" for i in range(40)}, 40: "Part 1"}
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
 
