@@ -45,6 +45,7 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _MAIN = frozenset("article main".split())
+_WHOLE = frozenset("html body".split())
 _SIDE = frozenset("nav header footer aside form button dialog menu".split())
 _SIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer"
@@ -55,10 +56,12 @@ _SIDE_NAMES = frozenset(
 def _kind(tag: str, rest: str, around: int) -> int:
     if around == SIDE or tag in _SIDE:
         return SIDE
-    names = {w for m in _NAMED.finditer(rest) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())} if rest else ()
+    if tag in _MAIN or tag in _WHOLE:  # their names tell of the page's layout
+        return MAIN if tag in _MAIN else around
+    names = {w for m in _NAMED.finditer(rest) for w in (m[1] or m[2] or m[3] or "").lower().split()} if rest else ()
     if not _SIDE_NAMES.isdisjoint(names):
         return SIDE
-    return MAIN if tag in _MAIN or "main" in names or "article" in names else around
+    return MAIN if "main" in names or "article" in names else around
 
 
 def blocks(page: str | None) -> list[tuple[str, int]]:

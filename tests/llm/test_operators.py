@@ -129,6 +129,11 @@ def test_boilerplate_is_found_on_a_host_of_any_size(spark, monkeypatch):
     assert got == {**{i: f"Story {i} is told" for i in range(40)}, 40: "Part 1"}
 
 
+@pytest.mark.parametrize("page", ["<body class='has-sidebar menu'><p>Text</p>", "<article class='post comments-open share'><p>Text</p></article>", "<div class='no-sidebar'><p>Text</p></div>"])
+def test_layout_names_do_not_hide_the_text(page):
+    assert [(text, kind != html_text.SIDE) for text, kind in html_text.blocks(page)] == [("Text", True)]
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
 
