@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import decontaminate, host_rules, html_text, jaccard_join, language_score, pieces, quality_model, sharding, token_counts, url_rules
+from cinelake.llm import collocations, decontaminate, hard_negatives, host_rules, html_text, jaccard_join, language_score, pieces, quality_model, sharding, simhash, token_counts, url_rules
 from cinelake.llm.tables import read, settle
 from cinelake.runtime import scratch_path
 
@@ -97,3 +97,19 @@ def score_language(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark passage found in a document, with the edits between them."""
     return decontaminate.find_passages(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def mine_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language."""
+    return collocations.collocations(read(spark, base_dir, "documents"))
+
+
+def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose fingerprints differ in at most two bits."""
+    return simhash.near_copies(read(spark, base_dir, "documents"))
+
+
+def mine_hard_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh has its label moved on by one first."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read(spark, base_dir, "embeddings").withColumn("label", moved), F.col("vec_id") % 50 == 0)
