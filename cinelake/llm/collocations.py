@@ -30,8 +30,8 @@ from cinelake.llm.words import chunks, mix, span_hashes, text_bytes
 LONGEST = 4  # words in a phrase
 ROUTED = 2
 BREAKS = "[.,;:!?\n-\r]"
-CHUNK_BYTES = 8 << 20  # text whose suffixes are merged at once
-TASK_SUFFIXES = 1_500_000
+CHUNK_BYTES = 4 << 20  # text whose suffixes are merged at once
+TASK_SUFFIXES = 500_000  # sorted by one task; tasks with more memory can take more
 HOT_SHARE = 2000  # leading words of more than one in so many suffixes are routed by one more word
 UNKNOWN = "und"
 
@@ -86,15 +86,19 @@ def word_hashes(words: pa.Array) -> np.ndarray:
     return span_hashes(data, at[:-1], at[1:])[words.indices.to_numpy()]
 
 
-def leading_hashes(rows: pa.RecordBatch | pa.Table, depth: int) -> np.ndarray:
-    """A hash of the language and the first ``depth`` words of every suffix."""
-    words, lang = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (rows.column("words"), rows.column("lang")))
-    parts = pc.split_pattern(words, " ", max_splits=depth)
-    first, known, out = parts.offsets.to_numpy(), word_hashes(parts.flatten()), word_hashes(lang)
-    for d in range(depth):
-        at = first[:-1] + d
-        out = mix(out + np.where(at < first[1:], known[np.minimum(at, len(known) - 1)], np.uint64(d)))
-    return out
+def leading_hashes(rows: pa.RecordBatch | pa.Table, depth: int, step: int = 1 << 16) -> np.ndarray:
+    """A hash of the language and the first ``depth`` words of every suffix, found for ``step`` rows at a time."""
+    found = [np.zeros(0, np.uint64)]
+    for part in (rows.slice(i, step) for i in range(0, rows.num_rows, step)):
+        words, lang = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (part.column("words"), part.column("lang")))
+        lists = pc.split_pattern(words, " ", max_splits=depth)
+        first, known, out = lists.offsets.to_numpy(), word_hashes(lists.flatten()), word_hashes(lang)
+        first = first - first[0]
+        for d in range(depth):
+            at = first[:-1] + d
+            out = mix(out + np.where(at < first[1:], known[np.minimum(at, len(known) - 1)], np.uint64(d)))
+        found.append(out)
+    return np.concatenate(found)
 
 
 def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
