@@ -2,21 +2,22 @@
 
 Every word of a text starts a suffix of up to four words. Tasks first merge
 equal suffixes of the texts they read. The suffixes are then routed by language and
-their two leading words, so all suffixes that begin with the same phrase lie in
+leading word, so all suffixes that begin with the same phrase lie in
 one task, and each task sorts pointers to them by multikey three-way quicksort:
 the word at one depth splits the pointers into smaller, equal and greater ones,
 and the equal ones go on to the next word. The suffixes in an equal part all
 begin with one phrase, so its size is the phrase's count. Parts below the
 least wanted count are given up, since no phrase in them can reach it.
 
-Two leading words that start a large share of all suffixes are routed by three
-words. Phrases shorter than the words routed by are counted in parts, which
-Spark adds up.
+Suffixes whose leading word starts a large share of all are routed by two words, and if
+those still start many, by three. Phrases shorter than what is routed by are then
+counted in parts, which Spark adds up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +29,11 @@ from cinelake.llm.tables import settle
 from cinelake.llm.words import chunks, mix, span_hashes, text_bytes
 
 LONGEST = 4  # words in a phrase
-ROUTED = 2
+ROUTED = 3  # leading words that decide where a suffix goes, at most
 BREAKS = "[.,;:!?\n-\r]"
-CHUNK_BYTES = 4 << 20  # text whose suffixes are merged at once
+CHUNK_BYTES = 2 << 20  # text whose suffixes are merged at once
 TASK_SUFFIXES = 500_000  # sorted by one task; tasks with more memory can take more
-HOT_SHARE = 2000  # leading words of more than one in so many suffixes are routed by one more word
+HOT_SHARE = 2000  # words that lead more than one in so many suffixes are hot
 UNKNOWN = "und"
 
 
@@ -92,17 +93,15 @@ def leading_hashes(rows: pa.RecordBatch | pa.Table, depth: int, step: int = 1 <<
     for part in (rows.slice(i, step) for i in range(0, rows.num_rows, step)):
         words, lang = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (part.column("words"), part.column("lang")))
         lists = pc.split_pattern(words, " ", max_splits=depth)
-        first, known, out = lists.offsets.to_numpy(), word_hashes(lists.flatten()), word_hashes(lang)
-        first = first - first[0]
-        for d in range(depth):
-            at = first[:-1] + d
-            out = mix(out + np.where(at < first[1:], known[np.minimum(at, len(known) - 1)], np.uint64(d)))
+        first, every, out = lists.offsets.to_numpy(), lists.values, word_hashes(lang)
+        for at in (first[:-1] + d for d in range(depth)):
+            out = mix(out + word_hashes(pc.fill_null(every.take(pa.array(at, mask=at >= first[1:])), "")))
         found.append(out)
     return np.concatenate(found)
 
 
 def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
-    """Packed suffixes, their number ``n``, and the leading words (as hashes) that start many of them."""
+    """Packed suffixes, their number ``n``, and the leading words (as hashes) of many of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -120,10 +119,11 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
         table = pa.Table.from_batches(parts)
         rows = suffixes(*(table[c].cast(pa.large_string()).combine_chunks() for c in ("_text", "_lang")))
         some = rows.take(pa.array(np.arange(0, len(rows), 8)))  # where suffixes go does not change their counts, so a rough share will do
-        heads, count = np.unique(leading_hashes(some, ROUTED).view(np.int64), return_counts=True)
-        count *= 8
-        many = count > max(len(rows) // HOT_SHARE, 8)
-        hot = [{"head": h, "rows": n} for h, n in zip(heads[many].tolist(), count[many].tolist())]
+        hot = []
+        for depth in range(1, ROUTED):
+            heads, count = np.unique(leading_hashes(some, depth).view(np.int64), return_counts=True)
+            many = count > max(len(some) // HOT_SHARE, 1)
+            hot += [{"head": h, "rows": 8 * n} for h, n in zip(heads[many].tolist(), count[many].tolist())]
         return pa.RecordBatch.from_pylist([{"block": pack(rows), "n": len(rows), "hot": hot}], schema)
 
     schema = pa.schema({"block": pa.binary(), "n": pa.int64(), "hot": pa.list_(pa.struct({"head": pa.int64(), "rows": pa.int64()}))})
@@ -132,18 +132,22 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
 
 
 def _route(blocks: DataFrame, tasks: int, hot: np.ndarray) -> DataFrame:
-    """Deal the suffixes out to tasks by their leading words; those of ``hot`` ones by one more word."""
+    """Deal the suffixes out to tasks by their leading words, one more as long as those are ``hot``.
+
+    ``partial`` is the length of a suffix's phrases of which other tasks hold a part.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 rows = unpack(batch.column("block").slice(i, 1))
-                heads = leading_hashes(rows, ROUTED)
-                deep = np.isin(heads, hot)
-                heads[deep] = leading_hashes(rows.filter(pa.array(deep)), ROUTED + 1)
+                heads, partial = leading_hashes(rows, 1), np.zeros(len(rows), np.int8)
+                for depth in range(1, ROUTED):
+                    deeper = np.flatnonzero((partial == depth - 1) & np.isin(heads, hot))
+                    heads[deeper], partial[deeper] = leading_hashes(rows.take(pa.array(deeper)), depth + 1), depth
                 route = (heads % np.uint64(tasks)).astype(np.int32)
                 order = np.argsort(route, kind="stable")
-                rows, route = rows.append_column("deep", pa.array(deep)).take(pa.array(order)), route[order]
+                rows, route = rows.append_column("partial", pa.array(partial)).take(pa.array(order)), route[order]
                 cuts = np.flatnonzero(np.diff(route, prepend=-1, append=tasks))
                 packed = [pack(rows.slice(a, b - a).combine_chunks()) for a, b in zip(cuts, cuts[1:])]
                 yield pa.RecordBatch.from_arrays([pa.array(route[cuts[:-1]]), pa.array(packed, pa.binary())], names=["route", "block"])
@@ -155,9 +159,9 @@ def frequent_phrases(keys: np.ndarray, weight: np.ndarray, least: int, partial:
     """Multikey three-way quicksort of suffix pointers, abandoning parts below ``least``.
 
     ``keys`` holds one row per depth, with -1 where a suffix has ended. Returns,
-    for every phrase of two words or more that occurs ``least`` times, a suffix that begins
-    with it, its length and its count. Where only a part of a phrase's suffixes
-    is at hand, for phrases of up to ``partial`` words, any count is returned.
+    for every phrase that occurs ``least`` times, a suffix that begins with it,
+    its length and its count. Only a part of the suffixes is at hand for phrases of
+    up to ``partial`` words, so any count of those is returned.
     """
     out: list[tuple[int, int, int]] = []
     common = np.bincount(keys[0], weight)[keys[0]] >= (0 if partial else least)  # most words are rare, give those up at once
@@ -174,11 +178,10 @@ def frequent_phrases(keys: np.ndarray, weight: np.ndarray, least: int, partial:
             stack += [(rest, depth) for rest in (at[less], at[~(equal | less)]) if len(rest)]
         if pivot < 0:
             continue
-        if depth:
-            count = int(weight[same].sum())
-            if count < least and depth >= partial:
-                continue
-            out.append((int(same[0]), depth + 1, count))
+        count = int(weight[same].sum())
+        if count < least and depth >= partial:
+            continue
+        out.append((int(same[0]), depth + 1, count))
         if depth + 1 < len(keys):
             stack.append((same, depth + 1))
     return tuple(np.array(c, np.int64) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 3
@@ -189,18 +192,10 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     blocks = settle(_suffix_blocks(docs, text, lang), "suffixes")
     total = blocks.agg(F.sum("n")).first()[0] or 0
     heads = blocks.select(F.explode("hot").alias("h")).groupBy("h.head").agg(F.sum("h.rows").alias("rows"))
-    hot = heads.where(F.col("rows") > total // HOT_SHARE).toArrow()["head"].to_numpy().astype(np.int64).view(np.uint64)  # HOT_SHARE at most
+    # at most HOT_SHARE for each number of words
+    hot = heads.where(F.col("rows") > total // HOT_SHARE).toArrow()["head"].to_numpy().astype(np.int64).view(np.uint64)
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_SUFFIXES + 1)
 
-    def count(lang: str, keys: np.ndarray, weight: np.ndarray, names: pa.Array, deep: bool) -> Iterator[pa.RecordBatch]:
-        single = np.bincount(keys[0], weight, len(names)).astype(np.int64)  # words are counted in parts
-        used = np.flatnonzero(single)
-        at, size, f = frequent_phrases(keys, weight, least, ROUTED if deep else 0)
-        phrases = join_words(names, np.where(np.arange(LONGEST)[:, None] < size, keys[:, at], -1))
-        for words, sizes, counts in ((names.take(pa.array(used)).cast(pa.string()), np.ones(len(used)), single[used]), (phrases, size, f)):
-            columns = [pa.array([lang] * len(words), pa.string()), words, pa.array(sizes.astype(np.int32)), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "size", "f"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = [unpack(b.column("block")) for b in batches if b.num_rows]
         if not held:
@@ -211,16 +206,19 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
         first, words = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
         ids, size = np.append(words.indices.to_numpy(), np.full(LONGEST, -1, np.int32)), np.diff(first)
         keys = np.stack([np.where(d < size, ids[first[:-1] + d], -1) for d in range(LONGEST)])
-        langs, deep, weight = rows["lang"].combine_chunks().dictionary_encode(), rows["deep"].to_numpy(), rows["k"].to_numpy()
-        for t, name in enumerate(langs.dictionary.to_pylist()):
-            for far in (False, True):
-                own = np.flatnonzero((langs.indices.to_numpy() == t) & (deep == far))
-                if len(own):
-                    yield from count(name, keys[:, own], weight[own], words.dictionary, far)
-
+        langs, partial, weight = rows["lang"].combine_chunks().dictionary_encode(), rows["partial"].to_numpy(), rows["k"].to_numpy()
+        for (t, name), depth in product(enumerate(langs.dictionary.to_pylist()), range(ROUTED)):
+            own = np.flatnonzero((langs.indices.to_numpy() == t) & (partial == depth))
+            if len(own):
+                at, size, f = frequent_phrases(keys[:, own], weight[own], least, depth)
+                phrases = join_words(words.dictionary, np.where(np.arange(LONGEST)[:, None] < size, keys[:, own[at]], -1))
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), phrases, pa.array(size.astype(np.int32)), pa.array(f)], names=names)
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([""]), pa.array([0], pa.int32()), pa.array([weight[own].sum()])], names=names)
+
+    names = ["lang", "phrase", "size", "f"]
     parts = _route(blocks, tasks, hot).mapInArrow(run, "lang string, phrase string, size int, f long")
-    counts = settle(parts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 1)), "phrases")
-    return counts.where(F.col("f") >= least), counts.where("size = 1").groupBy("lang").agg(F.sum("f").alias("n"))
+    counts = settle(parts.groupBy("lang", "phrase", "size").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("size") == 0)), "phrases")
+    return counts.where("size > 0"), counts.where("size = 0").select("lang", F.col("f").alias("n"))
 
 
 def inner_phrases(size: int) -> F.Column:
