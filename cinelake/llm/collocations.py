@@ -33,6 +33,7 @@ ROUTED = 3  # leading words that decide where a suffix goes, at most
 BREAKS = "[.,;:!?\n-\r]"
 CHUNK_BYTES = 2 << 20  # text whose suffixes are merged at once
 TASK_SUFFIXES = 500_000  # sorted by one task; tasks with more memory can take more
+BLOCK_SUFFIXES = 1 << 15  # packed into one value, a few hundred kB
 HOT_SHARE = 2000  # words that lead more than one in so many suffixes are hot
 UNKNOWN = "und"
 
@@ -124,7 +125,8 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
             heads, count = np.unique(leading_hashes(some, depth).view(np.int64), return_counts=True)
             many = count > max(len(some) // HOT_SHARE, 1)
             hot += [{"head": h, "rows": 8 * n} for h, n in zip(heads[many].tolist(), count[many].tolist())]
-        return pa.RecordBatch.from_pylist([{"block": pack(rows), "n": len(rows), "hot": hot}], schema)
+        parts = [rows.slice(i, BLOCK_SUFFIXES) for i in range(0, len(rows), BLOCK_SUFFIXES)]
+        return pa.RecordBatch.from_pylist([{"block": pack(p), "n": len(p), "hot": [] if i else hot} for i, p in enumerate(parts)], schema)
 
     schema = pa.schema({"block": pa.binary(), "n": pa.int64(), "hot": pa.list_(pa.struct({"head": pa.int64(), "rows": pa.int64()}))})
     rows = docs.select(F.coalesce(text, F.lit("")).alias("_text"), F.coalesce(lang, F.lit(UNKNOWN)).alias("_lang"))
@@ -139,18 +141,19 @@ def _route(blocks: DataFrame, tasks: int, hot: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                rows = unpack(batch.column("block").slice(i, 1))
-                heads, partial = leading_hashes(rows, 1), np.zeros(len(rows), np.int8)
-                for depth in range(1, ROUTED):
-                    deeper = np.flatnonzero((partial == depth - 1) & np.isin(heads, hot))
-                    heads[deeper], partial[deeper] = leading_hashes(rows.take(pa.array(deeper)), depth + 1), depth
-                route = (heads % np.uint64(tasks)).astype(np.int32)
-                order = np.argsort(route, kind="stable")
-                rows, route = rows.append_column("partial", pa.array(partial)).take(pa.array(order)), route[order]
-                cuts = np.flatnonzero(np.diff(route, prepend=-1, append=tasks))
-                packed = [pack(rows.slice(a, b - a).combine_chunks()) for a, b in zip(cuts, cuts[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(route[cuts[:-1]]), pa.array(packed, pa.binary())], names=["route", "block"])
+            if not batch.num_rows:
+                continue
+            rows = unpack(batch.column("block"))
+            heads, partial = leading_hashes(rows, 1), np.zeros(len(rows), np.int8)
+            for depth in range(1, ROUTED):
+                deeper = np.flatnonzero((partial == depth - 1) & np.isin(heads, hot))
+                heads[deeper], partial[deeper] = leading_hashes(rows.take(pa.array(deeper)), depth + 1), depth
+            route = (heads % np.uint64(tasks)).astype(np.int32)
+            order = np.argsort(route, kind="stable")
+            rows, route = rows.append_column("partial", pa.array(partial)).take(pa.array(order)), route[order]
+            cuts = np.flatnonzero(np.diff(route, prepend=-1, append=tasks))
+            packed = [pack(rows.slice(a, b - a).combine_chunks()) for a, b in zip(cuts, cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(route[cuts[:-1]]), pa.array(packed, pa.binary())], names=["route", "block"])
 
     return blocks.select("block").mapInArrow(run, "route int, block binary").repartitionById(tasks, F.col("route"))
 
