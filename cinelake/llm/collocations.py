@@ -69,16 +69,32 @@ def suffixes(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
 
 
 def pack(rows: pa.RecordBatch | pa.Table) -> bytes:
-    """Suffixes as one compressed value; they are many and short, and neighbours are much alike."""
+    """Suffixes as one compressed value: they are many and short, and neighbours are much alike."""
+
+    def whole(column: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+
+    columns = {name: rows.column(name) for name in rows.schema.names}
+    columns = {name: c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for name, c in columns.items()}
+    lang = columns.pop("lang").dictionary_encode()
+    # words hold no line end, and a joined text is smaller than one with the place of each suffix
+    packed = {"words": pc.binary_join(whole(columns.pop("words")), "\n"), "names": whole(lang.dictionary), "lang": whole(lang.indices)}
+    batch = pa.RecordBatch.from_pydict(packed | {name: whole(c) for name, c in columns.items()})
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-        out.write(rows)
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write(batch)
     return sink.getvalue().to_pybytes()
 
 
 def unpack(blocks: pa.Array) -> pa.Table:
     """All suffixes of some packed values."""
-    return pa.concat_tables([pa.ipc.open_stream(b.as_buffer()).read_all() for b in blocks]).combine_chunks()
+    found = []
+    for block in blocks:
+        batch = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
+        columns = {name: batch.column(name).flatten() for name in batch.schema.names if name != "words"}
+        columns["lang"] = columns.pop("names").take(columns["lang"])
+        found.append(pa.table({"words": pc.split_pattern(batch.column("words"), "\n").flatten(), **columns}))
+    return pa.concat_tables(found).combine_chunks()
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
