@@ -34,6 +34,7 @@ BREAKS = "[.,;:!?\n-\r]"
 CHUNK_BYTES = 2 << 20  # text whose suffixes are merged at once
 TASK_SUFFIXES = 500_000  # sorted by one task; tasks with more memory can take more
 BLOCK_SUFFIXES = 1 << 15  # packed into one value, a few hundred kB
+ROUTE_BLOCKS = 8  # dealt out at once
 HOT_SHARE = 2000  # words that lead more than one in so many suffixes are hot
 UNKNOWN = "und"
 
@@ -156,10 +157,8 @@ def _route(blocks: DataFrame, tasks: int, hot: np.ndarray) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = unpack(batch.column("block"))
+        for part in (b.slice(i, ROUTE_BLOCKS) for b in batches for i in range(0, b.num_rows, ROUTE_BLOCKS)):
+            rows = unpack(part.column("block"))
             heads, partial = leading_hashes(rows, 1), np.zeros(len(rows), np.int8)
             for depth in range(1, ROUTED):
                 deeper = np.flatnonzero((partial == depth - 1) & np.isin(heads, hot))
