@@ -32,7 +32,7 @@ LONGEST = 4  # words in a phrase
 ROUTED = 3  # leading words that decide where a suffix goes, at most
 BREAKS = "[.,;:!?\n-\r]"
 CHUNK_BYTES = 2 << 20  # text whose suffixes are merged at once
-TASK_SUFFIXES = 500_000  # sorted by one task; tasks with more memory can take more
+TASK_SUFFIXES = 250_000  # sorted by one task; tasks with more memory can take more
 BLOCK_SUFFIXES = 1 << 15  # packed into one value, a few hundred kB
 ROUTE_BLOCKS = 8  # dealt out at once
 HOT_SHARE = 2000  # words that lead more than one in so many suffixes are hot
@@ -129,6 +129,7 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
                 size += part.column("_text").nbytes
                 if size >= CHUNK_BYTES:
                     yield merged(held)
+                    pa.default_memory_pool().release_unused()
                     held, size = [], 0
         if held:
             yield merged(held)
@@ -232,6 +233,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
                 phrases = join_words(words.dictionary, np.where(np.arange(LONGEST)[:, None] < size, keys[:, own[at]], -1))
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), phrases, pa.array(size.astype(np.int32)), pa.array(f)], names=names)
                 yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([""]), pa.array([0], pa.int32()), pa.array([weight[own].sum()])], names=names)
+        del rows, lists, words, ids, keys
+        pa.default_memory_pool().release_unused()  # the next task's worker may be another one
 
     names = ["lang", "phrase", "size", "f"]
     parts = _route(blocks, tasks, hot).mapInArrow(run, "lang string, phrase string, size int, f long")
