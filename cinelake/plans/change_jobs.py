@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import changes
+from cinelake.operators import catalog_changes, changes
 from cinelake.sources import Tables, write_table
 
 
-def _edits(t: Tables, kind: str) -> DataFrame:
-    """Requests of one kind, redelivered copies once."""
-    return t.change_log.where(F.col("kind") == kind).dropDuplicates(["event_id"])
+def _edits(t: Tables, *kinds: str) -> DataFrame:
+    """Requests of some kinds, redelivered copies once."""
+    return t.change_log.where(F.col("kind").isin(*kinds)).dropDuplicates(["event_id"])
 
 
 def _plans(t: Tables) -> tuple[DataFrame, DataFrame]:
@@ -51,3 +51,74 @@ def run_apply_account_states(spark: SparkSession, base_dir: str, out_path: str)
     """Write the users table with the new states."""
     t = Tables(spark, base_dir)
     write_table(changes.apply_account_states(_edits(t, "account_state"), t.users)[1], out_path)
+
+
+def apply_movie_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The movies table after all logged additions, edits and deletions."""
+    t = Tables(spark, base_dir)
+    return catalog_changes.apply_movie_changes(_edits(t, "movie_create", "movie_edit", "movie_delete"), t.movies)
+
+
+def run_apply_movie_changes(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the new movies table."""
+    write_table(apply_movie_changes(spark, base_dir), out_path)
+
+
+def apply_episode_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The episodes table after all logged uploads, edits and deletions."""
+    t = Tables(spark, base_dir)
+    return catalog_changes.apply_episode_changes(_edits(t, "episode_upload", "episode_edit", "episode_delete"), t.episodes)
+
+
+def run_apply_episode_changes(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the new episodes table."""
+    write_table(apply_episode_changes(spark, base_dir), out_path)
+
+
+APPLY_COMMENT_EDITS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, ts, comment_id, user_id, movie_id, content, rating FROM change_log
+  WHERE kind = 'comment_edit' AND comment_id IS NOT NULL AND movie_id <> '' AND content <> '' AND rating IS NOT NULL
+), l AS (
+  SELECT comment_id, user_id, movie_id, count(*) AS n, arg_max(content, (ts, event_id)) AS content,
+         arg_max(rating, (ts, event_id)) AS rating, max(ts) AS ts
+  FROM e GROUP BY ALL
+)
+SELECT c.id, c.user_id, c.movie_id, l.content, l.rating, c.is_active, l.ts AS modified_at, l.n AS edits
+FROM comments c JOIN l ON l.comment_id = c.id AND l.user_id = c.user_id AND l.movie_id = c.movie_id
+"""
+
+
+def apply_comment_edits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every comment that its author edited, with the latest text and rating."""
+    t = Tables(spark, base_dir)
+    return catalog_changes.apply_comment_edits(_edits(t, "comment_edit"), t.comments)[0]
+
+
+def run_apply_comment_edits(spark: SparkSession, base_dir: str, out_path: str) -> None:
+    """Write the comments table with the edits."""
+    t = Tables(spark, base_dir)
+    write_table(catalog_changes.apply_comment_edits(_edits(t, "comment_edit"), t.comments)[1], out_path)
+
+
+LIVESTREAM_DIRECTORY_SQL = """
+WITH r AS (
+  SELECT DISTINCT event_id, ts, kind, livestream_id, room_id, name, creator, description, is_premium, is_streaming, path
+  FROM change_log WHERE livestream_id IS NOT NULL AND name <> '' AND description <> '' AND is_premium IS NOT NULL
+), made AS (
+  SELECT * FROM r WHERE kind = 'livestream_create' AND creator <> ''
+  QUALIFY row_number() OVER (PARTITION BY livestream_id ORDER BY ts, event_id) = 1
+), edited AS (
+  SELECT e.* FROM r e JOIN made m ON m.livestream_id = e.livestream_id AND (e.ts, e.event_id) > (m.ts, m.event_id)
+  WHERE e.kind = 'livestream_edit' AND e.is_streaming IS NOT NULL AND e.path <> ''
+  QUALIFY row_number() OVER (PARTITION BY e.livestream_id ORDER BY e.ts DESC, e.event_id DESC) = 1
+)
+SELECT m.livestream_id, m.room_id, coalesce(e.name, m.name) AS name, m.creator, coalesce(e.description, m.description) AS description,
+       coalesce(e.is_premium, m.is_premium) AS is_premium, e.is_streaming, m.ts AS created_at
+FROM made m LEFT JOIN edited e ON e.livestream_id = m.livestream_id
+"""
+
+
+def livestream_directory(spark: SparkSession, base_dir: str, streaming: bool | None = None) -> DataFrame:
+    """All livestreams of the change log, or only those on air or off air."""
+    return catalog_changes.livestream_directory(_edits(Tables(spark, base_dir), "livestream_create", "livestream_edit"), streaming)

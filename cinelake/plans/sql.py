@@ -9,6 +9,9 @@ from cinelake.plans import account_jobs, catalog_jobs, change_jobs, engagement_j
 
 ORACLE_SQL: dict[str, str] = {
     "apply_account_states": change_jobs.APPLY_ACCOUNT_STATES_SQL,
+    "apply_comment_edits": change_jobs.APPLY_COMMENT_EDITS_SQL,
+    "livestream_directory": change_jobs.LIVESTREAM_DIRECTORY_SQL,
+    "related_movies": view_jobs.RELATED_MOVIES_SQL,
     "continue_watching": view_jobs.CONTINUE_WATCHING_SQL,
     "viewer_retention": view_jobs.VIEWER_RETENTION_SQL,
     "daily_revenue": revenue_jobs.DAILY_REVENUE_SQL,

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import views
+from cinelake.operators import audience, views
 from cinelake.sources import Tables, write_table
 
 
@@ -191,3 +191,23 @@ def viewer_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """What share of each month's new users still watches in the months after."""
     t = Tables(spark, base_dir)
     return views.viewer_retention(t.watch_events, t.users)
+
+
+RELATED_MOVIES_SQL = """
+WITH s AS (
+  SELECT DISTINCT user_id, movie_id FROM watch_events WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies)
+), n AS (SELECT movie_id, count(*) AS n FROM s GROUP BY ALL), p AS (
+  SELECT a.movie_id, b.movie_id AS related_id, count(*) AS shared
+  FROM s a JOIN s b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY ALL
+), q AS (
+  SELECT p.*, shared / (x.n + y.n - shared) AS score FROM p JOIN n x ON x.movie_id = p.movie_id JOIN n y ON y.movie_id = p.related_id
+)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY score DESC, related_id) AS INT) AS rank, related_id, shared, score
+FROM q QUALIFY rank <= 10
+"""
+
+
+def related_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """For every viewed movie, the ``k`` movies that share most of its viewers."""
+    t = Tables(spark, base_dir)
+    return audience.related_movies(t.watch_events, t.movies, k)
