@@ -207,7 +207,7 @@ def _capture_machine(period: dt.timedelta, fee: int, prorate_days: int):
         if end is None or end < t:
             return prices[target]
         days = (end - t).days
-        credit = Decimal(days) / Decimal(prorate_days) * Decimal(prices[state["plan_id"]])
+        credit = Decimal(days) * Decimal(prices[state["plan_id"]]) / Decimal(prorate_days)
         credit = int(credit.quantize(Decimal(1), rounding=ROUND_HALF_UP))
         return prices[target] - credit + fee
 
@@ -254,7 +254,7 @@ def book_paypal_captures(
     cap = captures.select("event_id", "ts", "user_id", "plan_id", "gateway_id", "email", "payer_id")
     prices = plans.agg(F.map_from_entries(F.collect_list(F.struct("plan_id", "price")))).scalar()
     seeds = subscriptions.join(cap.select("user_id").distinct(), "user_id", "left_semi")
-    stream = _sub_stream(seeds, cap).withColumn("_prices", F.when(~F.col("_seed"), prices))
+    stream = _sub_stream(seeds, cap.where(F.col("user_id").isNotNull())).withColumn("_prices", F.when(~F.col("_seed"), prices))
     report = ordered_fold(
         stream,
         ["user_id"],
@@ -262,6 +262,13 @@ def book_paypal_captures(
         _capture_machine(PERIOD if period is None else period, UPGRADE_FEE, PRORATE_DAYS),
         "event_id long, user_id long, plan_id string, ts timestamp_ntz, status string, amount long, amount_usd decimal(18,8)",
     )
+    # without a user there is no subscription to price against or to extend
+    known = F.coalesce(F.map_contains_key(prices, F.coalesce("plan_id", F.lit(""))), F.lit(False))
+    nobody = cap.where(F.col("user_id").isNull()).select(
+        "event_id", "user_id", "plan_id", "ts", F.when(known, "paid").otherwise("no_plan").alias("status"),
+        F.lit(None).cast("long").alias("amount"), F.lit(None).cast("decimal(18,8)").alias("amount_usd"),
+    )
+    report = report.unionByName(nobody)
     paid = report.where(F.col("status") == "paid").join(cap.select("event_id", "gateway_id", "email", "payer_id"), "event_id")
     last_id = orders.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_orders = paid.select(
@@ -373,8 +380,8 @@ def checkout_run(
 
     Per (user, plan), in (ts, event_id) order: a pending order younger than
     ``reuse_seconds`` is reused; an older one is deleted with its payment row
-    and replaced; otherwise a new order opens. Amounts are upgrade quotes at
-    the checkout time. Ids are hashes of the event id, so a re-run mints the
+    and replaced; otherwise a new order opens, as it always does without a user.
+    Amounts are upgrade quotes at the checkout time. Ids are hashes of the event id, so a re-run mints the
     same ids. Returns (report, new order_history, new vnpay_payments).
     """
     price = bounded_broadcast(plans.select("plan_id", "price"), MAX_DIMENSION_ROWS)
@@ -399,7 +406,7 @@ def checkout_run(
     latest = pend.groupBy("user_id", "plan_id").agg(
         F.max_by(F.struct("created_at", "order_id", "payment_id", "amount", "payment_url"), F.struct("created_at", "id")).alias("_p")
     )
-    live = c.where("_known")
+    live = c.where("_known AND user_id IS NOT NULL")
     seeds = latest.join(live.select("user_id", "plan_id").distinct(), ["user_id", "plan_id"], "left_semi").select(
         "user_id", "plan_id", F.col("_p.created_at").alias("created_at"), F.col("_p.order_id").alias("order_id"),
         F.col("_p.payment_id").alias("payment_id"), F.col("_p.amount").alias("amount"),
@@ -418,6 +425,10 @@ def checkout_run(
         "event_id long, user_id long, plan_id string, outcome string, amount long, order_id string, "
         "payment_id string, payment_url string, dropped_order_id string, dropped_payment_id string",
     )
+    nobody = c.where("_known AND user_id IS NULL").select(
+        "event_id", "user_id", "plan_id", F.lit("new").alias("outcome"), "amount", "order_id", "payment_id", "payment_url"
+    )
+    folded = folded.unionByName(nobody, allowMissingColumns=True)
     no_plan = c.where(~F.col("_known")).select(
         "event_id", "user_id", "plan_id", F.lit("no_plan").alias("outcome"), F.lit(None).cast("long").alias("amount"),
         F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("payment_id"),

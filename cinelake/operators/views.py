@@ -113,15 +113,14 @@ def approx_distinct_viewers(events: DataFrame, lg_config_k: int = 16) -> DataFra
     builds small sketches per movie and only sketches cross the shuffle. At
     lgConfigK=16 the relative standard error is about 0.4%, and sketches of
     small sets are exact coupon lists. Requests are exact distinct event ids.
+    Requests without a movie or a user count for neither.
     """
-    ev = events.where(F.col("movie_id").isNotNull())
-    sketches = ev.where(F.col("user_id").isNotNull()).groupBy("movie_id").agg(
-        F.hll_sketch_agg("user_id", lg_config_k).alias("_s")
-    )
+    ev = events.where(F.col("movie_id").isNotNull() & F.col("user_id").isNotNull())
+    sketches = ev.groupBy("movie_id").agg(F.hll_sketch_agg("user_id", lg_config_k).alias("_s"))
     views = ev.select("movie_id", "event_id").distinct().groupBy("movie_id").agg(F.count(F.lit(1)).alias("views"))
-    return views.join(sketches, "movie_id", "left").select(
+    return views.join(sketches, "movie_id").select(
         "movie_id",
-        F.coalesce(F.hll_sketch_estimate("_s").cast("double"), F.lit(0.0)).alias("viewers"),
+        F.hll_sketch_estimate("_s").cast("double").alias("viewers"),
         F.col("views").cast("long"),
     )
 

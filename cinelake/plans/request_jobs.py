@@ -100,18 +100,12 @@ def apply_profile_edits(spark: SparkSession, base_dir: str) -> DataFrame:
     return report
 
 
-def run_apply_profile_edits(spark: SparkSession, base_dir: str, users_out: str, tokens_path: str | None = None, tokens_out: str | None = None) -> None:
-    """Write the updated users table and, given a token table, copy changed emails into it."""
+def run_apply_profile_edits(spark: SparkSession, base_dir: str, users_out: str, tokens_out: str) -> None:
+    """Write the updated users table and the token rows with the changed emails."""
     t = Tables(spark, base_dir)
-    tokens = None
-    if tokens_path:
-        from cinelake.sources import schema
-
-        tokens = spark.read.schema(schema("tokens")).parquet(tokens_path)
-    _, users, new_tokens = changes.apply_profile_edits(req.requests(t.request_log, "profile_edit"), t.users, tokens)
+    _, users, tokens = changes.apply_profile_edits(req.requests(t.request_log, "profile_edit"), t.users, t.user_tokens)
     write_table(users, users_out)
-    if new_tokens is not None and tokens_out:
-        write_table(new_tokens, tokens_out)
+    write_table(tokens, tokens_out)
 
 
 # Reference SQL (DuckDB) for the default runs, over the tables as views under their names.

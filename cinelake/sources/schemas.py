@@ -70,6 +70,7 @@ _DDL = {
         "content string, rating double, gateway_id string, payer_id string, amount long, "
         "query string"
     ),
+    "user_tokens": "id long, user_id long, kind string, email string",
     "watch_history": (
         "user_id long, movie_id string, episode_id string, ip string, created_at timestamp_ntz"
     ),

@@ -315,7 +315,7 @@ def checkout(base_dir: str):
             out[c["event_id"]] = ("no_plan", None, None)
             continue
         k = (uid, plan)
-        p = latest.get(k)
+        p = latest.get(k) if uid is not None else None
         if p is not None and t - p["created_at"] < dt.timedelta(seconds=9):
             out[c["event_id"]] = ("reused", p["amount"], p["order"])
             continue

@@ -15,12 +15,12 @@ from tests.oracle import duck
 def test_distinct_viewers_within_three_percent(spark, base):
     exact = dict(
         duck(base).execute(
-            "SELECT movie_id, COUNT(DISTINCT user_id) FROM watch_events WHERE movie_id IS NOT NULL GROUP BY movie_id"
+            "SELECT movie_id, COUNT(DISTINCT user_id) FROM watch_events WHERE movie_id IS NOT NULL AND user_id IS NOT NULL GROUP BY movie_id"
         ).fetchall()
     )
     views = dict(
         duck(base).execute(
-            "SELECT movie_id, COUNT(DISTINCT event_id) FROM watch_events WHERE movie_id IS NOT NULL GROUP BY movie_id"
+            "SELECT movie_id, COUNT(DISTINCT event_id) FROM watch_events WHERE movie_id IS NOT NULL AND user_id IS NOT NULL GROUP BY movie_id"
         ).fetchall()
     )
     got = {r.movie_id: (r.viewers, r.views) for r in view_jobs.approx_distinct_viewers(spark, base).collect()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -94,6 +95,24 @@ def test_checkouts_match_replay(spark, base):
             assert (("new", made_by[r.order_id]) == ref) if r.order_id in made_by else (r.order_id == ref)
 
 
+def test_funnel_counts_what_each_run_decided(spark, base):
+    want = Counter()
+    for kind, step, taken in (
+        ("checkout", "checkouts", None),
+        ("checkout", "pending_orders", {i for i, v in models.checkout(base).items() if v[0] in ("new", "replaced")}),
+        ("vnpay_ipn", "settled_callbacks", {i for i, v in models.settle(base)[0].items() if v[2]}),
+        ("paypal_capture", "paypal_captures", {i for i, v in models.paypal(base)[0].items() if v[2] == "paid"}),
+    ):
+        plans = {i: plan for _, plan, _, i in models.settle(base)[1]} if kind == "vnpay_ipn" else None
+        for r in models.distinct_requests(models.table(base, "request_log"), {kind}):
+            if taken is None or r["event_id"] in taken:
+                want[plans[r["event_id"]] if plans else r["plan_id"], f"{r['ts']:%Y-%m}", step] += 1
+    rows = billing_jobs.plan_conversion_funnel(spark, base).collect()
+    got = {(r.plan_id, r.month, step): r[step] for r in rows for step in r.asDict() if step not in ("plan_id", "month") and r[step]}
+    assert got == want and len({(r.plan_id, r.month) for r in rows}) == len(rows)
+    assert all(r.pending_orders <= r.checkouts for r in rows)
+
+
 def test_checkout_urls_verify(spark, base):
     from pyspark.sql import functions as F
 

@@ -277,6 +277,26 @@ def test_checkout_reuse_window(spark):
     assert new_orders.count() == 1 and new_pay.count() == 1
 
 
+def test_checkouts_and_captures_without_a_user_stand_alone(spark):
+    plans = frame(spark, "plans", [{"plan_id": "P", "price": 165}])
+    subs = frame(spark, "subscriptions", [{"user_id": 1, "plan_id": "P", "is_active": True, "using_end": T0 + dt.timedelta(days=1)}])
+    log = frame(spark, "request_log", [
+        {"event_id": i, "ts": T0 + dt.timedelta(seconds=20 * i), "kind": "checkout", "plan_id": "P", "ip": "x"} for i in range(3)
+    ])
+    old = frame(spark, "order_history", [{"id": 1, "order_id": "O", "payment_id": "A", "plan_id": "P", "status": "PENDING", "created_at": T0}])
+    m = billing.Merchant("k", "T", "https://pay.example/p", "https://ret.example/r")
+    report, orders_, _ = billing.checkout_run(log, old, frame(spark, "vnpay_payments", []), subs, plans, m)
+    assert [r.outcome for r in report.collect()] == ["new"] * 3 and orders_.count() == 4
+    captures = frame(spark, "request_log", [
+        {"event_id": 1, "ts": T0, "kind": "paypal_capture", "user_id": 1, "plan_id": "P"},
+        {"event_id": 2, "ts": T0, "kind": "paypal_capture", "plan_id": "P"},
+        {"event_id": 3, "ts": T0, "kind": "paypal_capture", "plan_id": None},
+    ])
+    report, *_ = billing.book_paypal_captures(captures, subs, plans, old)
+    # a credit of 5.5 rounds away from zero
+    assert {r.event_id: (r.status, r.amount) for r in report.collect()} == {1: ("paid", 165 - 6 + 10_000), 2: ("paid", None), 3: ("no_plan", None)}
+
+
 def test_purchases_keep_running_periods(spark):
     subs = frame(spark, "subscriptions", [{"user_id": 1, "plan_id": "FREE", "is_active": True}])
     buys = spark.createDataFrame(

@@ -117,7 +117,10 @@ def test_account_writers(spark, scratch):
     verified = session_jobs.token_lifecycle(spark, BASE).where(F.col("outcome") == "verified").select("user_id").distinct()
     users = read(spark, f"{scratch}/users", "users")
     assert users.join(verified, "user_id").where("NOT is_verified").count() == 0
-    request_jobs.run_apply_profile_edits(spark, BASE, f"{scratch}/edited")
+    request_jobs.run_apply_profile_edits(spark, BASE, f"{scratch}/edited", f"{scratch}/edited_tokens")
     assert read(spark, f"{scratch}/edited", "users").count() == t.users.count()
+    moved = {r.user_id: r.email for r in request_jobs.apply_profile_edits(spark, BASE).where("email_changed").collect()}
+    want = {r.id: moved.get(r.user_id, r.email) for r in t.user_tokens.collect()}
+    assert moved and {r.id: r.email for r in read(spark, f"{scratch}/edited_tokens", "user_tokens").collect()} == want
     request_jobs.run_apply_favourite_changes(spark, BASE, f"{scratch}/fav")
     assert read(spark, f"{scratch}/fav", "favourites").count() == request_jobs.apply_favourite_changes(spark, BASE).count()
