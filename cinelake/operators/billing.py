@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.codec import fresh_code
 from cinelake.operators.fold import ordered_fold
 from cinelake.operators.gateway import payment_url
+from cinelake.operators.openings import openings
 from cinelake.operators.orders import PRORATE_DAYS, UPGRADE_FEE, quote_amount
 from cinelake.runtime import MAX_DIMENSION_ROWS, bounded_broadcast
 
@@ -21,6 +22,10 @@ REUSE_SECONDS = 9
 # Fixed VND per USD rate used to price PayPal captures.
 USD_RATE = 25_000
 
+# Keys with more events are spread over the cluster; one task steps through the others.
+MOST_FOLDED = 100_000
+_MOMENT = dt.timedelta(microseconds=1)
+
 _SUB_COLS = ("user_id", "plan_id", "is_active", "using_start", "using_end")
 
 
@@ -125,6 +130,14 @@ def settled_payments(verdicts: DataFrame, vnpay_payments: DataFrame) -> DataFram
     )
 
 
+def _split_busy(events: DataFrame, keys: list[str], most: int) -> tuple[DataFrame, DataFrame | None]:
+    """Events of ordinary keys, and those of keys with more than ``most`` events (None if there are none)."""
+    busy = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*keys).checkpoint()
+    if busy.isEmpty():
+        return events, None
+    return events.join(busy, keys, "left_anti"), events.join(busy, keys, "left_semi")
+
+
 def _purchase_machine(period: dt.timedelta):
     def machine(key):
         state = {"seeded": False}
@@ -166,6 +179,7 @@ def apply_purchases(
     purchases: DataFrame,
     period: dt.timedelta = PERIOD,
     order: tuple[str, ...] = ("ts", "event_id"),
+    most_folded: int = MOST_FOLDED,
 ) -> DataFrame:
     """The subscription snapshot after purchases (user_id, plan_id, ts, event_id) in order.
 
@@ -173,8 +187,15 @@ def apply_purchases(
     (end before the purchase) restarts for 30 days, a running one is kept.
     Users without a subscription row get none. Rows of users who bought
     nothing pass through without entering the fold; buyers' rows are folded
-    with their purchases, seeded from the snapshot.
+    with their purchases, seeded from the snapshot. Users with more than
+    ``most_folded`` purchases in time order are spread over many tasks.
     """
+    if order == ("ts", "event_id"):
+        purchases, busy = _split_busy(purchases, ["user_id"], most_folded)
+        if busy is not None:
+            theirs = subscriptions.join(busy.select("user_id").distinct(), "user_id", "left_semi")
+            others = subscriptions.join(busy.select("user_id").distinct(), "user_id", "left_anti")
+            return apply_purchases(others, purchases, period, order, most_folded).unionByName(_busy_subscriptions(theirs, busy, period))
     buyers = purchases.select("user_id").distinct()
     touched = subscriptions.join(buyers, "user_id", "left_semi")
     untouched = subscriptions.join(buyers, "user_id", "left_anti")
@@ -188,6 +209,18 @@ def apply_purchases(
     return untouched.unionByName(folded)
 
 
+def _busy_subscriptions(subscriptions: DataFrame, purchases: DataFrame, period: dt.timedelta) -> DataFrame:
+    """``apply_purchases`` for buyers whose purchases are spread over many tasks."""
+    seeded = purchases.join(subscriptions.select("user_id", (F.col("using_end") + F.lit(_MOMENT)).alias("opens_from")), "user_id")
+    opened = openings(seeded, ["user_id"], period + _MOMENT).where("at = opened_at")
+    start = opened.groupBy("user_id").agg(F.max("ts").alias("_start"))
+    last = purchases.groupBy("user_id").agg(F.max_by("plan_id", F.struct("ts", "event_id")).alias("_plan"))
+    return subscriptions.join(last, "user_id").join(start, "user_id", "left").select(
+        "user_id", F.col("_plan").alias("plan_id"), F.lit(True).alias("is_active"),
+        F.coalesce("_start", "using_start").alias("using_start"), F.coalesce(F.col("_start") + F.lit(period), "using_end").alias("using_end"),
+    )
+
+
 def usd_amount(amount) -> Decimal | None:
     """VND to USD at the fixed rate, the exact quotient rounded to three significant digits."""
     if amount is None:
@@ -238,28 +271,50 @@ def _capture_machine(period: dt.timedelta, fee: int, prorate_days: int):
     return machine
 
 
+def _busy_captures(captures: DataFrame, subscriptions: DataFrame, plans: DataFrame, period: dt.timedelta) -> DataFrame:
+    """The report of captures of users whose captures are spread over many tasks."""
+    price = bounded_broadcast(plans.select("plan_id", F.col("price").alias("_price")))
+    paid = captures.join(price, "plan_id")
+    subs = subscriptions.select("user_id", F.lit(True).alias("_seeded"), F.col("plan_id").alias("_first_plan"), "using_end")
+    seeded = paid.join(subs, "user_id", "left").withColumn("opens_from", F.col("using_end") + F.lit(_MOMENT))
+    placed = openings(seeded, ["user_id"], period + _MOMENT).join(seeded.drop("ts", "user_id", "opens_from"), "event_id").checkpoint()
+    # what a capture finds: the plan of the capture before it, and the period that one fell into
+    opened = placed.where("at = opened_at").select("user_id", "opened_at", (F.col("ts") + F.lit(period)).alias("_end"))
+    before = placed.select("user_id", "opened_at", (F.col("at") + 1).alias("at"), F.col("plan_id").alias("_plan"))
+    found = placed.drop("opened_at").join(before.join(opened, ["user_id", "opened_at"], "left").drop("opened_at"), ["user_id", "at"], "left")
+    found = found.withColumn("_plan", F.when(F.col("at") > 1, F.col("_plan")).otherwise(F.col("_first_plan")))
+    current = price.select(F.col("plan_id").alias("_plan"), F.col("_price").alias("_current"))
+    _, _, quote = quote_amount(F.col("_price"), F.col("_current"), F.coalesce("_end", "using_end"), F.col("ts"))
+    quoted = found.join(current, "_plan", "left").withColumn("amount", F.when(F.col("_seeded") & F.col("_current").isNotNull(), quote))
+    usd = F.udf(usd_amount, "decimal(18,8)", useArrow=True)
+    done = quoted.select("event_id", "user_id", "plan_id", "ts", F.lit("paid").alias("status"), "amount", usd("amount").alias("amount_usd"))
+    rest = captures.join(price, "plan_id", "left_anti").select("event_id", "user_id", "plan_id", "ts", F.lit("no_plan").alias("status"))
+    return done.unionByName(rest, allowMissingColumns=True)
+
+
 def book_paypal_captures(
-    captures: DataFrame, subscriptions: DataFrame, plans: DataFrame, orders: DataFrame, period: dt.timedelta = PERIOD
+    captures: DataFrame, subscriptions: DataFrame, plans: DataFrame, orders: DataFrame, period: dt.timedelta = PERIOD, most_folded: int = MOST_FOLDED
 ):
     """Book captured PayPal payments in (ts, event_id) order.
 
     A capture of an unknown plan is 'no_plan' and writes nothing. Otherwise it
     is 'paid': the amount is the upgrade quote at the capture time against the
     subscription as left by earlier captures (null without a quote), and the
-    capture is a purchase. Returns (report, new PAID orders, payment rows,
-    new subscriptions, purchases). The plan price list (a small dimension) rides on each
+    capture is a purchase for ``apply_purchases``. Returns (report, new PAID
+    orders, payment rows, purchases). The plan price list (a small dimension) rides on each
     capture as a map from a one-row aggregate, so the fold needs no driver
     round trip.
     """
     cap = captures.select("event_id", "ts", "user_id", "plan_id", "gateway_id", "email", "payer_id")
     prices = plans.agg(F.map_from_entries(F.collect_list(F.struct("plan_id", "price")))).scalar()
-    seeds = subscriptions.join(cap.select("user_id").distinct(), "user_id", "left_semi")
-    stream = _sub_stream(seeds, cap.where(F.col("user_id").isNotNull())).withColumn("_prices", F.when(~F.col("_seed"), prices))
+    users, busy = _split_busy(cap.where(F.col("user_id").isNotNull()), ["user_id"], most_folded)
+    seeds = subscriptions.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    stream = _sub_stream(seeds, users).withColumn("_prices", F.when(~F.col("_seed"), prices))
     report = ordered_fold(
         stream,
         ["user_id"],
         [F.col("_seed").desc(), "ts", "event_id"],
-        _capture_machine(PERIOD if period is None else period, UPGRADE_FEE, PRORATE_DAYS),
+        _capture_machine(period, UPGRADE_FEE, PRORATE_DAYS),
         "event_id long, user_id long, plan_id string, ts timestamp_ntz, status string, amount long, amount_usd decimal(18,8)",
     )
     # without a user there is no subscription to price against or to extend
@@ -269,6 +324,8 @@ def book_paypal_captures(
         F.lit(None).cast("long").alias("amount"), F.lit(None).cast("decimal(18,8)").alias("amount_usd"),
     )
     report = report.unionByName(nobody)
+    if busy is not None:
+        report = report.unionByName(_busy_captures(busy, subscriptions, plans, period))
     paid = report.where(F.col("status") == "paid").join(cap.select("event_id", "gateway_id", "email", "payer_id"), "event_id")
     last_id = orders.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     new_orders = paid.select(
@@ -284,9 +341,8 @@ def book_paypal_captures(
         "amount_usd", F.col("ts").alias("created_at"),
     )
     purchases = report.where(F.col("status") == "paid").select("user_id", "plan_id", "ts", "event_id")
-    subs = apply_purchases(subscriptions, purchases, period)
     out = report.select("event_id", "user_id", "plan_id", "status", "amount", "amount_usd")
-    return out, new_orders, payments, subs, purchases
+    return out, new_orders, payments, purchases
 
 
 class Merchant:
@@ -367,6 +423,24 @@ def _checkout_machine(reuse: dt.timedelta):
     return machine
 
 
+def _busy_checkouts(checkouts: DataFrame, pending: DataFrame, reuse: dt.timedelta) -> DataFrame:
+    """What becomes of checkouts of users and plans whose checkouts are spread over many tasks."""
+    keys, order = ["user_id", "plan_id"], ["order_id", "payment_id", "amount", "payment_url"]
+    stored = pending.select(*keys, F.struct(*order).alias("_stored"), (F.col("created_at") + F.lit(reuse)).alias("opens_from"))
+    seeded = checkouts.join(stored, keys, "left")
+    placed = openings(seeded, keys, reuse).drop("ts", *keys).join(seeded.select("event_id", *keys, "_stored", F.struct(*order).alias("_own")), "event_id").checkpoint()
+    opened = placed.where("at = opened_at").select(*keys, "opened_at", F.col("_own").alias("_order"))
+    reused = placed.where(F.col("opened_at").isNull() | (F.col("at") != F.col("opened_at"))).join(opened, [*keys, "opened_at"], "left")
+    reused = reused.select("event_id", *keys, F.lit("reused").alias("outcome"), F.coalesce("_order", "_stored").alias("_o"))
+    before = placed.select(*keys, (F.col("at") + 1).alias("at"), "opened_at").join(opened, [*keys, "opened_at"]).drop("opened_at")
+    made = placed.where("at = opened_at").join(before, [*keys, "at"], "left").withColumn("_old", F.coalesce("_order", "_stored"))
+    made = made.select(
+        "event_id", *keys, F.when(F.col("_old").isNull(), "new").otherwise("replaced").alias("outcome"), F.col("_own").alias("_o"),
+        F.col("_old.order_id").alias("dropped_order_id"), F.col("_old.payment_id").alias("dropped_payment_id"),
+    )
+    return made.unionByName(reused, allowMissingColumns=True).select("*", "_o.*").drop("_o")
+
+
 def checkout_run(
     checkouts: DataFrame,
     orders: DataFrame,
@@ -375,6 +449,7 @@ def checkout_run(
     plans: DataFrame,
     merchant: Merchant,
     reuse_seconds: int = REUSE_SECONDS,
+    most_folded: int = MOST_FOLDED,
 ):
     """Turn gateway checkouts into pending orders with signed payment URLs.
 
@@ -406,7 +481,8 @@ def checkout_run(
     latest = pend.groupBy("user_id", "plan_id").agg(
         F.max_by(F.struct("created_at", "order_id", "payment_id", "amount", "payment_url"), F.struct("created_at", "id")).alias("_p")
     )
-    live = c.where("_known AND user_id IS NOT NULL")
+    reuse = dt.timedelta(seconds=reuse_seconds)
+    live, busy = _split_busy(c.where("_known AND user_id IS NOT NULL"), ["user_id", "plan_id"], most_folded)
     seeds = latest.join(live.select("user_id", "plan_id").distinct(), ["user_id", "plan_id"], "left_semi").select(
         "user_id", "plan_id", F.col("_p.created_at").alias("created_at"), F.col("_p.order_id").alias("order_id"),
         F.col("_p.payment_id").alias("payment_id"), F.col("_p.amount").alias("amount"),
@@ -421,7 +497,7 @@ def checkout_run(
         seeds.unionByName(evs),
         ["user_id", "plan_id"],
         [F.col("_seed").desc(), "ts", "event_id"],
-        _checkout_machine(dt.timedelta(seconds=reuse_seconds)),
+        _checkout_machine(reuse),
         "event_id long, user_id long, plan_id string, outcome string, amount long, order_id string, "
         "payment_id string, payment_url string, dropped_order_id string, dropped_payment_id string",
     )
@@ -429,6 +505,9 @@ def checkout_run(
         "event_id", "user_id", "plan_id", F.lit("new").alias("outcome"), "amount", "order_id", "payment_id", "payment_url"
     )
     folded = folded.unionByName(nobody, allowMissingColumns=True)
+    if busy is not None:
+        stored = latest.select("user_id", "plan_id", "_p.*")
+        folded = folded.unionByName(_busy_checkouts(busy, stored, reuse))
     no_plan = c.where(~F.col("_known")).select(
         "event_id", "user_id", "plan_id", F.lit("no_plan").alias("outcome"), F.lit(None).cast("long").alias("amount"),
         F.lit(None).cast("string").alias("order_id"), F.lit(None).cast("string").alias("payment_id"),
