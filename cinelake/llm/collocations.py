@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.llm.tables import settle
+from cinelake.llm.tables import release_memory, settle
 from cinelake.llm.words import chunks, mix, span_hashes, text_bytes
 
 LONGEST = 4  # words in a phrase
@@ -122,6 +122,7 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
     """Packed suffixes, their number ``n``, and the leading words (as hashes) of many of them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         held, size = [], 0
         for batch in batches:
             for part in chunks(batch, "_text", CHUNK_BYTES):
@@ -129,7 +130,7 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
                 size += part.column("_text").nbytes
                 if size >= CHUNK_BYTES:
                     yield merged(held)
-                    pa.default_memory_pool().release_unused()
+                    release_memory()
                     held, size = [], 0
         if held:
             yield merged(held)
@@ -234,7 +235,7 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), phrases, pa.array(size.astype(np.int32)), pa.array(f)], names=names)
                 yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([""]), pa.array([0], pa.int32()), pa.array([weight[own].sum()])], names=names)
         del rows, lists, words, ids, keys
-        pa.default_memory_pool().release_unused()  # the next task's worker may be another one
+        release_memory()
 
     names = ["lang", "phrase", "size", "f"]
     parts = _route(blocks, tasks, hot).mapInArrow(run, "lang string, phrase string, size int, f long")

@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.tables import release_memory
 from cinelake.llm.words import chunks
 
 MARK = "▁"  # stands for a space
@@ -176,6 +177,7 @@ def encode_table(docs: DataFrame, model_file: str, key: str = "doc_id", text: st
     """``key`` and ``ids`` (with the end id) of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         coder = pieces(model_file)
         for batch in batches:
             for part in chunks(batch, "_text"):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.runtime import apply_required_conf, checkpoint_root, scratch_path, ship_package_code
@@ -31,3 +34,15 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release_memory() -> None:
+    """Give back to the system what earlier tasks of this Python worker have freed.
+
+    Workers outlive their tasks and keep freed memory for later ones, which adds
+    up with what the next step of an executor needs.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
