@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import components
-from cinelake.llm.tables import settle
+from cinelake.llm.tables import release_memory, settle
 from cinelake.llm.words import chunks, mix, shingles, split_words
 
 LIST_COST = 8  # reading and checking an inverted list, in subsets enumerated
@@ -67,6 +67,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """Each document's set: its size, its signature, and its shingles once per task and distinct set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
         seen: set[int] = set()
         for batch in batches:
             for part in chunks(batch, "_text"):
@@ -88,6 +89,7 @@ def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
 
 def _parts(batches: Iterator[pa.RecordBatch], size: int = 500_000) -> Iterator[pa.RecordBatch]:
     """Batches of sets in slices of about ``size`` shingles, which bounds the arrays made from them."""
+    release_memory()
     for batch in batches:
         ends, at = np.cumsum(batch.column("n").to_numpy()), 0
         while at < batch.num_rows:
