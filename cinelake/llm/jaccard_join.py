@@ -299,26 +299,36 @@ def _block_links(unit: pa.Table, percent: int) -> pa.Table:
 
 
 def _cluster_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links inside clusters: small ones packed together, large ones cut into blocks of bounded size."""
-    rows = sets.join(members.withColumnsRenamed({"node": "sig", "root": "cluster"}), "sig")
+    """Links inside clusters: small ones packed together, large ones cut into blocks of bounded size.
+
+    One of the rows that hold a set is picked, and its place is found, from
+    narrow rows alone; the shingles are moved once, to the blocks that need them.
+    """
+    clusters = members.withColumnsRenamed({"node": "sig", "root": "cluster"})
+    rows = _only(sets.select("sig", "n", "row"), clusters.select("sig")).groupBy("sig").agg(F.min("n").alias("n"), F.min("row").alias("row"))
+    rows = settle(rows.join(clusters, "sig").select("row", "n", "cluster"), "picked")
+    packs = (rows.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
     blocks = rows.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    packs = (sets.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
     large = F.col("blocks") > 1
+    places = rows.join(blocks, "cluster").select("row", "blocks", large.alias("large"), F.when(large, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(packs))).alias("pack"))
     units = (
-        rows.join(blocks, "cluster")
+        sets.select("row", "sig", "shingles")
+        .join(_small(settle(places, "places")), "row")
         .withColumn("block", F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select(
-            large.alias("large"), F.when(large, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(packs))).alias("pack"),
-            F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "sig", "shingles",
-        )
+        .select("large", "pack", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "sig", "shingles")
     )
     return units.groupBy("large", "pack", "low", "high").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
 
 
+def _small(rows: DataFrame) -> DataFrame:
+    """Narrow rows, to be broadcast if they are few."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def _only(sets: DataFrame, names: DataFrame) -> DataFrame:
     """The sets whose signatures are in a table, which is broadcast if it is small."""
-    return sets.join(F.broadcast(names) if names.count() <= BROADCAST_ROWS else names, "sig", "left_semi")
+    return sets.join(_small(names), "sig", "left_semi")
 
 
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
@@ -329,7 +339,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     at least ``percent`` times the shingles in either. Null and empty texts
     have no shingles and link with nothing. Repeated rows stay, in one group.
     """
-    every = settle(shingle_sets(docs, key, text, words), "shingles")
+    every = settle(shingle_sets(docs, key, text, words).withColumn("row", F.monotonically_increasing_id()), "shingles")
     sets = every.where(F.col("shingles").isNotNull())
     limit = light_limit(percent)
     # a light set may still link with a heavy one
@@ -338,8 +348,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     crowded = settle(meetings.where("least = 0").select(F.explode(F.array("a", "b")).alias("sig")).distinct(), "crowded")
     again = settle(_meetings(_part_postings(_only(heavy, crowded), percent), percent), "meetings")
     clusters = settle(components(meetings.where("least > 0").unionByName(again)), "clusters")
-    found = settle(_only(heavy, clusters.select(F.col("node").alias("sig"))).groupBy("sig").agg(F.first("n").alias("n"), F.first("shingles").alias("shingles")), "sets")
-    links = _light_links(sets, limit, percent).unionByName(_cluster_links(clusters, found, percent))
+    links = _light_links(sets, limit, percent).unionByName(_cluster_links(clusters, heavy, percent))
     groups = settle(components(links), "groups")
     rows = every.select("_key", "n", "sig").join(groups, F.col("sig") == F.col("node"), "left").withColumn("_group", F.coalesce("root", "sig")).drop("node", "root")
     rows = settle(rows, "members")
@@ -356,6 +365,4 @@ def keep_one(docs: DataFrame, key: str = "doc_id", text: str = "text", words: in
     """
     groups = similar_groups(docs, key, text, words, percent)
     gone = settle(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
-    if gone.count() <= BROADCAST_ROWS:
-        gone = F.broadcast(gone)
-    return docs.join(gone, key, "left_anti").select(docs.columns)
+    return docs.join(_small(gone), key, "left_anti").select(docs.columns)
