@@ -36,14 +36,26 @@ RUN = 8  # tokens from which a repeated run is boilerplate; a shorter block must
 
 MAIN, OPEN, SIDE = 0, 1, 2  # inside an article; undecided; named as something else
 
+_REST = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+"  # of a tag after its name; quotes count only where a value begins
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(script|style|noscript|template|svg|title|textarea|select|iframe|object)(?=[\s/>]){_REST}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z)|\Z)"
+    rf"|<(/?)([a-z][^\s/>]*)({_REST})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",  # a tag cut off by the page's end is no text
     re.S | re.I,
 )
-_NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_ATTRIBUTE = re.compile(r"([^\s=/>]+)\s*+(?:=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_NAMING = frozenset("class id role".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
+_CLOSES_P = frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
+    " header hr main menu nav ol p pre section table ul".split()
+)
+# elements that end where one of the same kind begins, and what such a pair may not reach across
+_ENDED_BY_NEXT = {
+    "li": ("li", "ul ol menu"), "dt": ("dt dd", "dl"), "dd": ("dt dd", "dl"), "option": ("option", "datalist"),
+    "td": ("td th", "tr table"), "th": ("td th", "tr table"), "tr": ("tr", "table"),
+}
 _MAIN = frozenset("article main".split())
 _WHOLE = frozenset("html body".split())
 _SIDE = frozenset("nav header footer aside form button dialog menu".split())
@@ -58,12 +70,28 @@ def _kind(tag: str, rest: str, around: int) -> int:
         return SIDE
     if tag in _MAIN or tag in _WHOLE:  # their names tell of the page's layout
         return MAIN if tag in _MAIN else around
-    names = {w for m in _NAMED.finditer(rest) for w in (m[1] or m[2] or m[3] or "").lower().split()} if rest else ()
+    names = {w for m in _ATTRIBUTE.finditer(rest) if m[1].lower() in _NAMING for w in (m[2] or m[3] or m[4] or "").lower().split()} if rest else ()
     if not _SIDE_NAMES.isdisjoint(names):
         return SIDE
     return MAIN if "main" in names or "article" in names else around
 
 
+def _ended(tag: str, around: list[tuple[str, int]]) -> int:
+    """How many of the open elements stay open when ``tag`` begins: pages may leave out the end tags of some."""
+    if tag in _CLOSES_P:
+        ended, across = ("p",), ("button", "table", "td", "th")
+    elif tag in _ENDED_BY_NEXT:
+        ended, across = (names.split() for names in _ENDED_BY_NEXT[tag])
+    else:
+        return len(around)
+    for i in range(len(around) - 1, 0, -1):
+        if around[i][0] in ended:
+            return i
+        if around[i][0] in across:
+            break
+    return len(around)
+
+
 def blocks(page: str | None) -> list[tuple[str, int]]:
     """The page's blocks of text in order, each with its kind; white space in a block is one space."""
     out: list[tuple[str, int]] = []
@@ -84,6 +112,9 @@ def blocks(page: str | None) -> list[tuple[str, int]]:
         tag = (m[3] or "").lower()
         if not tag:
             continue
+        if not m[2] and (left := _ended(tag, around)) < len(around):
+            close()
+            del around[left:]
         kind = around[-1][1] if m[2] or tag in _VOID else _kind(tag, m[4], around[-1][1])
         if tag not in _INLINE or kind != around[-1][1]:
             close()
@@ -117,10 +148,11 @@ def repeated(tokens: np.ndarray, page: np.ndarray, block: np.ndarray, run: int =
         after = np.concatenate([rank[step:] + 1, np.zeros(step, np.int64)])
         rank = np.unique(rank * (n + 1) + after, return_inverse=True)[1].astype(np.int64)
         length += step
-    order = np.lexsort((page, rank))
     whole = np.zeros(n, bool)
     whole[: n - run + 1] = block[: n - run + 1] == block[run - 1 :]
-    same = (rank[order][1:] == rank[order][:-1]) & (page[order][1:] != page[order][:-1]) & whole[order][1:] & whole[order][:-1]
+    order = np.flatnonzero(whole)  # runs that end with their block or before
+    order = order[np.lexsort((page[order], rank[order]))]
+    same = (rank[order][1:] == rank[order][:-1]) & (page[order][1:] != page[order][:-1])
     many = np.isin(rank, rank[order][1:][same]) & whole
     for k in range(run):
         covered[k:] |= many[: n - k]
@@ -178,6 +210,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     Where a page marks its article, the text is the article's blocks without
     those named as something else. Elsewhere it is all blocks that are neither
     so named nor repeated on the host. Null and empty pages have an empty text.
+    Pages without a host, null urls among them, are not compared with each other.
     """
     kind = pages.schema[key].dataType.simpleString()
 
@@ -202,7 +235,11 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
                 yield pa.RecordBatch.from_arrays([part.column("_host").take(pa.array(owner)), part.column("_part").take(pa.array(owner)), pa.array(run), pa.array(same)], names=["_host", "_part", "run", "same"])
 
     def extract(group: pa.Table, common: pa.Table | None = None) -> pa.Table:
-        found = _host_texts([list(zip(t, k)) for t, k in zip(group["texts"].to_pylist(), group["kinds"].to_pylist())], None if common is None else common["run"].to_numpy())
+        found = [list(zip(t, k)) for t, k in zip(group["texts"].to_pylist(), group["kinds"].to_pylist())]
+        if group.num_rows and not group["_host"][0].as_py():
+            found = [text for page in found for text in _host_texts([page])]
+        else:
+            found = _host_texts(found, None if common is None else common["run"].to_numpy())
         return pa.table({"_key": group["_key"], "_url": group["_url"], "text": pa.array(found, pa.string()), "n_chars": pa.array([len(t) for t in found], pa.int64())})
 
     rows = pages.select(F.col(key).alias("_key"), F.col(url).alias("_url"), url_host(F.col(url)).alias("_host"), F.col(page).alias("_html"))
@@ -214,7 +251,7 @@ def main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: st
     cuts = rows.select("_key", "_url", "_host", "_part", "_html").mapInArrow(cut, f"_key {kind}, _url string, _host string, _part int, texts array<string>, kinds array<int>")
     groups, result = cuts.groupBy("_host", "_part"), f"_key {kind}, _url string, text string, n_chars long"
     if busy:
-        spread = rows.where("_parts > 1").select("_host", "_part", "_html").mapInArrow(runs, "_host string, _part int, run long, same long")
+        spread = rows.where("_parts > 1 and _host <> ''").select("_host", "_part", "_html").mapInArrow(runs, "_host string, _part int, run long, same long")
         common = spread.groupBy("_host", "run").agg(F.min("same").alias("a"), F.max("same").alias("b"), F.collect_set("_part").alias("parts")).where("a <> b")
         common = common.select("_host", F.explode("parts").alias("_part"), "run")
         done = groups.cogroup(common.groupBy("_host", "_part")).applyInArrow(lambda group, common: extract(group, common), result)

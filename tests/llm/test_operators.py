@@ -134,6 +134,57 @@ def test_layout_names_do_not_hide_the_text(page):
     assert [(text, kind != html_text.SIDE) for text, kind in html_text.blocks(page)] == [("Text", True)]
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<svg/><p>Story", "Story"),
+        ("<script src='a.js' /><p>Story<script>x = '<p>no'</script>", "Story"),
+        ("<svg viewBox='0 0 1 1'><text>no</text></svg>Story<title", "Story"),
+        ("<title-card>Story</title-card><p>goes on", "Story goes on"),
+        ("<p class=notice>Ad<p>Story", "Story"),
+        ("<p class=notice>Ad<h2>Story</h2>", "Story"),
+        ("<ul><li class=ad>Ad<li>Story<ul><li>goes<li>on</ul></ul>", "Story goes on"),
+        ("<table><tr><td class=ad>Ad<td>Story<tr><td>goes on</table>", "Story goes on"),
+        ("<p title=don't>Story</p><p>isn't over</p>", "Story isn't over"),
+        ("<p data-id=notice title='class=ad'>Story</p>", "Story"),
+        ("<a title=\"a > b\">Story</a>", "Story"),
+        ("<p title=\"never closed>Story", "Story"),
+        ("<div class=ad><p>Ad</p>Ad</div>Story", "Story"),
+    ],
+)
+def test_loose_markup_keeps_the_text(page, text):
+    assert " ".join(text for text, kind in html_text.blocks(page) if kind != html_text.SIDE) == text
+
+
+def test_a_long_page_of_cut_off_tags_is_read_once():
+    assert html_text.blocks("Story" + "<a x='" * 200_000) == html_text.blocks("Story" + "<p " * 200_000) == [("Story", html_text.OPEN)]
+
+
+def test_pages_without_a_host_are_not_compared(spark, monkeypatch):
+    line = "<p>The same line of ten words stands on each page</p>"
+    for size in (2000, 2):  # in one group, and in several
+        monkeypatch.setattr(html_text, "GROUP_PAGES", size)
+        rows = [(i, [None, "", "no address"][i % 3], f"{line}<p>Page {i}") for i in range(9)]
+        got = {r.page_id: r.text for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+        assert got == {i: f"The same line of ten words stands on each page Page {i}" for i in range(9)}
+
+
+def test_repeated_runs_equal_a_search_of_all_pairs():
+    rnd = random.Random(8)
+    np = html_text.np
+    for _ in range(200):
+        size = [rnd.randint(1, 9) for _ in range(rnd.randint(1, 8))]
+        owner = [rnd.randrange(3) for _ in size]
+        tokens = [[rnd.randrange(2) for _ in range(n)] for n in size]
+        want = [[False] * n for n in size]
+        for a, b in ((a, b) for a in range(len(size)) for b in range(len(size)) if owner[a] != owner[b]):
+            for i in range(size[a] - 2):
+                if any(tokens[a][i : i + 3] == tokens[b][j : j + 3] for j in range(size[b] - 2)):
+                    want[a][i : i + 3] = [True] * 3
+        got = html_text.repeated(np.array(sum(tokens, [])), np.repeat(owner, size), np.repeat(np.arange(len(size)), size), run=3)
+        assert got.tolist() == sum(want, [])
+
+
 def test_pieces_equal_the_library(docs):
     import sentencepiece
 
