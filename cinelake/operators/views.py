@@ -246,3 +246,27 @@ def viewer_retention(events: DataFrame, users: DataFrame) -> DataFrame:
     )
     sizes = signed.groupBy("cohort").agg(F.count(F.lit(1)).alias("users"))
     return viewers.join(sizes, "cohort").select("cohort", "month_offset", "users", "viewers", (F.col("viewers") / F.col("users")).alias("retention"))
+
+
+def episode_drop_off(events: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Per episode of every watched movie: its viewers, how many came this far, and how many went no further.
+
+    A viewer stops at the highest episode they viewed. Whoever stops at an
+    episode has reached all before it, so ``reached`` is a running sum over the
+    movie's episodes; no window runs over the view log.
+    """
+    key = ["movie_id", "episode_number"]
+    there = episodes.select(*key).where("movie_id is not null and episode_number is not null").distinct()
+    seen = events.where("user_id is not null").select("user_id", *key).distinct().join(there, key, "left_semi")
+    viewers = seen.groupBy(*key).agg(F.count(F.lit(1)).alias("viewers"))
+    last = seen.groupBy("user_id", "movie_id").agg(F.max("episode_number").alias("episode_number"))
+    stopped = last.groupBy(*key).agg(F.count(F.lit(1)).alias("stopped"))
+    movie = Window.partitionBy("movie_id")
+    onwards = movie.orderBy(F.desc("episode_number")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        there.join(viewers, key, "left").join(stopped, key, "left").fillna(0, ["viewers", "stopped"])
+        .withColumn("reached", F.sum("stopped").over(onwards))
+        .withColumn("_audience", F.sum("stopped").over(movie))
+        .where("_audience > 0")
+        .select(*key, "viewers", "reached", "stopped", F.when(F.col("reached") > 0, F.col("stopped") / F.col("reached")).alias("drop_off"))
+    )

@@ -51,4 +51,5 @@ ORACLE_SQL: dict[str, str] = {
     "monthly_plan_revenue": revenue_jobs.MONTHLY_PLAN_REVENUE_SQL,
     "daily_watch_activity": view_jobs.DAILY_WATCH_ACTIVITY_SQL,
     "viewing_sessions": view_jobs.VIEWING_SESSIONS_SQL,
+    "episode_drop_off": view_jobs.EPISODE_DROP_OFF_SQL,
 }

@@ -211,3 +211,24 @@ def related_movies(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame
     """For every viewed movie, the ``k`` movies that share most of its viewers."""
     t = Tables(spark, base_dir)
     return audience.related_movies(t.watch_events, t.movies, k)
+
+
+EPISODE_DROP_OFF_SQL = """
+WITH e AS (SELECT DISTINCT movie_id, episode_number FROM episodes), s AS (
+  SELECT DISTINCT w.user_id, e.movie_id, e.episode_number
+  FROM watch_events w JOIN e ON w.movie_id = e.movie_id AND w.episode_number = e.episode_number WHERE w.user_id IS NOT NULL
+), l AS (SELECT user_id, movie_id, max(episode_number) AS last FROM s GROUP BY ALL), c AS (
+  SELECT e.movie_id, e.episode_number,
+    count(DISTINCT s.user_id) FILTER (s.episode_number = e.episode_number) AS viewers,
+    count(DISTINCT s.user_id) FILTER (s.episode_number >= e.episode_number) AS reached,
+    count(DISTINCT s.user_id) FILTER (l.last = e.episode_number) AS stopped
+  FROM e JOIN s ON s.movie_id = e.movie_id JOIN l ON l.user_id = s.user_id AND l.movie_id = s.movie_id GROUP BY ALL
+)
+SELECT *, CASE WHEN reached > 0 THEN stopped / reached END AS drop_off FROM c
+"""
+
+
+def episode_drop_off(spark: SparkSession, base_dir: str) -> DataFrame:
+    """At which episode the viewers of every watched movie or series stop watching."""
+    t = Tables(spark, base_dir)
+    return views.episode_drop_off(t.watch_events, t.episodes)
