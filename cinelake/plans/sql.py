@@ -52,4 +52,5 @@ ORACLE_SQL: dict[str, str] = {
     "daily_watch_activity": view_jobs.DAILY_WATCH_ACTIVITY_SQL,
     "viewing_sessions": view_jobs.VIEWING_SESSIONS_SQL,
     "episode_drop_off": view_jobs.EPISODE_DROP_OFF_SQL,
+    "paywall_conversions": view_jobs.PAYWALL_CONVERSIONS_SQL,
 }

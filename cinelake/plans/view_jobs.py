@@ -6,7 +6,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.operators import audience, views
+from cinelake.operators import audience, paywall, views
+from cinelake.runtime import checkpoint_root
 from cinelake.sources import Tables, write_table
 
 
@@ -232,3 +233,34 @@ def episode_drop_off(spark: SparkSession, base_dir: str) -> DataFrame:
     """At which episode the viewers of every watched movie or series stop watching."""
     t = Tables(spark, base_dir)
     return views.episode_drop_off(t.watch_events, t.episodes)
+
+
+PAYWALL_CONVERSIONS_SQL = """
+WITH RECURSIVE p AS (SELECT user_id, paid_at, id, amount FROM order_history WHERE status = 'PAID' AND paid_at IS NOT NULL), o AS (
+  SELECT user_id, min(paid_at) AS ts FROM p GROUP BY user_id
+  UNION ALL
+  SELECT o.user_id, min(p.paid_at) FROM o JOIN p ON p.user_id = o.user_id AND p.paid_at > o.ts + INTERVAL 30 DAY GROUP BY o.user_id
+), b AS (
+  SELECT o.user_id, o.ts, arg_min(p.amount, p.id) AS amount FROM o JOIN p ON p.user_id = o.user_id AND p.paid_at = o.ts GROUP BY ALL
+), r AS (
+  SELECT DISTINCT event_id, ts, user_id, movie_id FROM watch_events w
+  WHERE user_id IS NOT NULL AND movie_id IN (SELECT movie_id FROM movies WHERE is_premium)
+    AND NOT EXISTS (SELECT 1 FROM o WHERE o.user_id = w.user_id AND w.ts >= o.ts AND w.ts <= o.ts + INTERVAL 30 DAY)
+), l AS (
+  SELECT b.user_id, b.ts, b.amount, max({'ts': r.ts, 'event_id': r.event_id, 'movie_id': r.movie_id}) AS last
+  FROM b JOIN r ON r.user_id = b.user_id AND r.ts < b.ts GROUP BY ALL
+), c AS (
+  SELECT last.movie_id AS movie_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers, sum(amount)::BIGINT AS revenue
+  FROM l WHERE last.ts >= ts - INTERVAL 7 DAY GROUP BY ALL
+), n AS (SELECT movie_id, count(*) AS requests, count(DISTINCT user_id) AS viewers FROM r GROUP BY ALL)
+SELECT movie_id, requests, viewers, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers,
+  coalesce(revenue, 0) AS revenue, coalesce(buyers, 0) / viewers AS conversion
+FROM n LEFT JOIN c USING (movie_id)
+"""
+
+
+def paywall_conversions(spark: SparkSession, base_dir: str, days: int = 7) -> DataFrame:
+    """How many viewers each premium movie turned away at the paywall, and how many then bought a plan."""
+    checkpoint_root(spark)
+    t = Tables(spark, base_dir)
+    return paywall.paywall_conversions(t.watch_events, t.movies, t.order_history, days)
