@@ -21,6 +21,9 @@ entered, so the counts for it may be rough; the links do not depend on them.
 
 Equal sets are one node, so copies are never compared. Links are emitted as
 far as they connect something new, never as all pairs of a group.
+
+Between steps a set is kept and moved as one text that has it. Compressed text
+takes a fraction of the room of its hashes, and finding those again is quick.
 """
 
 from __future__ import annotations
@@ -34,8 +37,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.components import components
-from cinelake.llm.tables import release_memory, settle
-from cinelake.llm.words import chunks, mix, shingles, split_words
+from cinelake.llm.tables import discard, release_memory, settle
+from cinelake.llm.words import chunks, mix, shingles, split_words, text_bytes
 
 LIST_COST = 8  # reading and checking an inverted list, in subsets enumerated
 LONG_LIST = 64  # pairs are not listed for a longer list
@@ -63,28 +66,36 @@ def light_limit(percent: int) -> int:
     return size
 
 
+def _sets(texts: pa.RecordBatch | pa.Table, words: int, column: str = "text") -> list[np.ndarray]:
+    """The distinct shingles of every text, sorted."""
+    out = []
+    for batch in texts.to_batches() if isinstance(texts, pa.Table) else [texts]:
+        for part in chunks(batch, column):
+            runs, first = shingles(split_words(part.column(column), lower=True), words)
+            out += [np.unique(runs[a:b]).view(np.int64) for a, b in zip(first, first[1:])]
+    return out
+
+
 def shingle_sets(docs: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """Each document's set: its size, its signature, and its shingles once per task and distinct set."""
+    """Each document's set: its size ``n``, its signature, and the text once per task and distinct set; ``bulk`` is the room it takes, in shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
         seen: set[int] = set()
         for batch in batches:
             for part in chunks(batch, "_text"):
-                runs, first = shingles(split_words(part.column("_text"), lower=True), words)
-                sets = [np.unique(runs[a:b]) for a, b in zip(first, first[1:])]
+                sets = [s.view(np.uint64) for s in _sets(part, words, "_text")]
                 sizes = np.array([len(s) for s in sets], np.int64)
                 names = [int(mix(np.array([np.add.reduce(mix(s)) + np.uint64(len(s))], np.uint64)).view(np.int64)[0]) if len(s) else None for s in sets]
                 new = np.array([n is not None and n not in seen and not seen.add(n) for n in names], bool)
-                values = np.concatenate([s for s, k in zip(sets, new) if k] + [np.zeros(0, np.uint64)]).view(np.int64)
-                ends = np.concatenate([[0], np.cumsum(np.where(new, sizes, 0))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values), mask=pa.array(~new))
-                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(sizes), pa.array(names, pa.int64()), lists], names=["_key", "n", "sig", "shingles"])
+                bulk = np.maximum(sizes, np.diff(text_bytes(part.column("_text"))[1]) // 8)
+                once = part.column("_text").take(pa.array(np.arange(len(new)), mask=~new))
+                yield pa.RecordBatch.from_arrays([part.column("_key"), pa.array(sizes), pa.array(names, pa.int64()), pa.array(bulk), once], names=["_key", "n", "sig", "bulk", "text"])
                 if len(seen) > 1_000_000:
                     seen.clear()  # only costs some sets written again
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(run, f"_key {kind}, n long, sig long, shingles array<long>")
+    return docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")).mapInArrow(run, f"_key {kind}, n long, sig long, bulk long, text string")
 
 
 def _parts(batches: Iterator[pa.RecordBatch], size: int = 500_000) -> Iterator[pa.RecordBatch]:
@@ -98,13 +109,12 @@ def _parts(batches: Iterator[pa.RecordBatch], size: int = 500_000) -> Iterator[p
             at = to
 
 
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _flat(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingles of a batch of sets, their sizes and signatures."""
-    lists = batch.column("shingles")
-    return lists.flatten().to_numpy(), batch.column("n").to_numpy(), batch.column("sig").to_numpy()
+    return np.concatenate([np.zeros(0, np.int64), *_sets(batch, words)]), batch.column("n").to_numpy(), batch.column("sig").to_numpy()
 
 
-def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _common(sets: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Common shingles, sorted, with rough counts over all sets.
 
     A batch reports the shingles that it holds more than once. At most
@@ -113,11 +123,11 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches, 2_000_000):
-            found, count = np.unique(_flat(batch)[0], return_counts=True)
+            found, count = np.unique(_flat(batch, words)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found[count > 1]), pa.array(count[count > 1])], names=["w", "c"])
 
     least = max(4, sets.count() // COMMON_SHARE)
-    found = sets.select("n", "sig", "shingles").mapInArrow(run, "w long, c long").groupBy("w").agg(F.sum("c").alias("c")).where(F.col("c") >= least).toArrow()
+    found = sets.select("n", "sig", "text").mapInArrow(run, "w long, c long").groupBy("w").agg(F.sum("c").alias("c")).where(F.col("c") >= least).toArrow()
     w, c = found["w"].to_numpy(), found["c"].to_numpy()
     order = np.argsort(w)
     return w[order], c[order]
@@ -126,14 +136,14 @@ def _common(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 POSTING = "w long, n long, sig long, least long"  # least: lists in which a linked set must be met
 
 
-def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: int) -> DataFrame:
+def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], words: int, percent: int) -> DataFrame:
     """The rarest shingles of every set, as many as linked sets need to share ``shared(n)`` of them."""
     frequent = sets.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in _parts(batches):
-            w, n, sig = _flat(batch)
+            w, n, sig = _flat(batch, words)
             own = np.repeat(np.arange(len(n)), n)
             at = np.minimum(np.searchsorted(known, w), max(len(known) - 1, 0))
             often = known[at] == w if len(known) else np.zeros(len(w), bool)
@@ -148,10 +158,10 @@ def _postings(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], percent: i
             take = place < np.repeat(n - -(-percent * n // 100) + shared(n), n)
             yield pa.RecordBatch.from_arrays([pa.array(w[take]), pa.array(n[own[take]]), pa.array(sig[own[take]]), pa.array(shared(n)[own[take]])], names=["w", "n", "sig", "least"])
 
-    return sets.select("n", "sig", "shingles").mapInArrow(run, POSTING)
+    return sets.select("n", "sig", "text").mapInArrow(run, POSTING)
 
 
-def _part_postings(sets: DataFrame, percent: int) -> DataFrame:
+def _part_postings(sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Every set under the parts that its shingles fall into, some of which a linked set has unchanged.
 
     Linked sets differ in at most ``d`` shingles. Of more than ``d`` parts, the
@@ -181,7 +191,7 @@ def _part_postings(sets: DataFrame, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
-            w, n, sig = _flat(batch)
+            w, n, sig = _flat(batch, words)
             last = np.searchsorted(bounds, n, "right") - 1
             step = np.searchsorted(bounds, -(-percent * n // 100), "right") - 1
             while len(n):
@@ -189,7 +199,7 @@ def _part_postings(sets: DataFrame, percent: int) -> DataFrame:
                 more = step < last
                 w, n, sig, last, step = w[np.repeat(more, n)], n[more], sig[more], last[more], step[more] + 1
 
-    return sets.select("n", "sig", "shingles").mapInArrow(run, POSTING)
+    return sets.select("n", "sig", "text").mapInArrow(run, POSTING)
 
 
 def _meetings(postings: DataFrame, percent: int) -> DataFrame:
@@ -245,13 +255,13 @@ def _and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
     yield None
 
 
-def _light_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
+def _light_links(sets: DataFrame, limit: int, words: int, percent: int) -> DataFrame:
     """Links between light sets: those that share a subset and are small enough for its size."""
     from itertools import combinations
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            w, n, sig = _flat(batch)
+            w, n, sig = _flat(batch, words)
             rows, at = [], 0
             for size, name in zip(n.tolist(), sig.tolist()):
                 parts = mix(w[at : at + size].view(np.uint64))
@@ -264,7 +274,7 @@ def _light_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["subset", "c", "n", "sig"])
 
-    subsets = sets.where(F.col("n") <= limit).select("n", "sig", "shingles").mapInArrow(run, "subset long, c long, n long, sig long")
+    subsets = sets.where(F.col("n") <= limit).select("n", "sig", "text").mapInArrow(run, "subset long, c long, n long, sig long")
     subsets = settle(subsets.distinct(), "subsets")
     # linked or not, no set of a bucket is closer to another one than to the smallest
     least = subsets.groupBy("subset", "c").agg(F.min(F.struct("n", "sig")).alias("m"), F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
@@ -272,19 +282,19 @@ def _light_links(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     return subsets.join(least, ["subset", "c"]).where(close & (F.col("sig") != F.col("m.sig"))).select(F.col("m.sig").alias("a"), F.col("sig").alias("b"))
 
 
-def _block_links(unit: pa.Table, percent: int) -> pa.Table:
+def _block_links(unit: pa.Table, words: int, percent: int) -> pa.Table:
     """Links inside one pair of blocks, by scanning its inverted lists; those within a group already joined are left out."""
-    sets = [np.asarray(s.values) for s in unit["shingles"]]
+    sets = _sets(unit.select(["text"]), words)
     block, sig = unit["block"].to_numpy(), unit["sig"].to_numpy()
     size = np.array([len(s) for s in sets], np.int64)
     flat = np.concatenate(sets)
     order = np.argsort(flat, kind="stable")
     owner = np.repeat(np.arange(len(sets)), size)[order]
-    words = flat[order]
+    found = flat[order]
     group, a, b = np.arange(len(sets)), [], []
     two = block.min() != block.max()
     for r in np.flatnonzero(block == block.max()) if two else range(len(sets)):
-        low, high = np.searchsorted(words, sets[r], "left"), np.searchsorted(words, sets[r], "right")
+        low, high = np.searchsorted(found, sets[r], "left"), np.searchsorted(found, sets[r], "right")
         many = high - low
         at = np.repeat(low - np.concatenate([[0], np.cumsum(many)[:-1]]), many) + np.arange(many.sum())
         both = np.bincount(owner[at], minlength=len(sets))
@@ -298,27 +308,27 @@ def _block_links(unit: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": np.concatenate(a or none), "b": np.concatenate(b or none)})
 
 
-def _cluster_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _cluster_links(members: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
     """Links inside clusters: small ones packed together, large ones cut into blocks of bounded size.
 
     One of the rows that hold a set is picked, and its place is found, from
-    narrow rows alone; the shingles are moved once, to the blocks that need them.
+    narrow rows alone; the texts are moved once, to the blocks that need them.
     """
     clusters = members.withColumnsRenamed({"node": "sig", "root": "cluster"})
-    rows = _only(sets.select("sig", "n", "row"), clusters.select("sig")).groupBy("sig").agg(F.min("n").alias("n"), F.min("row").alias("row"))
-    rows = settle(rows.join(clusters, "sig").select("row", "n", "cluster"), "picked")
-    packs = (rows.agg(F.sum("n")).first()[0] or 0) // BLOCK_SHINGLES + 1
-    blocks = rows.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    rows = _only(sets.select("sig", "bulk", "row"), clusters.select("sig")).groupBy("sig").agg(F.min_by("bulk", "row").alias("bulk"), F.min("row").alias("row"))
+    rows = settle(rows.join(clusters, "sig").select("row", "bulk", "cluster"), "picked")
+    packs = (rows.agg(F.sum("bulk")).first()[0] or 0) // BLOCK_SHINGLES + 1
+    blocks = rows.groupBy("cluster").agg(F.ceil(F.sum("bulk") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     large = F.col("blocks") > 1
     places = rows.join(blocks, "cluster").select("row", "blocks", large.alias("large"), F.when(large, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(packs))).alias("pack"))
     units = (
-        sets.select("row", "sig", "shingles")
+        sets.select("row", "sig", "text")
         .join(_small(settle(places, "places")), "row")
         .withColumn("block", F.pmod(F.xxhash64("sig"), F.col("blocks")).cast("int"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("large", "pack", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "sig", "shingles")
+        .select("large", "pack", F.least("block", "_other").alias("low"), F.greatest("block", "_other").alias("high"), "block", "sig", "text")
     )
-    return units.groupBy("large", "pack", "low", "high").applyInArrow(lambda t: _block_links(t, percent), "a long, b long")
+    return units.groupBy("large", "pack", "low", "high").applyInArrow(lambda t: _block_links(t, words, percent), "a long, b long")
 
 
 def _small(rows: DataFrame) -> DataFrame:
@@ -339,19 +349,20 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     at least ``percent`` times the shingles in either. Null and empty texts
     have no shingles and link with nothing. Repeated rows stay, in one group.
     """
-    every = settle(shingle_sets(docs, key, text, words).withColumn("row", F.monotonically_increasing_id()), "shingles")
-    sets = every.where(F.col("shingles").isNotNull())
+    every = settle(shingle_sets(docs, key, text, words).withColumn("row", F.monotonically_increasing_id()), "sets")
+    sets = every.where(F.col("text").isNotNull())
     limit = light_limit(percent)
     # a light set may still link with a heavy one
     heavy = sets.where(100 * F.col("n") >= percent * (limit + 1))
-    meetings = settle(_meetings(_postings(heavy, _common(heavy), percent), percent), "meetings")
+    meetings = settle(_meetings(_postings(heavy, _common(heavy, words), words, percent), percent), "meetings")
     crowded = settle(meetings.where("least = 0").select(F.explode(F.array("a", "b")).alias("sig")).distinct(), "crowded")
-    again = settle(_meetings(_part_postings(_only(heavy, crowded), percent), percent), "meetings")
+    again = settle(_meetings(_part_postings(_only(heavy, crowded), words, percent), percent), "meetings")
     clusters = settle(components(meetings.where("least > 0").unionByName(again)), "clusters")
-    links = _light_links(sets, limit, percent).unionByName(_cluster_links(clusters, heavy, percent))
+    links = _light_links(sets, limit, words, percent).unionByName(_cluster_links(clusters, heavy, words, percent))
     groups = settle(components(links), "groups")
     rows = every.select("_key", "n", "sig").join(groups, F.col("sig") == F.col("node"), "left").withColumn("_group", F.coalesce("root", "sig")).drop("node", "root")
     rows = settle(rows, "members")
+    discard(every)
     least = rows.where("n > 0").groupBy(F.col("_group").alias("_g")).agg(F.min("_key").alias("_least"))
     return rows.join(least, F.col("_group") == F.col("_g"), "left").select(
         F.col("_key").alias(key), F.col("n").alias("n_shingles"), F.coalesce("_least", "_key").alias("component_id")

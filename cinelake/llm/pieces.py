@@ -11,16 +11,16 @@ fails at most once, so time grows with the text even without spaces in it.
 Pieces hold the space mark only at their start, so no merge reaches from one
 word into the next. Words are encoded on their own, and what was found for one
 is kept for the next time it occurs. Each Python worker keeps its own store of
-words, of bounded size.
+words, of bounded size; a word's ids are packed there.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
@@ -31,7 +31,7 @@ from cinelake.llm.tables import release_memory
 from cinelake.llm.words import chunks
 
 MARK = "▁"  # stands for a space
-KEPT_WORDS = 400_000
+KEPT_WORDS = 200_000
 KEPT_CHARS = 40  # longer words are rare and are encoded each time
 _SEGMENT = re.compile(f"{MARK}+[^{MARK}]*")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -68,8 +68,8 @@ class Pieces:
         for piece in self.ids:
             self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.older: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}  # without the space mark before them
+        self.older: dict[str, bytes] = {}
         self.widest = max(map(len, self.ids))
         self.fits = lru_cache(1 << 20)(self._fits)
         self.shorter = lru_cache(None)(self._shorter)  # one entry per piece at most
@@ -137,14 +137,14 @@ class Pieces:
         """The longest piece that another one starts with; empty if there is none."""
         return next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids), "")
 
-    def _word_ids(self, word: str) -> tuple[int, ...]:
-        out: list[int] = []
-        for piece in self.cut(word):
+    def _word_ids(self, word: str) -> bytes:
+        out = array("i")
+        for piece in self.cut(MARK + word):
             i = self.ids.get(piece)
             out.extend([i] if i is not None else [self.byte_ids[b] for b in piece.encode()])
-        return tuple(out)
+        return out.tobytes()
 
-    def _look_up(self, word: str) -> tuple[int, ...]:
+    def _look_up(self, word: str) -> bytes:
         found = self.older.get(word) or self._word_ids(word)
         if len(word) <= KEPT_CHARS:
             if len(self.words) >= KEPT_WORDS:
@@ -158,8 +158,12 @@ class Pieces:
         if not text:
             return tail
         known, look_up = self.words.get, self._look_up
-        words = _SEGMENT.findall(MARK + text.replace(" ", MARK))
-        return [*chain.from_iterable([known(w) or look_up(w) for w in words]), *tail]
+        if "  " in text or MARK in text or text[0] == " " or text[-1] == " ":  # several marks stay with the word after them
+            words = [w[1:] for w in _SEGMENT.findall(MARK + text.replace(" ", MARK))]
+        else:
+            words = text.split(" ")
+        ids = array("i", b"".join([known(w) or look_up(w) for w in words]))
+        return ids.tolist() + tail
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids: the space before the first word goes, bytes join to characters."""

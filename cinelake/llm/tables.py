@@ -32,10 +32,25 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     Later steps then start from files that outlive any executor.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
+    _settled.add(path.rsplit("/", 1)[1])
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_settled: set[str] = set()  # folders written by this process; their names are unique
+
+
+def discard(df: DataFrame) -> None:
+    """Delete the table behind a frame from ``settle``, once nothing reads it any more; other frames are left alone."""
+    context = df.sparkSession.sparkContext
+    for folder in {file.rsplit("/", 1)[0] for file in df.inputFiles()}:
+        name = folder.rsplit("/", 1)[1]
+        if name in _settled:
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _settled.discard(name)
+
+
 def release_memory() -> None:
     """Give back to the system what earlier tasks of this Python worker have freed.
 

@@ -3,7 +3,8 @@
 Each stage takes what the one before it kept and returns documents with all
 their columns; the last returns the ids of every document that is left. Stages
 are written as Parquet in the shared checkpoint folder, so a lost executor or a
-stopped run costs one stage at most.
+stopped run costs one stage at most. What a stage started from is deleted as soon
+as its own result is written.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelake.llm import decontaminate, host_rules, jaccard_join, pieces, quality_model
 from cinelake.llm.jobs import piece_model
-from cinelake.llm.tables import prepare, read, settle
+from cinelake.llm.tables import discard, prepare, read, settle
 
 NEAR_WORDS, NEAR_PERCENT = 5, 80  # near copies share four fifths of their five-word shingles
 
@@ -61,5 +62,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents of a folder."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        before, docs = docs, settle(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        discard(before)
     return docs

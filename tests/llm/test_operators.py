@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 import re
 from collections import Counter
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.llm import attention_model, decontaminate, host_rules, html_text, jaccard_join, language_score, pieces, quality_model, sharding, token_counts, url_rules
 from cinelake.llm.components import components
 from cinelake.llm.jobs import tokenizer_file
-from cinelake.llm.tables import prepare
+from cinelake.llm.tables import discard, prepare, settle
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 ODD = [None, "", " ", "\n\n", "one", "ÉCOLE  a\u00a0b\tc", "x" * 50_000, "a b c d " * 3000, "same text here today", "same text here today"]
@@ -311,3 +312,28 @@ def test_operators_take_empty_tables(spark, docs):
         token_counts.section_tokens(none, tokenizer_file("byte_bpe_50k.tiktoken")), language_score.score_texts(none, F.lit(True), model),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_used_up_scratch_tables_are_deleted_and_others_stay(spark, docs, tmp_path):
+    root = spark.conf.get("spark.checkpoint.dir")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    assert jaccard_join.similar_groups(docs).count() == docs.count()
+    new = set(os.listdir(root)) - before
+    assert new and not [name for name in new if name.startswith(("sets-", "shingles-"))]
+    mine = settle(docs.select("doc_id"), "mine")
+    folder = os.path.dirname(mine.inputFiles()[0].removeprefix("file://"))
+    given = str(tmp_path / "given")
+    mine.write.parquet(given)
+    discard(mine)
+    discard(spark.read.parquet(given))
+    assert not os.path.exists(folder) and spark.read.parquet(given).count() == docs.count()
+
+
+def test_kept_words_encode_like_the_library_with_any_spaces_around_them():
+    import sentencepiece
+
+    model = tokenizer_file("piece_bpe_32k.model")
+    library, mine = sentencepiece.SentencePieceProcessor(model_file=model, add_eos=True), pieces.Pieces(model)
+    for text in ["a b", "b a\n b", "one two  three", "one two three", "a\u00a0b one"] * 2:
+        assert mine.encode(text) == library.encode(text)
+    assert mine.words and all(isinstance(ids, bytes) for ids in mine.words.values())
