@@ -162,14 +162,16 @@ def viewing_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     are per-(user, bucket) aggregates. Carrying the latest start forward is a
     window over that small bucket summary, bounded by the number of active
     buckets, not by the number of requests.
+
+    Redelivered copies change no minimum, maximum or distinct count, so they
+    are not removed first, and one aggregation counts all three kinds.
     """
     from cinelake.functions.text import wall_clock
 
     gap_us = gap_minutes * 60 * 1_000_000
     micros = F.timestamp_diff("MICROSECOND", wall_clock("1970-01-01 00:00:00"), F.col("ts"))
     ev = (
-        distinct_requests(events)
-        .where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+        events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
         .select("user_id", "event_id", "ts", "movie_id", "episode_number", micros.alias("_us"))
         .withColumn("_b", F.floor(F.col("_us") / F.lit(gap_us)).cast("long"))
     )
@@ -186,27 +188,12 @@ def viewing_sessions(events: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
     )
     carry = Window.partitionBy("user_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = flagged.select("user_id", "_b", F.last("_start", ignorenulls=True).over(carry).alias("session_start"))
-    tagged = ev.join(starts, ["user_id", "_b"], "inner")
-    key = ["user_id", "session_start"]
-    span = tagged.groupBy(*key).agg(F.max("ts").alias("session_end"))
-    requests = tagged.select(*key, "event_id").distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("requests"))
-    movies = (
-        tagged.where(F.col("movie_id").isNotNull()).select(*key, "movie_id").distinct()
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("movies"))
-    )
-    episodes = (
-        tagged.where(F.col("movie_id").isNotNull() & F.col("episode_number").isNotNull())
-        .select(*key, "movie_id", "episode_number").distinct()
-        .groupBy(*key).agg(F.count(F.lit(1)).alias("episodes"))
-    )
-    return (
-        span.join(requests, key).join(movies, key, "left").join(episodes, key, "left")
-        .select(
-            *key, "session_end",
-            F.col("requests").cast("long"),
-            F.coalesce("movies", F.lit(0)).cast("long").alias("movies"),
-            F.coalesce("episodes", F.lit(0)).cast("long").alias("episodes"),
-        )
+    episode = F.when(F.col("movie_id").isNotNull() & F.col("episode_number").isNotNull(), F.struct("movie_id", "episode_number"))
+    return ev.drop("_us").join(starts, ["user_id", "_b"], "inner").groupBy("user_id", "session_start").agg(
+        F.max("ts").alias("session_end"),
+        F.count_distinct("event_id").alias("requests"),
+        F.count_distinct("movie_id").alias("movies"),
+        F.count_distinct(episode).alias("episodes"),
     )
 
 

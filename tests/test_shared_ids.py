@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 
 from pyspark.sql import functions as F
 
 from cinelake.functions.joins import dealt_join
-from cinelake.operators import engagement
+from cinelake.operators import engagement, views
 
 
 def places(df):
@@ -30,3 +31,11 @@ def test_episodes_of_a_shared_id_are_flagged_by_many_tasks(spark):
     assert tasks > 1 and rows == 1200 * 900 and found.where("is_favourite").count() == 1200
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert "LeftOuter, (((" not in plan  # the listed episodes are not joined with the saves again
+
+
+def test_sessions_read_the_log_three_times_at_most(spark):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(1, at, 1, "m", 1), (1, at, 1, "m", 1), (2, at + dt.timedelta(minutes=29), 1, "m", None), (3, at + dt.timedelta(minutes=59), 1, None, 2)]
+    found = views.viewing_sessions(spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, movie_id string, episode_number int"))
+    assert sorted((r.requests, r.movies, r.episodes) for r in found.collect()) == [(1, 0, 0), (2, 1, 1)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 3
