@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from cinelake.functions.joins import dealt_join
-from cinelake.operators import engagement, views
+from cinelake.operators import audience, engagement, views
 
 
 def places(df):
@@ -39,3 +42,22 @@ def test_sessions_read_the_log_three_times_at_most(spark):
     found = views.viewing_sessions(spark.createDataFrame(rows, "event_id long, ts timestamp_ntz, user_id long, movie_id string, episode_number int"))
     assert sorted((r.requests, r.movies, r.episodes) for r in found.collect()) == [(1, 0, 0), (2, 1, 1)]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 3
+
+
+def test_blocks_of_movies_give_the_closest_ones_only(monkeypatch):
+    monkeypatch.setattr(audience, "CELLS", 30)
+    monkeypatch.setattr(audience, "MEETINGS", 7)
+    rng, blocks, seen = np.random.default_rng(2), [], defaultdict(set)
+    for b in range(2):
+        pairs = {(int(u), f"m{b}{m}") for u, m in zip(rng.integers(0, 30, 90), rng.integers(0, 9, 90))} | {(99, f"m{b}{m}") for m in range(9)}
+        for u, m in pairs:
+            seen[m].add(u)
+        users, movies = zip(*pairs)
+        blocks.append(audience._viewers(pa.table({"user_id": users, "movie_id": movies, "block": [b] * len(pairs)})).to_pylist()[0])
+    for own, other in ((0, 1), (1, 0), (0, 0)):
+        found = [tuple(r.values()) for batch in audience._closest(blocks[own], blocks[other], 2) for r in batch.to_pylist()]
+        want = []
+        for m in blocks[own]["movies"]:
+            near = sorted((-len(seen[m] & seen[n]) / len(seen[m] | seen[n]), n) for n in blocks[other]["movies"] if n != m)
+            want += [(m, n, len(seen[m] & seen[n]), -s) for s, n in near[:2]]
+        assert found == want
