@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,15 +27,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.llm.tables import release_memory, settle
-from cinelake.llm.words import chunks, mix, span_hashes, text_bytes
+from cinelake.llm.words import LOWER, chunks, mix, span_hashes, text_bytes
 
 LONGEST = 4  # words in a phrase
 ROUTED = 3  # leading words that decide where a suffix goes, at most
-BREAKS = "[.,;:!?\n-\r]"
+_PLAIN = LOWER.copy()  # bytes with A-Z in lower case, every break between pieces as a line end and tabs as spaces
+_PLAIN[[*b".,;:!?\n\v\f\r"]], _PLAIN[9] = 10, 32
 CHUNK_BYTES = 2 << 20  # text whose suffixes are merged at once
-TASK_SUFFIXES = 250_000  # sorted by one task; tasks with more memory can take more
+TASK_SUFFIXES = 500_000  # sorted by one task; tasks with more memory can take more
 BLOCK_SUFFIXES = 1 << 15  # packed into one value, a few hundred kB
-ROUTE_BLOCKS = 8  # dealt out at once
+ROUTE_BLOCKS = 32  # dealt out at once; every task gets a value from each deal, so larger deals make fewer and larger values
 HOT_SHARE = 2000  # words that lead more than one in so many suffixes are hot
 UNKNOWN = "und"
 
@@ -45,77 +47,91 @@ def join_words(names: pa.Array, ids: np.ndarray) -> pa.Array:
     return pc.binary_join_element_wise(*words, pa.scalar(" ", names.type), null_handling="skip").cast(pa.string())
 
 
-def suffixes(texts: pa.Array, langs: pa.Array) -> pa.RecordBatch:
-    """The distinct suffixes within pieces, as ``lang``, ``words`` (joined by spaces) and ``k``, how often each occurs."""
-    pieces = pc.split_pattern_regex(pc.ascii_lower(texts), BREAKS)
+class Suffixes(NamedTuple):
+    """Suffixes as numbers of words, so that a word's text is handled once, however many suffixes it is in."""
+
+    names: pa.Array  # the words
+    ids: np.ndarray  # a row for each place in a suffix; -1 where it has ended
+    langs: pa.Array
+    lang: np.ndarray  # number of the language
+    k: np.ndarray  # how often the suffix occurs
+    partial: np.ndarray  # length of its phrases of which other tasks hold a part
+
+    def take(self, at) -> Suffixes:
+        """Some of the suffixes, with the same words."""
+        return Suffixes(self.names, self.ids[:, at], self.langs, self.lang[at], self.k[at], self.partial[at])
+
+
+def suffixes(texts: pa.Array, langs: pa.Array) -> Suffixes:
+    """The distinct suffixes within pieces, and how often each occurs."""
+    data, at = text_bytes(texts)
+    texts = pa.LargeStringArray.from_buffers(len(at) - 1, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(_PLAIN[data]))
+    pieces = pc.split_pattern(texts, "\n")
     langs = langs.take(pc.list_parent_indices(pieces))
-    found = pc.split_pattern(pc.replace_substring(pieces.flatten(), "\t", " "), " ")
+    found = pc.split_pattern(pieces.flatten(), " ")
     piece, words = pc.list_parent_indices(found), found.flatten()
     real = pc.not_equal(words, "")
     piece, words = piece.filter(real).to_numpy(), words.filter(real).dictionary_encode()
-    lang = langs.take(pa.array(piece)).dictionary_encode()
-    names, n = words.dictionary, len(words)
-    ids = np.full((LONGEST, n), len(names), np.int64)  # that number stands for no word
+    lang = langs.dictionary_encode()
+    tongue = lang.indices.to_numpy()[piece].astype(np.int64)
+    word, n = words.indices.to_numpy(), len(words)
+    ids = np.full((LONGEST, n), -1, np.int32)
     for d in range(LONGEST):
         inside = piece[d:] == piece[: max(n - d, 0)]
-        ids[d, : n - d][inside] = words.indices.to_numpy()[d:][inside]
-    tongue, wide = lang.indices.to_numpy().astype(np.int64), len(names) + 1
-    keys = np.stack([(tongue * wide + ids[0]) * wide + ids[1], ids[2] * wide + ids[3]])
+        ids[d, : n - d][inside] = word[d:][inside]
+    wide = len(words.dictionary) + 1
+    keys = np.stack([(tongue * wide + ids[0]) * wide + ids[1] + 1, (ids[2] + np.int64(1)) * wide + ids[3] + 1])
     order = np.lexsort(keys[::-1])  # equal suffixes become neighbours, and files of sorted ones are smaller
-    keys, ids, tongue = keys[:, order], ids[:, order], tongue[order]
+    keys = keys[:, order]
     start = np.flatnonzero(np.concatenate([np.ones(min(n, 1), bool), (keys[:, 1:] != keys[:, :-1]).any(0)]))
-    joined = join_words(names, np.where(ids[:, start] < len(names), ids[:, start], -1))
-    count = np.diff(np.append(start, n))
-    return pa.RecordBatch.from_arrays([lang.dictionary.take(pa.array(tongue[start])).cast(pa.string()), joined, pa.array(count, pa.int64())], names=["lang", "words", "k"])
-
-
-def pack(rows: pa.RecordBatch | pa.Table) -> bytes:
-    """Suffixes as one compressed value: they are many and short, and neighbours are much alike."""
-
-    def whole(column: pa.Array) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
-
-    columns = {name: rows.column(name) for name in rows.schema.names}
-    columns = {name: c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for name, c in columns.items()}
-    lang = columns.pop("lang").dictionary_encode()
-    # words hold no line end, and a joined text is smaller than one with the place of each suffix
-    packed = {"words": pc.binary_join(whole(columns.pop("words")), "\n"), "names": whole(lang.dictionary), "lang": whole(lang.indices)}
-    batch = pa.RecordBatch.from_pydict(packed | {name: whole(c) for name, c in columns.items()})
+    one = order[start]
+    return Suffixes(words.dictionary, ids[:, one], lang.dictionary, tongue[one].astype(np.int32), np.diff(np.append(start, n)), np.zeros(len(one), np.int8))
+
+
+def pack(rows: Suffixes) -> bytes:
+    """Suffixes as one compressed value, with the words they need: they are many and short."""
+    used, ids = np.unique(rows.ids, return_inverse=True)
+    ended = int(len(used) > 0 and used[0] < 0)
+    ids = (ids.reshape(-1) - ended).astype(np.int32)
+    # the lowest bytes of all numbers stand together, then the next; most of the higher ones are zero
+    columns = [rows.names.take(pa.array(used[ended:])), ids.view(np.uint8).reshape(-1, 4).T.ravel(), rows.langs, rows.lang, rows.k, rows.partial]
+    columns = [c if isinstance(c, pa.Array) else pa.array(c) for c in columns]
+    batch = pa.RecordBatch.from_arrays([pa.LargeListArray.from_arrays(pa.array([0, len(c)], pa.int64()), c) for c in columns], names=list(Suffixes._fields))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write(batch)
     return sink.getvalue().to_pybytes()
 
 
-def unpack(blocks: pa.Array) -> pa.Table:
-    """All suffixes of some packed values."""
-    found = []
-    for block in blocks:
-        batch = pa.ipc.open_stream(block.as_buffer()).read_next_batch()
-        columns = {name: batch.column(name).flatten() for name in batch.schema.names if name != "words"}
-        columns["lang"] = columns.pop("names").take(columns["lang"])
-        found.append(pa.table({"words": pc.split_pattern(batch.column("words"), "\n").flatten(), **columns}))
-    return pa.concat_tables(found).combine_chunks()
+def unpack(blocks: list[pa.Scalar]) -> Suffixes:
+    """All suffixes of some packed values, with each word once."""
+    found = [[c.flatten() for c in pa.ipc.open_stream(b.as_buffer()).read_next_batch().columns] for b in blocks]
+    names, ids, langs, lang, k, partial = zip(*found)
+    ids = [np.ascontiguousarray(i.to_numpy().reshape(4, -1).T).view(np.int32).reshape(LONGEST, -1) for i in ids]
+    words, tongues = (pa.concat_arrays(c).dictionary_encode() for c in (names, langs))
+
+    def renumber(own: list[np.ndarray], parts: tuple[pa.Array, ...], every: pa.DictionaryArray) -> np.ndarray:
+        number, first = np.append(every.indices.to_numpy(), np.int32(-1)), np.cumsum([0, *map(len, parts)])
+        return np.concatenate([number[np.where(o < 0, -1, o + f)] for o, f in zip(own, first)], axis=-1)
+
+    return Suffixes(
+        words.dictionary, renumber(ids, names, words), tongues.dictionary, renumber([i.to_numpy() for i in lang], langs, tongues),
+        *(np.concatenate([c.to_numpy() for c in column]) for column in (k, partial)),
+    )
 
 
 def word_hashes(words: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every word; equal words are hashed once."""
-    words = words.cast(pa.large_string()).dictionary_encode()
-    data, at = text_bytes(words.dictionary)
-    return span_hashes(data, at[:-1], at[1:])[words.indices.to_numpy()]
+    """A 64-bit hash of every word."""
+    data, at = text_bytes(words)
+    return span_hashes(data, at[:-1], at[1:])
 
 
-def leading_hashes(rows: pa.RecordBatch | pa.Table, depth: int, step: int = 1 << 16) -> np.ndarray:
-    """A hash of the language and the first ``depth`` words of every suffix, found for ``step`` rows at a time."""
-    found = [np.zeros(0, np.uint64)]
-    for part in (rows.slice(i, step) for i in range(0, rows.num_rows, step)):
-        words, lang = (c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in (part.column("words"), part.column("lang")))
-        lists = pc.split_pattern(words, " ", max_splits=depth)
-        first, every, out = lists.offsets.to_numpy(), lists.values, word_hashes(lang)
-        for at in (first[:-1] + d for d in range(depth)):
-            out = mix(out + word_hashes(pc.fill_null(every.take(pa.array(at, mask=at >= first[1:])), "")))
-        found.append(out)
-    return np.concatenate(found)
+def leading_hashes(rows: Suffixes) -> list[np.ndarray]:
+    """Hashes of the language and the first word of every suffix, of its first two words, and so on."""
+    words, out = np.append(word_hashes(rows.names), np.uint64(0)), [mix(word_hashes(rows.langs))[rows.lang]]
+    for ids in rows.ids[:ROUTED]:
+        out.append(mix(out[-1] * np.uint64(3) + words[ids]))
+    return out[1:]
 
 
 def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
@@ -138,14 +154,14 @@ def _suffix_blocks(docs: DataFrame, text: str, lang: str) -> DataFrame:
     def merged(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(parts)
         rows = suffixes(*(table[c].cast(pa.large_string()).combine_chunks() for c in ("_text", "_lang")))
-        some = rows.take(pa.array(np.arange(0, len(rows), 8)))  # where suffixes go does not change their counts, so a rough share will do
+        some = leading_hashes(rows.take(slice(None, None, 8)))  # where suffixes go does not change their counts, so a rough share will do
         hot = []
-        for depth in range(1, ROUTED):
-            heads, count = np.unique(leading_hashes(some, depth).view(np.int64), return_counts=True)
-            many = count > max(len(some) // HOT_SHARE, 1)
+        for leading in some[: ROUTED - 1]:
+            heads, count = np.unique(leading.view(np.int64), return_counts=True)
+            many = count > max(len(leading) // HOT_SHARE, 1)
             hot += [{"head": h, "rows": 8 * n} for h, n in zip(heads[many].tolist(), count[many].tolist())]
-        parts = [rows.slice(i, BLOCK_SUFFIXES) for i in range(0, len(rows), BLOCK_SUFFIXES)]
-        return pa.RecordBatch.from_pylist([{"block": pack(p), "n": len(p), "hot": [] if i else hot} for i, p in enumerate(parts)], schema)
+        parts = [rows.take(slice(i, i + BLOCK_SUFFIXES)) for i in range(0, len(rows.k), BLOCK_SUFFIXES)]
+        return pa.RecordBatch.from_pylist([{"block": pack(p), "n": len(p.k), "hot": [] if i else hot} for i, p in enumerate(parts)], schema)
 
     schema = pa.schema({"block": pa.binary(), "n": pa.int64(), "hot": pa.list_(pa.struct({"head": pa.int64(), "rows": pa.int64()}))})
     rows = docs.select(F.coalesce(text, F.lit("")).alias("_text"), F.coalesce(lang, F.lit(UNKNOWN)).alias("_lang"))
@@ -160,16 +176,17 @@ def _route(blocks: DataFrame, tasks: int, hot: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (b.slice(i, ROUTE_BLOCKS) for b in batches for i in range(0, b.num_rows, ROUTE_BLOCKS)):
-            rows = unpack(part.column("block"))
-            heads, partial = leading_hashes(rows, 1), np.zeros(len(rows), np.int8)
+            rows = unpack(list(part.column("block")))
+            leading = leading_hashes(rows)
+            heads, partial = leading[0].copy(), rows.partial.copy()
             for depth in range(1, ROUTED):
                 deeper = np.flatnonzero((partial == depth - 1) & np.isin(heads, hot))
-                heads[deeper], partial[deeper] = leading_hashes(rows.take(pa.array(deeper)), depth + 1), depth
+                heads[deeper], partial[deeper] = leading[depth][deeper], depth
             route = (heads % np.uint64(tasks)).astype(np.int32)
             order = np.argsort(route, kind="stable")
-            rows, route = rows.append_column("partial", pa.array(partial)).take(pa.array(order)), route[order]
+            rows, route = rows._replace(partial=partial).take(order), route[order]
             cuts = np.flatnonzero(np.diff(route, prepend=-1, append=tasks))
-            packed = [pack(rows.slice(a, b - a).combine_chunks()) for a, b in zip(cuts, cuts[1:])]
+            packed = [pack(rows.take(slice(a, b))) for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(route[cuts[:-1]]), pa.array(packed, pa.binary())], names=["route", "block"])
 
     return blocks.select("block").mapInArrow(run, "route int, block binary").repartitionById(tasks, F.col("route"))
@@ -217,24 +234,20 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     tasks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), total // TASK_SUFFIXES + 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [unpack(b.column("block")) for b in batches if b.num_rows]
+        held = [block for b in batches for block in b.column("block")]
         if not held:
             return
-        rows = pa.concat_tables(held).combine_chunks()
+        rows = unpack(held)
         del held
-        lists = pc.split_pattern(rows["words"].cast(pa.large_string()).combine_chunks(), " ")
-        first, words = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
-        ids, size = np.append(words.indices.to_numpy(), np.full(LONGEST, -1, np.int32)), np.diff(first)
-        keys = np.stack([np.where(d < size, ids[first[:-1] + d], -1) for d in range(LONGEST)])
-        langs, partial, weight = rows["lang"].combine_chunks().dictionary_encode(), rows["partial"].to_numpy(), rows["k"].to_numpy()
-        for (t, name), depth in product(enumerate(langs.dictionary.to_pylist()), range(ROUTED)):
-            own = np.flatnonzero((langs.indices.to_numpy() == t) & (partial == depth))
+        for (t, name), depth in product(enumerate(rows.langs.to_pylist()), range(ROUTED)):
+            own = np.flatnonzero((rows.lang == t) & (rows.partial == depth))
             if len(own):
-                at, size, f = frequent_phrases(keys[:, own], weight[own], least, depth)
-                phrases = join_words(words.dictionary, np.where(np.arange(LONGEST)[:, None] < size, keys[:, own[at]], -1))
+                keys, weight = rows.ids[:, own], rows.k[own]
+                at, size, f = frequent_phrases(keys, weight, least, depth)
+                phrases = join_words(rows.names, np.where(np.arange(LONGEST)[:, None] < size, keys[:, at], -1))
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), phrases, pa.array(size.astype(np.int32)), pa.array(f)], names=names)
-                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([""]), pa.array([0], pa.int32()), pa.array([weight[own].sum()])], names=names)
-        del rows, lists, words, ids, keys
+                yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([""]), pa.array([0], pa.int32()), pa.array([weight.sum()])], names=names)
+        del rows
         release_memory()
 
     names = ["lang", "phrase", "size", "f"]

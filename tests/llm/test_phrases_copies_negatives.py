@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -154,3 +155,12 @@ def test_hard_negatives_match_all_pairs(spark, monkeypatch, block_rows):
 def test_scores_beyond_a_long_are_the_nearest_one():
     found = hard_negatives.long_products(np.array([[1e12, 1.0], [3e12, 0.0], [-3e12, 0.0]]), np.array([4e6, 3.0]))
     assert found.tolist() == [4 * 10**18 + 3, hard_negatives.LONG.max, hard_negatives.LONG.min]
+
+
+def test_packed_suffixes_share_one_copy_of_each_word():
+    found = [collocations.suffixes(pa.array([text]), pa.array([lang])) for text, lang in [("The cat\tsat. The CAT sat", "en"), ("le cat, the ünit", "fr")]]
+    rows = collocations.unpack([pa.scalar(collocations.pack(f), pa.binary()) for f in found])
+    names = rows.names.to_pylist()
+    got = {(rows.langs[t].as_py(), " ".join(names[i] for i in ids if i >= 0)): k for t, ids, k in zip(rows.lang.tolist(), rows.ids.T.tolist(), rows.k.tolist())}
+    assert sorted(names) == ["cat", "le", "sat", "the", "ünit"]
+    assert got == {("en", "the cat sat"): 2, ("en", "cat sat"): 2, ("en", "sat"): 2, ("fr", "le cat"): 1, ("fr", "cat"): 1, ("fr", "the ünit"): 1, ("fr", "ünit"): 1}
