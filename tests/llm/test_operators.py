@@ -289,6 +289,36 @@ def test_the_model_learns_from_every_piece(docs):
     assert Counter(piece for r in rows if r.kind == 2 for piece in r.window[1:] if piece >= 0) == counted
 
 
+def test_words_are_counted_in_parts_of_bounded_size(spark):
+    # made-up texts, 6 MB in one task
+    texts = spark.range(6, numPartitions=1).select(F.expr("repeat(concat('word', id, ' '), 170000)").alias("_text"))
+    ends = [r.n for r in language_score._corpus(texts, tokenizer_file("piece_bpe_32k.model")).where("kind = 0 and w = 0").collect()]
+    assert sum(ends) == 6 and len(ends) >= 3
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    rng = np.random.default_rng(4)
+    weights = {n: rng.standard_normal(w.shape) * 0.3 for n, w in attention_model.start(np.zeros(20)).items()}
+    windows = rng.integers(0, 20, (20, attention_model.WINDOW + 1))
+    real = rng.random((20, attention_model.WINDOW)) < 0.9
+
+    def loss():
+        z = attention_model.logits(weights, attention_model.hidden(weights, windows[:, :-1])[-1])
+        z = z - np.log(np.exp(z).sum(0))
+        return -z[windows[:, 1:].ravel(), np.arange(z.shape[1])][real.ravel()].mean()
+
+    found = attention_model.gradient(weights, windows[:, :-1], windows[:, 1:], real)
+    for name, w in weights.items():
+        for at in rng.integers(0, w.size, 5):
+            before = w.flat[at]
+            w.flat[at] = before + 1e-5
+            high = loss()
+            w.flat[at] = before - 1e-5
+            slope = (high - loss()) / 2e-5
+            w.flat[at] = before
+            assert found[name].flat[at] == pytest.approx(slope, rel=1e-3, abs=1e-6)
+
+
 def test_a_score_depends_on_the_nine_pieces_before():
     rng = np.random.default_rng(3)
     weights = {n: (rng.standard_normal(w.shape) * 0.3).astype(np.float32) for n, w in attention_model.start(np.zeros(20)).items()}
