@@ -9,8 +9,10 @@ different ways, each exact:
   and sets that share a subset meet under its hash.
 * Heavy sets are entered in inverted lists, but only under their rarest
   shingles: linked sets share at least ``shared(size)`` of those. Sets that meet
-  in a long list mostly have one passage in common and little else, so they are
-  entered again, under parts of their sets that a linked partner must have whole.
+  in a long list mostly have one passage in common and little else, so such lists
+  are not read pair by pair. Sets in few of them still meet their partners in
+  other lists. The rest are entered again, under parts of their sets that a
+  linked partner must have whole.
   Sets that meet often enough are gathered into clusters. Clusters are packed
   together or cut up into blocks of bounded size, and the whole sets in a block,
   or in two blocks of one cluster, are joined by scanning inverted lists.
@@ -202,8 +204,14 @@ def _part_postings(sets: DataFrame, words: int, percent: int) -> DataFrame:
     return sets.select("n", "sig", "text").mapInArrow(run, POSTING)
 
 
-def _meetings(postings: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that meet in enough lists; for long lists only links that join its members, with ``least`` 0."""
+def _meetings(postings: DataFrame, percent: int, join_long: bool) -> DataFrame:
+    """Pairs of sets and the number ``k`` of lists in which they meet, of ``least`` in which linked sets must.
+
+    Members of a long list are not paired. With ``join_long`` each is linked to
+    the first one, with ``least`` 0. Otherwise each is paired with itself: ``k``
+    is then the number of its long lists that hold sets of like size, and
+    ``least`` the fewest lists that it shares with any linked set.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = [np.zeros(0, np.int64)] * 4
@@ -231,13 +239,18 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
                 a.append(sig[i])
                 b.append(sig[i + d])
                 least.append(np.minimum(need[i], need[i + d]))
-            # members of a long list are linked to the first one, anew where sizes leave a gap
+            # the members of a long list fall into runs where sizes leave a gap
             i = np.flatnonzero(spread)
             opens = np.ones(len(i), bool)
             opens[1:] = (w[i[1:]] != w[i[:-1]]) | (100 * n[i[:-1]] < percent * n[i[1:]])
-            a.append(sig[i[np.maximum.accumulate(np.where(opens, np.arange(len(i)), 0))]] if len(i) else sig[i])
+            if join_long:
+                a.append(sig[i[np.maximum.accumulate(np.where(opens, np.arange(len(i)), 0))]] if len(i) else sig[i])
+                least.append(np.zeros(len(i), np.int64))
+            else:
+                i = i[~(opens & np.append(opens[1:], True)[: len(i)])]
+                a.append(sig[i])
+                least.append(shared(-(-percent * n[i] // 100)))
             b.append(sig[i])
-            least.append(np.zeros(len(i), np.int64))
             running = batch is not None and stop == len(w)
             from_row = len(w) - 1 if running else stop
             held = [w[from_row:], n[from_row:], sig[from_row:], need[from_row:]]
@@ -246,7 +259,24 @@ def _meetings(postings: DataFrame, percent: int) -> DataFrame:
 
     lists = postings.repartition(F.xxhash64("w")).sortWithinPartitions("w", "n", "sig")
     pairs = lists.mapInArrow(run, "a long, b long, least long")
-    return pairs.groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("k")).where("k >= least and a != b")
+    return pairs.groupBy("a", "b", "least").agg(F.count(F.lit(1)).alias("k"))
+
+
+def _candidates(met: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs that may be linked, and the sets whose links may have been missed because they are in many long lists.
+
+    A linked pair meets in ``least`` lists, but is not seen in those that are
+    long. As long as one of the two has at most half of ``least`` long lists, the
+    other half still shows the pair.
+    """
+    met = settle(met.where("a = b or 2 * k >= least"), "meetings")
+    long = met.where("a = b").select(F.col("a").alias("sig"), F.col("k").alias("unseen"), F.expr("2 * k > least").alias("crowded"))
+    long = _small(settle(long, "long"))
+    weak = met.where("a != b and k < least")
+    for end in ("a", "b"):
+        weak = weak.join(long.withColumnsRenamed({"sig": end, "unseen": f"unseen_{end}", "crowded": f"crowded_{end}"}), end)
+    weak = weak.where("k + least(unseen_a, unseen_b) >= least and not (crowded_a and crowded_b)")
+    return met.where("a != b and k >= least").select("a", "b").unionByName(weak.select("a", "b")), long.where("crowded").select("sig")
 
 
 def _and_last(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -354,10 +384,9 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
     limit = light_limit(percent)
     # a light set may still link with a heavy one
     heavy = sets.where(100 * F.col("n") >= percent * (limit + 1))
-    meetings = settle(_meetings(_postings(heavy, _common(heavy, words), words, percent), percent), "meetings")
-    crowded = settle(meetings.where("least = 0").select(F.explode(F.array("a", "b")).alias("sig")).distinct(), "crowded")
-    again = settle(_meetings(_part_postings(_only(heavy, crowded), words, percent), percent), "meetings")
-    clusters = settle(components(meetings.where("least > 0").unionByName(again)), "clusters")
+    pairs, crowded = _candidates(_meetings(_postings(heavy, _common(heavy, words), words, percent), percent, join_long=False))
+    again = _meetings(_part_postings(_only(heavy, crowded), words, percent), percent, join_long=True).where("k >= least and a != b")
+    clusters = settle(components(pairs.unionByName(again.select("a", "b"))), "clusters")
     links = _light_links(sets, limit, words, percent).unionByName(_cluster_links(clusters, heavy, words, percent))
     groups = settle(components(links), "groups")
     rows = every.select("_key", "n", "sig").join(groups, F.col("sig") == F.col("node"), "left").withColumn("_group", F.coalesce("root", "sig")).drop("node", "root")

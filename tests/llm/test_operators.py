@@ -236,6 +236,40 @@ def test_texts_made_of_the_same_passages(spark, percent):
     assert got == groups_by_all_pairs(texts, 4, percent)
 
 
+def test_texts_with_a_short_passage_in_common_are_entered_once(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMMON_SHARE", 1)  # passages count as rare, as in a large table
+    again, enter = [], jaccard_join._part_postings
+    monkeypatch.setattr(jaccard_join, "_part_postings", lambda sets, *rest: again.append(sets.count()) or enter(sets, *rest))
+    rnd = random.Random(3)
+    passages = [" ".join(f"p{k}{c}" for c in "abcd") for k in range(8)]
+    texts = {i: " ".join([f"{i}x{k}" for k in range(110)] + [f"{p} {i}y{p[:2]}" for p in rnd.sample(passages, 2)]) for i in range(400)}
+    texts |= {i + 400: texts[i].replace(f"{i}x50 ", "other ") for i in range(30)}
+    assert min(sum(p in t for t in texts.values()) for p in passages) > jaccard_join.LONG_LIST
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.similar_groups(table).collect()}
+    assert got == {i: i % 400 for i in texts}
+    assert again == [0]
+
+
+@pytest.mark.parametrize("percent", [85, 70])
+def test_partners_are_found_however_many_of_their_lists_are_long(spark, monkeypatch, percent):
+    monkeypatch.setattr(jaccard_join, "COMMON_SHARE", 1)
+    monkeypatch.setattr(jaccard_join, "LONG_LIST", 6)
+    rnd = random.Random(12)
+    passages = [" ".join(f"w{rnd.randrange(5000)}" for _ in range(10)) for _ in range(40)]
+    texts = {}
+    for i in range(0, 320, 2):
+        words = " ".join(rnd.sample(passages, rnd.randrange(12))).split() + [f"{i}x{k}" for k in range(rnd.randrange(20, 90))]
+        texts[i] = " ".join(words)
+        for k in rnd.sample(range(len(words)), rnd.randrange(1, 2 + len(words) // 40)):
+            words[k] = "other"
+        texts[i + 1] = " ".join(words[rnd.randrange(1 + len(words) // 12):])
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(table, percent=percent).collect()}
+    want = groups_by_all_pairs(texts, 4, percent)
+    assert got == want and 20 < sum(i != c for i, (_, c) in want.items()) < 160
+
+
 def test_components_of_a_path_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     found = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
