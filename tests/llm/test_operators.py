@@ -330,6 +330,12 @@ def test_words_are_counted_in_parts_of_bounded_size(spark):
     assert sum(ends) == 6 and len(ends) >= 3
 
 
+def test_array_products_in_a_task_take_one_thread(spark):
+    prepare(spark)
+    found = spark.sparkContext.parallelize([0], 1).map(lambda _: os.environ.get("OPENBLAS_NUM_THREADS")).collect()
+    assert found == ["1"]
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     rng = np.random.default_rng(4)
     weights = {n: rng.standard_normal(w.shape) * 0.3 for n, w in attention_model.start(np.zeros(20)).items()}
